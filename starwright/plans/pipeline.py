@@ -1,0 +1,186 @@
+"""Staging and core runs of the rental warehouse, and the full load.
+
+``update_staging`` replaces six snapshot tables with the valid rows of their
+sources, replaces the inventory and staff tables with the rows changed since
+each table's watermark, quarantines invalid source rows and appends one
+watermark row per incremental table.  ``update_core`` merges both
+dimensions from the staged deltas and rebuilds both facts from scratch.
+``full_load`` does both as one run.  Every call writes a fresh run directory
+and commits it at the end, so a stopped call changes nothing visible.
+
+Incremental sources are passed in as they read at load time (for a source
+kept as snapshots, the snapshot of that time).
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starwright.operators.checks import duplicate_keys
+from starwright.operators.extract import (
+    advance_watermark,
+    changed_since,
+    quarantined_rows,
+    valid_rows,
+    watermark_value,
+)
+from starwright.operators.scd2 import scd2_merge
+from starwright.plans import rental
+from starwright.plans.warehouse import Run, Warehouse
+from starwright.sources.rules import (
+    INCREMENTAL_TABLES,
+    SNAPSHOT_TABLES,
+    STAGING,
+    WATERMARK_NAMES,
+)
+
+
+def stage_snapshot(run: Run, name: str, src: DataFrame) -> DataFrame:
+    """Replace staging table ``name`` with the valid rows of ``src``; return its quarantine."""
+    table = STAGING[name]
+    run.write(name, valid_rows(src, table))
+    return quarantined_rows(src, table, table.source)
+
+
+def stage_incremental(
+    run: Run, sources: Mapping[str, DataFrame], run_ts, quarantine: list | None = None
+) -> None:
+    """Replace staging inventory and staff with the rows changed since their watermarks.
+
+    Each table's watermark is read from the committed log; the log gains
+    one row per table at ``run_ts``, even for an empty delta, and is written
+    with the deltas in the same run.
+    """
+    spark = run.spark
+    log = run.read_or("last_update", rental.empty(spark, "last_update"))
+    new_log = log
+    parts = []
+    for name in INCREMENTAL_TABLES:
+        table = STAGING[name]
+        src = sources[table.source]
+        wm = watermark_value(log, WATERMARK_NAMES[name])
+        run.write(name, changed_since(valid_rows(src, table), wm))
+        parts.append(quarantined_rows(src, table, table.source))
+        new_log = advance_watermark(new_log, WATERMARK_NAMES[name], run_ts)
+    run.write("last_update", new_log)
+    if quarantine is not None:
+        quarantine.extend(parts)
+
+
+def stage(run: Run, sources: Mapping[str, DataFrame], run_ts) -> None:
+    """Write the nine staging tables and the quarantine into ``run``."""
+    quarantine = [stage_snapshot(run, name, sources[STAGING[name].source]) for name in SNAPSHOT_TABLES]
+    stage_incremental(run, sources, run_ts, quarantine)
+    merged = quarantine[0]
+    for part in quarantine[1:]:
+        merged = merged.unionByName(part)
+    run.write("quarantine", merged)
+
+
+def merge_dimensions(run: Run) -> None:
+    """Merge the staged inventory and staff deltas into both dimensions."""
+    spark = run.spark
+    dim_inventory = run.read_or("dim_inventory", rental.empty(spark, "dim_inventory"))
+    enrich = rental.inventory_enricher(run.read("film"))
+    run.write("dim_inventory", scd2_merge(dim_inventory, run.read("inventory"), enrich, rental.INVENTORY))
+    dim_staff = run.read_or("dim_staff", rental.empty(spark, "dim_staff"))
+    enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
+    run.write("dim_staff", scd2_merge(dim_staff, run.read("staff"), enrich, rental.STAFF))
+
+
+def build_facts(run: Run) -> None:
+    """Rebuild both facts from the staged rentals and payments and the dimensions."""
+    spark = run.spark
+    calendar = run.read_or("dim_date", rental.empty(spark, "dim_date"))
+    payment, rentals = run.read("payment"), run.read("rental")
+    dim_inventory, dim_staff = run.read("dim_inventory"), run.read("dim_staff")
+    fact_payment, _ = rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)
+    run.write("fact_payment", fact_payment)
+    fact_rental, _ = rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)
+    run.write("fact_rental", fact_rental)
+
+
+def clear_facts(run: Run) -> None:
+    """Empty both facts; dimensions and calendar stay as they are."""
+    for name in ("fact_payment", "fact_rental"):
+        run.write(name, rental.empty(run.spark, name))
+
+
+def update_staging(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts) -> Run:
+    """One committed staging run."""
+    run = wh.begin("update_staging", run_ts)
+    stage(run, sources, run_ts)
+    run.commit()
+    return run
+
+
+def update_core(wh: Warehouse) -> Run:
+    """One committed core run on the staged data: empty facts, merge, rebuild."""
+    run = wh.begin("update_core")
+    # the run's facts start empty: this run writes them afresh below
+    merge_dimensions(run)
+    build_facts(run)
+    run.commit()
+    return run
+
+
+def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts) -> Run:
+    """Staging then core as one run, committed only when every table is written."""
+    run = wh.begin("full_load", run_ts)
+    stage(run, sources, run_ts)
+    merge_dimensions(run)
+    build_facts(run)
+    run.commit()
+    return run
+
+
+def fact_delete(wh: Warehouse) -> Run:
+    """A committed run that empties both facts."""
+    run = wh.begin("fact_delete")
+    clear_facts(run)
+    run.commit()
+    return run
+
+
+def load_date(wh: Warehouse, start, nm: int) -> Run:
+    """Append ``nm + 1`` days from ``start`` to the calendar; overlapping days are rejected."""
+    spark = wh.spark
+    run = wh.begin("load_date")
+    previous = run.read_or("dim_date", rental.empty(spark, "dim_date"))
+    days = rental.date_dimension(spark, start, nm)
+    combined = previous.unionByName(days)
+    clash = duplicate_keys(combined.select("date_dim_pk"), "dim_date", "date_dim_pk").limit(1).collect()
+    if clash:
+        raise ValueError(f"load_date overlaps loaded day {clash[0]['key_value']}")
+    run.write("dim_date", combined.orderBy("date_dim_pk"))
+    run.commit()
+    return run
+
+
+def reset(wh: Warehouse) -> Run:
+    """Empty every staging and core table, the watermark log included, in one run."""
+    run = wh.begin("reset")
+    for name in (*rental.STAGING_TABLES, "quarantine", *rental.CORE_TABLES):
+        run.write(name, rental.empty(wh.spark, name))
+    run.commit()
+    return run
+
+
+def row_counts(run_or_wh, names) -> DataFrame:
+    """``table_name, row_count`` of the given tables as a run or warehouse sees them."""
+    parts = []
+    for name in names:
+        df = run_or_wh.read(name) if isinstance(run_or_wh, Run) else run_or_wh.table(name)
+        parts.append(
+            df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
