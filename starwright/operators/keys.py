@@ -7,17 +7,18 @@ offset by a prefix sum of their sizes.  The size table has one row per range,
 so broadcasting it is bounded by the partition count.
 
 The numbering depends only on the ordering columns, which must be unique;
-partitioning and file order only change how the work is split.  The range
-exchange feeds both the size count and the numbering, which Spark computes
-once when exchange reuse is on (the default).  When it is off, the ranged
-rows are persisted so both branches still see one partitioning.
+partitioning and file order only change how the work is split.  The size
+count and the numbering must see the same ranges, but a range exchange
+samples its bounds each time it runs, and two branches of one plan are not
+guaranteed to share an exchange.  So the ranged rows are checkpointed once
+to the session's reliable checkpoint folder: both branches read the same
+files, and a lost executor recomputes nothing that could move a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,11 @@ def assign_keys(
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_order_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .checkpoint(eager=True)
+        .withColumn("_range", F.spark_partition_id())
+    )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
