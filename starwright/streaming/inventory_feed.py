@@ -1,0 +1,65 @@
+"""Feed the disc dimension's type 2 merge from a stream of inventory snapshots.
+
+Each micro-batch carries the source rows read at one or more load times
+(``snapshot_ts``).  Per load time, in order, the batch handler does what a
+scheduled inventory load does: read the watermark from the committed log,
+keep the valid rows changed since it, merge them into ``dim_inventory`` and
+log the load time, then commit the dimension, the delta and the log as one
+warehouse run.  The run is labelled with the stream's batch id, so a batch
+that Spark replays after a restart (its writes committed, its stream commit
+not yet) is recognised and skipped: every load is merged exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from starwright.functions.common import ntz
+from starwright.operators.extract import advance_watermark, changed_since, valid_rows, watermark_value
+from starwright.operators.scd2 import scd2_merge
+from starwright.plans import rental
+from starwright.plans.warehouse import Warehouse
+from starwright.sources.rules import STAGING, WATERMARK_NAMES
+
+
+def _label(batch_id: int, index: int) -> str:
+    return f"inventory_stream:{batch_id}:{index}"
+
+
+def merge_snapshot_batch(wh: Warehouse, film: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Apply every load time held by one micro-batch, each as one committed run."""
+    done = {
+        r["label"]
+        for r in wh.manifest().where(F.col("label").startswith(f"inventory_stream:{batch_id}:")).collect()
+    }
+    times = [r[0] for r in batch.select("snapshot_ts").distinct().orderBy("snapshot_ts").collect()]
+    enrich = rental.inventory_enricher(film)
+    table = STAGING["inventory"]
+    name = WATERMARK_NAMES["inventory"]
+    for index, ts in enumerate(times):
+        if _label(batch_id, index) in done:
+            continue
+        run = wh.begin(_label(batch_id, index), ts)
+        log = run.read_or("last_update", rental.empty(wh.spark, "last_update"))
+        snapshot = batch.where(F.col("snapshot_ts") == ntz(ts))
+        delta = run.write(
+            "inventory", changed_since(valid_rows(snapshot, table), watermark_value(log, name))
+        )
+        dim = run.read_or("dim_inventory", rental.empty(wh.spark, "dim_inventory"))
+        run.write("dim_inventory", scd2_merge(dim, delta, enrich, rental.INVENTORY))
+        run.write("last_update", advance_watermark(log, name, ts))
+        run.commit()
+
+
+def start_inventory_merge(
+    stream: DataFrame, film: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the merge stream; ``checkpoint`` keeps its progress across restarts."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: merge_snapshot_batch(wh, film, batch, batch_id)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
