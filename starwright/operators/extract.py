@@ -77,6 +77,18 @@ def watermark_value(log: DataFrame, table_name: str) -> _dt.datetime:
     return row[0] if row is not None and row[0] is not None else parse_ntz(LOW)
 
 
+def watermark_values(log: DataFrame, table_names: Sequence[str]) -> dict[str, _dt.datetime]:
+    """High-water marks of several tables from one aggregation of the log."""
+    rows = (
+        log.where(F.col("table_name").isin(list(table_names)))
+        .groupBy("table_name")
+        .agg(F.max("update_dt").alias("wm"))
+        .collect()
+    )
+    found = {r["table_name"]: r["wm"] for r in rows if r["wm"] is not None}
+    return {n: found.get(n, parse_ntz(LOW)) for n in table_names}
+
+
 def changed_since(
     df: DataFrame,
     wm: str | _dt.datetime,

@@ -286,6 +286,16 @@ def dim_inventory_backfill(spark, source_dir):
     return scd2_history(deltas, rental.inventory_enricher(film), rental.INVENTORY)
 
 
+def dim_staff_backfill(spark, source_dir):
+    """The employee dimension history rebuilt from all snapshots in one job."""
+    locations = [
+        valid_rows(read_source(spark, source_dir, STAGING[n].source), STAGING[n])
+        for n in ("store", "address", "city")
+    ]
+    deltas = delta_sequence(spark, source_dir, "staff")
+    return scd2_history(deltas, rental.staff_enricher(*locations), rental.STAFF)
+
+
 def dim_inventory_as_of(spark, source_dir):
     """Disc versions valid at the reporting instant."""
     return reports.point_in_time(dim_inventory_history(spark, source_dir), AS_OF)

@@ -26,7 +26,7 @@ from starwright.operators.extract import (
     changed_since,
     quarantined_rows,
     valid_rows,
-    watermark_value,
+    watermark_values,
 )
 from starwright.operators.scd2 import scd2_merge
 from starwright.plans import rental
@@ -46,50 +46,70 @@ def stage_snapshot(run: Run, name: str, src: DataFrame) -> DataFrame:
     return quarantined_rows(src, table, table.source)
 
 
-def stage_incremental(
-    run: Run, sources: Mapping[str, DataFrame], run_ts, quarantine: list | None = None
-) -> None:
-    """Replace staging inventory and staff with the rows changed since their watermarks.
+def incremental_tables(
+    run: Run, sources: Mapping[str, DataFrame], run_ts
+) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """Deltas of inventory and staff since their watermarks, and the advanced log.
 
-    Each table's watermark is read from the committed log; the log gains
-    one row per table at ``run_ts``, even for an empty delta, and is written
-    with the deltas in the same run.
+    Returns the tables to write (both deltas and ``last_update``) and the
+    quarantine parts.  Each table's watermark comes from the committed log;
+    the log gains one row per table at ``run_ts``, even for an empty delta.
     """
     spark = run.spark
     log = run.read_or("last_update", rental.empty(spark, "last_update"))
+    marks = watermark_values(log, [WATERMARK_NAMES[n] for n in INCREMENTAL_TABLES])
+    tables: dict[str, DataFrame] = {}
+    quarantine = []
     new_log = log
-    parts = []
     for name in INCREMENTAL_TABLES:
         table = STAGING[name]
         src = sources[table.source]
-        wm = watermark_value(log, WATERMARK_NAMES[name])
-        run.write(name, changed_since(valid_rows(src, table), wm))
-        parts.append(quarantined_rows(src, table, table.source))
+        tables[name] = changed_since(valid_rows(src, table), marks[WATERMARK_NAMES[name]])
+        quarantine.append(quarantined_rows(src, table, table.source))
         new_log = advance_watermark(new_log, WATERMARK_NAMES[name], run_ts)
-    run.write("last_update", new_log)
-    if quarantine is not None:
-        quarantine.extend(parts)
+    tables["last_update"] = new_log
+    return tables, quarantine
+
+
+def stage_incremental(run: Run, sources: Mapping[str, DataFrame], run_ts) -> None:
+    """Replace staging inventory and staff with their deltas and log the load."""
+    tables, _ = incremental_tables(run, sources, run_ts)
+    run.write_all(tables)
 
 
 def stage(run: Run, sources: Mapping[str, DataFrame], run_ts) -> None:
-    """Write the nine staging tables and the quarantine into ``run``."""
-    quarantine = [stage_snapshot(run, name, sources[STAGING[name].source]) for name in SNAPSHOT_TABLES]
-    stage_incremental(run, sources, run_ts, quarantine)
+    """Write the nine staging tables and the quarantine into ``run``, concurrently."""
+    tables: dict[str, DataFrame] = {}
+    quarantine = []
+    for name in SNAPSHOT_TABLES:
+        table = STAGING[name]
+        src = sources[table.source]
+        tables[name] = valid_rows(src, table)
+        quarantine.append(quarantined_rows(src, table, table.source))
+    incremental, parts = incremental_tables(run, sources, run_ts)
+    tables.update(incremental)
     merged = quarantine[0]
-    for part in quarantine[1:]:
+    for part in quarantine[1:] + parts:
         merged = merged.unionByName(part)
-    run.write("quarantine", merged)
+    tables["quarantine"] = merged
+    run.write_all(tables)
 
 
 def merge_dimensions(run: Run) -> None:
-    """Merge the staged inventory and staff deltas into both dimensions."""
+    """Merge the staged inventory and staff deltas into both dimensions (concurrently)."""
     spark = run.spark
-    dim_inventory = run.read_or("dim_inventory", rental.empty(spark, "dim_inventory"))
-    enrich = rental.inventory_enricher(run.read("film"))
-    run.write("dim_inventory", scd2_merge(dim_inventory, run.read("inventory"), enrich, rental.INVENTORY))
-    dim_staff = run.read_or("dim_staff", rental.empty(spark, "dim_staff"))
-    enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
-    run.write("dim_staff", scd2_merge(dim_staff, run.read("staff"), enrich, rental.STAFF))
+
+    def inventory() -> DataFrame:
+        dim = run.read_or("dim_inventory", rental.empty(spark, "dim_inventory"))
+        enrich = rental.inventory_enricher(run.read("film"))
+        return scd2_merge(dim, run.read("inventory"), enrich, rental.INVENTORY)
+
+    def staff() -> DataFrame:
+        dim = run.read_or("dim_staff", rental.empty(spark, "dim_staff"))
+        enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
+        return scd2_merge(dim, run.read("staff"), enrich, rental.STAFF)
+
+    run.write_all({"dim_inventory": inventory, "dim_staff": staff})
 
 
 def build_facts(run: Run) -> None:
@@ -98,10 +118,14 @@ def build_facts(run: Run) -> None:
     calendar = run.read_or("dim_date", rental.empty(spark, "dim_date"))
     payment, rentals = run.read("payment"), run.read("rental")
     dim_inventory, dim_staff = run.read("dim_inventory"), run.read("dim_staff")
-    fact_payment, _ = rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)
-    run.write("fact_payment", fact_payment)
-    fact_rental, _ = rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)
-    run.write("fact_rental", fact_rental)
+
+    def fact_payment() -> DataFrame:
+        return rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)[0]
+
+    def fact_rental() -> DataFrame:
+        return rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)[0]
+
+    run.write_all({"fact_payment": fact_payment, "fact_rental": fact_rental})
 
 
 def clear_facts(run: Run) -> None:

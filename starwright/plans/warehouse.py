@@ -17,7 +17,10 @@ be any Hadoop-compatible path shared by the cluster.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshot: tuple[dict[str, str], int] | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -49,20 +53,28 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
+    def _read_manifest(self) -> tuple[dict[str, str], int]:
+        """Newest committed directory of every table and the last run number.
+
+        One small manifest read, kept until this process commits again
+        (one writer at a time is assumed).
+        """
+        if self._snapshot is None:
+            rows = self.manifest().select("seq", "run_dir", "tables").collect()
+            newest: dict[str, tuple[int, str]] = {}
+            for r in rows:
+                for t in r["tables"]:
+                    if t not in newest or newest[t][0] < r["seq"]:
+                        newest[t] = (r["seq"], r["run_dir"])
+            last = max((r["seq"] for r in rows), default=0)
+            self._snapshot = ({t: v[1] for t, v in newest.items()}, last)
+        return self._snapshot
+
     def _locations(self) -> dict[str, str]:
-        """Newest committed directory of every table (one small manifest read)."""
-        rows = (
-            self.manifest()
-            .select("seq", "run_dir", F.explode("tables").alias("table"))
-            .groupBy("table")
-            .agg(F.max_by("run_dir", "seq").alias("run_dir"))
-            .collect()
-        )
-        return {r["table"]: r["run_dir"] for r in rows}
+        return dict(self._read_manifest()[0])
 
     def next_seq(self) -> int:
-        value = self.manifest().agg(F.max("seq")).first()[0]
-        return int(value) + 1 if value is not None else 1
+        return self._read_manifest()[1] + 1
 
     def has(self, name: str) -> bool:
         return name in self._locations()
@@ -108,6 +120,7 @@ class Run:
         self.label = label
         self.run_dir = f"run-{seq:06d}-{uuid.uuid4().hex[:12]}"
         self.written: list[str] = []
+        self._lock = threading.Lock()
         self._committed = warehouse._locations()
 
     def path(self, name: str) -> str:
@@ -116,10 +129,25 @@ class Run:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``name`` into this run and return it read back (lineage cut)."""
         df.write.mode("errorifexists").parquet(self.path(name))
-        if name not in self.written:
-            self.written.append(name)
+        with self._lock:
+            if name not in self.written:
+                self.written.append(name)
         return self.spark.read.parquet(self.path(name))
 
+    def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; values may be thunks.
+
+        Small tables leave most of a cluster idle when written one after
+        another; submitted together, the scheduler interleaves their tasks.
+        """
+
+        def one(item):
+            name, df = item
+            return name, self.write(name, df() if callable(df) else df)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+            return dict(pool.map(one, tables.items()))
+
     def read(self, name: str) -> DataFrame | None:
         """``name`` as this run sees it: its own write, else the last committed one."""
         if name in self.written:
@@ -139,3 +167,4 @@ class Run:
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.warehouse.manifest_path
         )
+        self.warehouse._snapshot = None

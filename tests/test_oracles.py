@@ -35,6 +35,7 @@ CASES = {
     "dim_inventory_history": (jobs.dim_inventory_history, sql.DIM_INVENTORY_HISTORY_SQL),
     "dim_staff_history": (jobs.dim_staff_history, sql.DIM_STAFF_HISTORY_SQL),
     "dim_inventory_backfill": (jobs.dim_inventory_backfill, sql.DIM_INVENTORY_HISTORY_SQL),
+    "dim_staff_backfill": (jobs.dim_staff_backfill, sql.DIM_STAFF_HISTORY_SQL),
     "dim_inventory_as_of": (jobs.dim_inventory_as_of, sql.DIM_INVENTORY_AS_OF_SQL),
     "dim_staff_as_of": (jobs.dim_staff_as_of, sql.DIM_STAFF_AS_OF_SQL),
     "inventory_new_keys": (jobs.inventory_new_keys, sql.INVENTORY_NEW_KEYS_SQL),
