@@ -417,3 +417,270 @@ LEFT JOIN (SELECT CAST(payment_date_fk // 100 AS INTEGER) AS month,
                   CAST(sum(amount) AS DECIMAL(20,2)) AS fact_amount
            FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) GROUP BY 1) f ON s.month = f.month
 """
+
+
+# ------------------------------------------------------ quarantine and audits
+
+QUARANTINE_AT_LAST_LOAD_SQL = f"""
+SELECT table_name, row_id, reason FROM (
+  SELECT 'src_film' AS table_name, film_id AS row_id, CASE
+    WHEN film_id IS NULL THEN 'null:film_id' WHEN title IS NULL THEN 'null:title'
+    WHEN length(title) > 255 THEN 'too_long:title' WHEN language_id IS NULL THEN 'null:language_id'
+    WHEN rental_duration IS NULL THEN 'null:rental_duration' WHEN rental_rate IS NULL THEN 'null:rental_rate'
+    WHEN replacement_cost IS NULL THEN 'null:replacement_cost' WHEN length(rating) > 10 THEN 'too_long:rating'
+    WHEN last_update IS NULL THEN 'null:last_update' WHEN fulltext IS NULL THEN 'null:fulltext' END AS reason
+  FROM src_film
+  UNION ALL
+  SELECT 'src_city', city_id, CASE WHEN city_id IS NULL THEN 'null:city_id' WHEN city IS NULL THEN 'null:city'
+    WHEN length(city) > 50 THEN 'too_long:city' END FROM src_city
+  UNION ALL
+  SELECT 'src_address', address_id, CASE WHEN address_id IS NULL THEN 'null:address_id'
+    WHEN address IS NULL THEN 'null:address' WHEN length(address) > 50 THEN 'too_long:address'
+    WHEN district IS NULL THEN 'null:district' WHEN length(district) > 20 THEN 'too_long:district'
+    WHEN city_id IS NULL THEN 'null:city_id' END FROM src_address
+  UNION ALL
+  SELECT 'src_store', store_id, CASE WHEN store_id IS NULL THEN 'null:store_id'
+    WHEN address_id IS NULL THEN 'null:address_id' END FROM src_store
+  UNION ALL
+  SELECT 'src_rental', rental_id, CASE WHEN rental_id IS NULL THEN 'null:rental_id'
+    WHEN rental_date IS NULL THEN 'null:rental_date' WHEN inventory_id IS NULL THEN 'null:inventory_id'
+    WHEN customer_id IS NULL THEN 'null:customer_id' WHEN staff_id IS NULL THEN 'null:staff_id' END FROM src_rental
+  UNION ALL
+  SELECT 'src_payment', payment_id, CASE WHEN payment_id IS NULL THEN 'null:payment_id'
+    WHEN customer_id IS NULL THEN 'null:customer_id' WHEN staff_id IS NULL THEN 'null:staff_id'
+    WHEN rental_id IS NULL THEN 'null:rental_id' WHEN amount IS NULL THEN 'null:amount'
+    WHEN payment_date IS NULL THEN 'null:payment_date' END FROM src_payment
+  UNION ALL
+  SELECT 'src_inventory', inventory_id, CASE WHEN inventory_id IS NULL THEN 'null:inventory_id'
+    WHEN film_id IS NULL THEN 'null:film_id' WHEN store_id IS NULL THEN 'null:store_id'
+    WHEN last_update IS NULL THEN 'null:last_update' END
+  FROM src_inventory WHERE snapshot_ts = {_ts(LOADS[3])}
+  UNION ALL
+  SELECT 'src_staff', staff_id, CASE WHEN staff_id IS NULL THEN 'null:staff_id'
+    WHEN first_name IS NULL THEN 'null:first_name' WHEN length(first_name) > 45 THEN 'too_long:first_name'
+    WHEN last_name IS NULL THEN 'null:last_name' WHEN length(last_name) > 45 THEN 'too_long:last_name'
+    WHEN store_id IS NULL THEN 'null:store_id' WHEN last_update IS NULL THEN 'null:last_update' END
+  FROM src_staff WHERE snapshot_ts = {_ts(LOADS[3])}
+) WHERE reason IS NOT NULL
+"""
+
+DELTA_KEY_CONFLICTS_SQL = f"""
+SELECT load_ts, 'staging.inventory' AS table_name, inventory_id AS id, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM (SELECT DISTINCT * FROM ({INVENTORY_DELTAS_SQL})) GROUP BY load_ts, inventory_id HAVING count(*) > 1
+UNION ALL
+SELECT load_ts, 'staging.staff', staff_id, CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT * FROM ({STAFF_DELTAS_SQL})) GROUP BY load_ts, staff_id HAVING count(*) > 1
+"""
+
+
+def _vanished(table: str, key: str) -> str:
+    parts = []
+    for prev, cur in zip(LOADS, LOADS[1:]):
+        parts.append(
+            f"SELECT {_ts(cur)} AS load_ts, '{table}' AS table_name, {key} AS id, "
+            f"bool_or(deleted IS NOT NULL) AS was_deleted FROM {table} "
+            f"WHERE snapshot_ts = {_ts(prev)} AND {key} NOT IN "
+            f"(SELECT {key} FROM {table} WHERE snapshot_ts = {_ts(cur)} AND {key} IS NOT NULL) "
+            f"GROUP BY {key}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+VANISHED_SOURCE_ROWS_SQL = _vanished("src_inventory", "inventory_id") + "\nUNION ALL\n" + _vanished("src_staff", "staff_id")
+
+
+_SOURCE_COLUMNS = {
+    "src_inventory": ("inventory_id", "film_id", "store_id", "last_update", "deleted"),
+    "src_staff": (
+        "staff_id", "first_name", "last_name", "address_id", "email", "store_id", "active",
+        "username", "last_update", "deleted",
+    ),
+}
+
+
+def _anomalies(table: str, key: str) -> str:
+    same = " AND ".join(f"p.{c} IS NOT DISTINCT FROM n.{c}" for c in _SOURCE_COLUMNS[table])
+    parts = []
+    for prev, cur in zip(LOADS, LOADS[1:]):
+        parts.append(f"""
+SELECT DISTINCT {_ts(cur)} AS load_ts, '{table}' AS table_name, n.{key} AS id, 'missed' AS kind
+FROM (SELECT DISTINCT * EXCLUDE (snapshot_ts) FROM {table} WHERE snapshot_ts = {_ts(cur)}) n
+WHERE NOT coalesce(n.last_update > {_ts(prev)}, false) AND NOT coalesce(n.deleted > {_ts(prev)}, false)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT * EXCLUDE (snapshot_ts) FROM {table}
+                                 WHERE snapshot_ts = {_ts(prev)}) p
+                  WHERE p.{key} = n.{key} AND {same})
+UNION
+SELECT DISTINCT {_ts(cur)}, '{table}', {key}, 'future' FROM {table}
+WHERE snapshot_ts = {_ts(cur)} AND last_update > {_ts(cur)}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+WATERMARK_ANOMALIES_SQL = _anomalies("src_inventory", "inventory_id") + "\nUNION ALL\n" + _anomalies("src_staff", "staff_id")
+
+SCD2_INVARIANTS_SQL = f"""
+WITH dims AS (
+  SELECT 'dim_inventory' AS dimension, inventory_id AS natural_key, inventory_pk AS pk,
+         effective_date_from AS f, effective_date_to AS t, is_active AS a
+  FROM ({DIM_INVENTORY_HISTORY_SQL})
+  UNION ALL
+  SELECT 'dim_staff', staff_id, staff_pk, effective_date_from, effective_date_to, is_active
+  FROM ({DIM_STAFF_HISTORY_SQL})
+)
+SELECT dimension, natural_key, 'many_active' AS rule, CAST(count(*) AS BIGINT) AS rows
+FROM dims WHERE a GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT dimension, natural_key, 'inverted', CAST(count(*) AS BIGINT) FROM dims WHERE t < f GROUP BY ALL
+UNION ALL
+SELECT dimension, natural_key, 'active_not_open', CAST(count(*) AS BIGINT) FROM dims
+WHERE a AND t <> {HIGH} GROUP BY ALL
+UNION ALL
+SELECT x.dimension, x.natural_key, 'overlap', CAST(count(DISTINCT x.pk) AS BIGINT)
+FROM dims x JOIN dims y ON x.dimension = y.dimension AND x.natural_key = y.natural_key AND x.pk <> y.pk
+WHERE x.f < x.t AND y.f < y.t AND x.f < y.t AND y.f < x.t
+GROUP BY ALL
+"""
+
+_FOUR = _dims_after(4)
+
+UNMATCHED_FACT_ROWS_SQL = _dims_after(1) + """
+SELECT 'fact_payment' AS fact_name, reason, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+FROM (SELECT p.amount, CASE
+        WHEN p.rental_id NOT IN (SELECT rental_id FROM ren) THEN 'no_rental'
+        WHEN NOT EXISTS (SELECT 1 FROM ren r JOIN inv_dim i ON r.inventory_id = i.inventory_id
+                         WHERE r.rental_id = p.rental_id) THEN 'no_inventory'
+        WHEN p.staff_id NOT IN (SELECT staff_id FROM staff_dim) THEN 'no_staff'
+        WHEN CAST(p.payment_date AS DATE) NOT IN (SELECT day FROM cal) THEN 'outside_calendar' END AS reason
+      FROM pay p)
+WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'fact_rental', reason, CAST(count(*) AS BIGINT), CAST(NULL AS DECIMAL(20,2))
+FROM (SELECT CASE
+        WHEN CAST(r.rental_date AS DATE) NOT IN (SELECT day FROM cal) THEN 'outside_calendar'
+        WHEN r.inventory_id NOT IN (SELECT inventory_id FROM inv_dim) THEN 'no_inventory'
+        WHEN r.staff_id NOT IN (SELECT staff_id FROM staff_dim) THEN 'no_staff' END AS reason
+      FROM ren r)
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+FACT_PAYMENT_POINT_IN_TIME_SQL = _FOUR + """,
+fp AS (
+  SELECT p.payment_id, CAST(strftime(CAST(p.payment_date AS DATE), '%Y%m%d') AS INTEGER) AS payment_date_fk,
+         i.inventory_pk AS inventory_fk, s.staff_pk AS staff_fk, CAST(sum(p.amount) AS DECIMAL(7,2)) AS amount
+  FROM pay p JOIN ren r ON p.rental_id = r.rental_id
+  JOIN inv_dim i ON r.inventory_id = i.inventory_id
+   AND i.effective_date_from <= p.payment_date AND p.payment_date < i.effective_date_to
+  JOIN staff_dim s ON p.staff_id = s.staff_id
+   AND s.effective_date_from <= p.payment_date AND p.payment_date < s.effective_date_to
+  JOIN cal ON CAST(p.payment_date AS DATE) = cal.day
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY payment_id, payment_date_fk, inventory_fk, staff_fk) AS BIGINT) AS payment_pk,
+       payment_id, amount, payment_date_fk, inventory_fk, staff_fk
+FROM fp
+"""
+
+FACT_RENTAL_POINT_IN_TIME_SQL = _FOUR + """,
+fr AS (
+  SELECT r.rental_id, i.inventory_pk AS inventory_fk, s.staff_pk AS staff_fk,
+         CAST(strftime(CAST(r.rental_date AS DATE), '%Y%m%d') AS INTEGER) AS rental_date_fk,
+         CAST(strftime(rc.day, '%Y%m%d') AS INTEGER) AS return_date_fk,
+         CAST(count(*) AS SMALLINT) AS cnt, CAST(sum(p.amount) AS DECIMAL(7,2)) AS amount
+  FROM ren r JOIN cal ON CAST(r.rental_date AS DATE) = cal.day
+  JOIN inv_dim i ON r.inventory_id = i.inventory_id
+   AND i.effective_date_from <= r.rental_date AND r.rental_date < i.effective_date_to
+  JOIN staff_dim s ON r.staff_id = s.staff_id
+   AND s.effective_date_from <= r.rental_date AND r.rental_date < s.effective_date_to
+  LEFT JOIN pay p ON p.rental_id = r.rental_id
+  LEFT JOIN cal rc ON CAST(r.return_date AS DATE) = rc.day
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY rental_id, inventory_fk, staff_fk, rental_date_fk, return_date_fk NULLS FIRST) AS BIGINT) AS rental_pk,
+       rental_id, inventory_fk, staff_fk, rental_date_fk, return_date_fk, cnt, amount
+FROM fr
+"""
+
+# ---------------------------------------------------------------- row counts
+
+UPDATE_STAGING_COUNTS_SQL = f"""
+SELECT 'film' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({VALID_FILM})
+UNION ALL SELECT 'city', count(*) FROM ({VALID_CITY})
+UNION ALL SELECT 'address', count(*) FROM ({VALID_ADDRESS})
+UNION ALL SELECT 'store', count(*) FROM ({VALID_STORE})
+UNION ALL SELECT 'rental', count(*) FROM ({VALID_RENTAL})
+UNION ALL SELECT 'payment', count(*) FROM ({VALID_PAYMENT})
+UNION ALL SELECT 'inventory', count(*) FROM ({INVENTORY_DELTAS_SQL}) WHERE load_ts = {_ts(LOADS[0])}
+UNION ALL SELECT 'staff', count(*) FROM ({STAFF_DELTAS_SQL}) WHERE load_ts = {_ts(LOADS[0])}
+UNION ALL SELECT 'last_update', 2
+"""
+
+UPDATE_CORE_COUNTS_SQL = f"""
+SELECT 'dim_date' AS table_name, CAST(731 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_inventory', count(*) FROM ({DIM_INVENTORY_INITIAL_SQL})
+UNION ALL SELECT 'dim_staff', count(*) FROM ({DIM_STAFF_INITIAL_SQL})
+UNION ALL SELECT 'fact_payment', count(*) FROM ({FACT_PAYMENT_SQL})
+UNION ALL SELECT 'fact_rental', count(*) FROM ({FACT_RENTAL_SQL})
+"""
+
+FACT_DELETE_COUNTS_SQL = f"""
+SELECT 'dim_date' AS table_name, CAST(731 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_inventory', count(*) FROM ({DIM_INVENTORY_INITIAL_SQL})
+UNION ALL SELECT 'dim_staff', count(*) FROM ({DIM_STAFF_INITIAL_SQL})
+UNION ALL SELECT 'fact_payment', 0
+UNION ALL SELECT 'fact_rental', 0
+"""
+
+APPLY_DEFAULTS_SQL = f"""
+SELECT * EXCLUDE (effective_date_from, effective_date_to, is_active),
+       {LOW} AS effective_date_from, {HIGH} AS effective_date_to, true AS is_active
+FROM ({DIM_INVENTORY_INITIAL_SQL})
+"""
+
+RESET_WAREHOUSE_SQL = f"""
+WITH look AS ({VALID_FILM}),
+d AS (SELECT DISTINCT inventory_id, film_id, store_id, last_update, deleted FROM ({VALID_INVENTORY})
+      WHERE snapshot_ts = {_ts(LOADS[3])} AND (deleted > {LOW} OR last_update > {LOW}))
+SELECT CAST(row_number() OVER (ORDER BY d.inventory_id) AS BIGINT) AS inventory_pk, d.inventory_id, d.film_id,
+       f.title, f.rental_duration, f.rental_rate, f.length, f.rating, {LOW} AS effective_date_from,
+       coalesce(d.deleted, {HIGH}) AS effective_date_to, d.deleted IS NULL AS is_active
+FROM d JOIN look f ON d.film_id = f.film_id
+"""
+
+# ------------------------------------------------------- four-load reports
+
+REVENUE_BY_CITY_MONTH_SQL = f"""
+SELECT s.city_name, CAST(f.payment_date_fk // 100 AS INTEGER) AS month,
+       CAST(sum(f.amount) AS DECIMAL(20,2)) AS revenue, CAST(count(DISTINCT f.payment_id) AS BIGINT) AS payments
+FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) f JOIN ({DIM_STAFF_HISTORY_SQL}) s ON f.staff_fk = s.staff_pk
+GROUP BY ALL
+"""
+
+RENTALS_BY_WEEKDAY_SQL = f"""
+SELECT year(CAST(strptime(CAST(f.rental_date_fk AS VARCHAR), '%Y%m%d') AS DATE)) :: INTEGER AS year_actual,
+       dayname(CAST(strptime(CAST(f.rental_date_fk AS VARCHAR), '%Y%m%d') AS DATE)) AS day_name,
+       bool_or(isodow(CAST(strptime(CAST(f.rental_date_fk AS VARCHAR), '%Y%m%d') AS DATE)) >= 6) AS weekend_indr,
+       CAST(count(DISTINCT f.rental_id) AS BIGINT) AS rentals, CAST(count(*) AS BIGINT) AS fact_rows
+FROM ({FACT_RENTAL_FOUR_RUNS_SQL}) f
+GROUP BY 1, 2
+"""
+
+STAFF_REVENUE_RANK_SQL = f"""
+WITH s AS ({DIM_STAFF_HISTORY_SQL}),
+rev AS (SELECT s.staff_id, CAST(sum(f.amount) AS DECIMAL(20,2)) AS revenue
+        FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) f JOIN s ON f.staff_fk = s.staff_pk GROUP BY s.staff_id)
+SELECT rev.staff_id, a.city_name, rev.revenue,
+       CAST(rank() OVER (PARTITION BY a.city_name ORDER BY rev.revenue DESC) AS INTEGER) AS city_rank
+FROM rev LEFT JOIN (SELECT staff_id, city_name FROM s WHERE is_active) a ON rev.staff_id = a.staff_id
+"""
+
+TOP_FILMS_BY_REVENUE_SQL = f"""
+WITH i AS ({DIM_INVENTORY_HISTORY_SQL}),
+per AS (SELECT year(CAST(strptime(CAST(f.payment_date_fk AS VARCHAR), '%Y%m%d') AS DATE))::INTEGER AS year_actual,
+               quarter(CAST(strptime(CAST(f.payment_date_fk AS VARCHAR), '%Y%m%d') AS DATE))::INTEGER AS quarter_actual,
+               i.film_id, CAST(sum(f.amount) AS DECIMAL(20,2)) AS revenue
+        FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) f JOIN i ON f.inventory_fk = i.inventory_pk GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY year_actual, quarter_actual ORDER BY revenue DESC) AS INTEGER) AS film_rank FROM per)
+SELECT r.year_actual, r.quarter_actual, r.film_id, t.title, r.revenue, r.film_rank
+FROM ranked r LEFT JOIN (SELECT film_id, max(title) AS title FROM i GROUP BY film_id) t ON r.film_id = t.film_id
+WHERE r.film_rank <= 10
+"""

@@ -52,8 +52,30 @@ CASES = {
     "open_rentals_month_end": (jobs.open_rentals_month_end, sql.OPEN_RENTALS_MONTH_END_SQL),
     "date_key_lookup": (jobs.date_key_lookup, sql.DATE_KEY_LOOKUP_SQL),
     "payment_fact_reconciliation": (jobs.payment_fact_reconciliation, sql.PAYMENT_FACT_RECONCILIATION_SQL),
+    "quarantine_source_rows": (jobs.quarantine_source_rows, sql.QUARANTINE_AT_LAST_LOAD_SQL),
+    "delta_key_conflicts": (jobs.delta_key_conflicts, sql.DELTA_KEY_CONFLICTS_SQL),
+    "vanished_source_rows": (jobs.vanished_source_rows, sql.VANISHED_SOURCE_ROWS_SQL),
+    "watermark_anomalies": (jobs.watermark_anomalies, sql.WATERMARK_ANOMALIES_SQL),
+    "scd2_invariants": (jobs.scd2_invariants, sql.SCD2_INVARIANTS_SQL),
+    "unmatched_fact_rows": (jobs.unmatched_fact_rows, sql.UNMATCHED_FACT_ROWS_SQL),
+    "fact_payment_point_in_time": (jobs.fact_payment_point_in_time, sql.FACT_PAYMENT_POINT_IN_TIME_SQL),
+    "fact_rental_point_in_time": (jobs.fact_rental_point_in_time, sql.FACT_RENTAL_POINT_IN_TIME_SQL),
+    "update_staging": (jobs.update_staging, sql.UPDATE_STAGING_COUNTS_SQL),
+    "update_core": (jobs.update_core, sql.UPDATE_CORE_COUNTS_SQL),
+    "fact_delete": (jobs.fact_delete, sql.FACT_DELETE_COUNTS_SQL),
+    "apply_defaults": (jobs.apply_defaults_job, sql.APPLY_DEFAULTS_SQL),
+    "reset_warehouse": (jobs.reset_warehouse, sql.RESET_WAREHOUSE_SQL),
+    "full_load_restart": (jobs.full_load_restart, sql.DIM_INVENTORY_HISTORY_SQL),
+    "full_load_first_run": (jobs.full_load_first_run, sql.FULL_LOAD_FIRST_RUN_SQL),
+    "revenue_by_city_month": (jobs.revenue_by_city_month, sql.REVENUE_BY_CITY_MONTH_SQL),
+    "rentals_by_weekday": (jobs.rentals_by_weekday, sql.RENTALS_BY_WEEKDAY_SQL),
+    "staff_revenue_rank": (jobs.staff_revenue_rank, sql.STAFF_REVENUE_RANK_SQL),
+    "top_films_by_revenue": (jobs.top_films_by_revenue, sql.TOP_FILMS_BY_REVENUE_SQL),
 }
 
+# Jobs that reload a whole warehouse of their own; compared once, on the sample tables.
+SLOW = {"reset_warehouse", "full_load_restart", "full_load_first_run", "update_core", "fact_delete"}
+
 
 def _norm(v):
     if isinstance(v, (decimal.Decimal, float)):
@@ -76,6 +98,8 @@ def _duck(folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    if folder == "odd" and name in SLOW:
+        pytest.skip("covered on the sample tables")
     source_dir = f"{data_dir}/{folder}"
     job, statement = CASES[name]
     cur = _duck(source_dir).execute(statement)
