@@ -1,18 +1,20 @@
 """Dense, deterministic surrogate keys without a single-partition sort.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned on the ordering columns, each range
-is numbered by a window partitioned on the range id, and the ranges are
-offset by a prefix sum of their sizes.  The size table has one row per range,
-so broadcasting it is bounded by the partition count.
-
-The numbering depends only on the ordering columns, which must be unique;
-partitioning and file order only change how the work is split.  The size
-count and the numbering must see the same ranges, but a range exchange
-samples its bounds each time it runs, and two branches of one plan are not
-guaranteed to share an exchange.  So the ranged rows are checkpointed once
-to the session's reliable checkpoint folder: both branches read the same
-files, and a lost executor recomputes nothing that could move a row.
+Instead the rows are range-partitioned on the ordering columns and sorted
+within each range, so a row's key is the number of rows in earlier ranges
+plus its position in its own range.  Range sizes come from one aggregation
+with one row per range, which is broadcast; positions come from
+``monotonically_increasing_id``, whose low bits count rows in partition
+order.  No window and no second shuffle is needed.
+
+Both the sizes and the positions must come from the same ranges in the same
+order, but a range exchange samples its bounds each time it runs.  So the
+ranged, sorted rows are checkpointed once to the session's reliable
+checkpoint folder: every branch reads the same files, and a lost executor
+recomputes nothing that could move a row.  The numbering then depends only
+on the ordering columns (which must be unique), never on partitioning, file
+order or the number of workers.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id puts the partition index above bit 33
+_PARTITION_SHIFT = 33
+
 
 def _order_col(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -38,25 +43,22 @@ def assign_keys(
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_order_col(c) for c in order_by]
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .checkpoint(eager=True)
-        .withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    return numbered.join(F.broadcast(offsets), "_range").select(
-        (F.lit(int(start_after)).cast("bigint") + F.col("_offset") + F.col("_rn")).alias(key_col),
+    position = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), _PARTITION_SHIFT)
+    return tagged.join(F.broadcast(offsets), "_range").select(
+        (F.lit(int(start_after)).cast("bigint") + F.col("_offset") + position + 1).alias(key_col),
         *[F.col(c) for c in df.columns],
     )

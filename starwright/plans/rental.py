@@ -150,16 +150,14 @@ def date_dimension(spark: SparkSession, start: str | _dt.date, nm: int) -> DataF
 
 # ----------------------------------------------------------------------- facts
 
-def _payments_by_day(payment: DataFrame, keep_time: bool) -> DataFrame:
-    """Staged payments summed per payment, rental, employee and day (or instant).
-
-    Facts sum amounts per group anyway, so exact copies and repeated rows are
-    combined before the large joins, map-side.
-    """
-    when = F.col("payment_date") if keep_time else F.to_date("payment_date")
-    return payment.groupBy(
-        "payment_id", "rental_id", "staff_id", when.alias("payment_date")
-    ).agg(F.sum("amount").alias("amount"))
+def rental_versions(
+    rental: DataFrame, dim_inventory: DataFrame, at: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Each staged rental with every matching disc version (``inventory_fk``)."""
+    cols = ["rental_id", "inventory_id"] + ([at] if at and at not in ("rental_id", "inventory_id") else [])
+    return attach_versions(
+        rental.select(*cols), dim_inventory, "inventory_id", "inventory_pk", "inventory_fk", at=at, how=how
+    )
 
 
 def build_fact_payment(
@@ -176,12 +174,18 @@ def build_fact_payment(
     payment's employee versions and the calendar day of payment_date.
     Groups (payment_id, day, disc version, employee version) sum amounts to
     decimal(7,2), raising on overflow, and are numbered in that order.
+
+    Rentals are resolved to disc versions first, on the smaller rental
+    table, so the payments are shuffled once for the rental join (where a
+    hot key can be split by adaptive execution) and once for the grouping,
+    which combines repeated payment rows map-side.
     """
-    p = _payments_by_day(payment, keep_time=point_in_time)
+    p = payment.select("payment_id", "rental_id", "staff_id", "amount", "payment_date")
     p = attach_date_key(p, calendar, "payment_date", "payment_date_fk")
-    p = p.join(rental.select("rental_id", "inventory_id"), "rental_id")
     dropped = None
     if point_in_time:
+        rentals = rental.select("rental_id", "inventory_id")
+        p = p.join(rentals, "rental_id")
         p = attach_versions(
             p, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk",
             at="payment_date", how="left",
@@ -201,7 +205,8 @@ def build_fact_payment(
         )
         p = p.where(F.col("_reason").isNull())
     else:
-        p = attach_versions(p, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk")
+        versions = rental_versions(rental, dim_inventory).select("rental_id", "inventory_fk")
+        p = p.join(versions, "rental_id")
         p = attach_versions(p, dim_staff, "staff_id", "staff_pk", "staff_fk")
     groups = ["payment_id", "payment_date_fk", "inventory_fk", "staff_fk"]
     fact = p.groupBy(*groups).agg(F.sum("amount").cast("decimal(7,2)").alias("amount"))
