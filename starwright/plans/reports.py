@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.common import month_of_date_key, ntz, yyyymm
+from starwright.operators.ranking import rank_desc_within
 
 MONEY = "decimal(20,2)"
 
 
 def revenue_by_month_rating(fact_payment: DataFrame, dim_inventory: DataFrame) -> DataFrame:
-    """Revenue and fact rows per month and film rating (ratings exactly as stored)."""
+    """Revenue and fact rows per month and film rating (ratings exactly as stored).
+
+    Facts are first summed per disc version and month, map-side, so the join
+    with the disc dimension sees one row per version and month instead of
+    one per payment (and a popular disc no longer skews it).
+    """
     inv = dim_inventory.select(F.col("inventory_pk").alias("inventory_fk"), "rating")
+    per_version = fact_payment.groupBy(
+        "inventory_fk", month_of_date_key("payment_date_fk").alias("month")
+    ).agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
     return (
-        fact_payment.join(inv, "inventory_fk")
-        .groupBy(month_of_date_key("payment_date_fk").alias("month"), "rating")
+        per_version.join(inv, "inventory_fk")
+        .groupBy("month", "rating")
         .agg(
             F.sum("amount").cast(MONEY).alias("revenue"),
-            F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
+            F.sum("rows").cast("bigint").alias("fact_rows"),
         )
     )
 
@@ -75,9 +84,8 @@ def staff_revenue_rank(fact_payment: DataFrame, dim_staff: DataFrame) -> DataFra
         .agg(F.max("city_name").alias("city_name"))
     )
     ranked = revenue.join(active_city, "staff_id", "left")
-    w = Window.partitionBy("city_name").orderBy(F.col("revenue").desc())
-    return ranked.select(
-        "staff_id", "city_name", "revenue", F.rank().over(w).cast("int").alias("city_rank")
+    return rank_desc_within(ranked, ["city_name"], "revenue", "city_rank").select(
+        "staff_id", "city_name", "revenue", "city_rank"
     )
 
 
@@ -188,13 +196,16 @@ def open_rentals_month_end(
 
 
 def customer_monthly_revenue(payment: DataFrame) -> DataFrame:
-    """Payments and amount per customer and month, ranked by amount within the month."""
+    """Payments and amount per customer and month, ranked by amount within the month.
+
+    A month's customers grow with the data, so the rank is computed over
+    ranges of (month, amount) rather than one task per month.
+    """
     per_customer = payment.groupBy("customer_id", yyyymm("payment_date").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.sum("amount").cast(MONEY).alias("amount"),
     )
-    w = Window.partitionBy("month").orderBy(F.col("amount").desc())
-    return per_customer.withColumn("month_rank", F.rank().over(w).cast("int"))
+    return rank_desc_within(per_customer, ["month"], "amount", "month_rank")
 
 
 def approx_distinct_customers_monthly(payment: DataFrame, rsd: float = 0.01) -> DataFrame:
