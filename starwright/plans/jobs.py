@@ -500,6 +500,12 @@ def unmatched_fact_rows(spark, source_dir):
     )
 
 
+def core_integrity(spark, source_dir):
+    """Constraint violations of the core tables after four loads (all zero when sound)."""
+    wh = loaded_warehouse(spark, source_dir)
+    return audits.core_integrity({name: wh.table(name) for name in rental.CORE_TABLES})
+
+
 def payment_fact_reconciliation(spark, source_dir):
     """Monthly staged payments against the fourth load's payment fact."""
     wh = loaded_warehouse(spark, source_dir)
