@@ -1,6 +1,6 @@
 """Integrity checks that return their violations as DataFrames.
 
-Each check is one distributed job over whole tables; a pipeline fails a
+Each check is one distributed job over whole tables; a load fails a
 load when a check it depends on finds anything.  NULL counts and widths are
 single aggregations, duplicate keys are a two-level aggregation (exact
 copies first, so a hot key is combined map-side), and orphan references are

@@ -10,7 +10,8 @@ never straddle a boundary), and a row's rank is
     1 + rows of its group in earlier ranges + rows before it in its range
 
 where the second term is ``rank()`` within the range, and the first comes
-from a table with one row per range and group, which is broadcast.  The
+from a table with one row per range and group (at most ranges + groups
+rows), joined by whatever strategy adaptive execution picks for its size.  The
 ranged rows are checkpointed once so every branch sees the same ranges.
 """
 
@@ -59,7 +60,7 @@ def rank_desc_within(
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
     offsets = earlier.withColumnRenamed("_range", "_e_range")
-    return in_range.join(F.broadcast(offsets), cond, "inner").select(
+    return in_range.join(offsets, cond, "inner").select(
         *[F.col(c) for c in df.columns],
         (F.col("_before") + F.col("_local")).cast("int").alias(rank_col),
     )

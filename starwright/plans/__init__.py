@@ -1 +1 @@
-"""The rental warehouse: layouts, pipeline runs, reports, audits and jobs."""
+"""The rental warehouse: layouts, load runs, reports, audits and jobs."""

@@ -28,7 +28,7 @@ from starwright.operators.extract import (
 )
 from starwright.operators.keys import assign_keys
 from starwright.operators.scd2 import classify_changes, delta_conflicts, scd2_history
-from starwright.plans import audits, pipeline, rental, reports
+from starwright.plans import audits, loads, rental, reports
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.raw import read_source, read_sources, snapshot_at
 from starwright.sources.rules import STAGING
@@ -85,9 +85,9 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, loads: int = 4) -> Wa
     """Calendar plus the first ``loads`` full loads, loaded once per process."""
 
     def build(wh: Warehouse) -> None:
-        pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+        loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
         for ts in LOAD_TIMES[:loads]:
-            pipeline.full_load(wh, sources_at(spark, source_dir, ts), ts)
+            loads.full_load(wh, sources_at(spark, source_dir, ts), ts)
 
     return _loaded(spark, source_dir, f"full_load_x{loads}", build)
 
@@ -98,7 +98,7 @@ def staged_deltas_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     def build(wh: Warehouse) -> None:
         for ts in LOAD_TIMES:
             run = wh.begin("stage_incremental", ts)
-            pipeline.stage_incremental(run, sources_at(spark, source_dir, ts), ts)
+            loads.stage_incremental(run, sources_at(spark, source_dir, ts), ts)
             run.commit()
 
     return _loaded(spark, source_dir, "staged_deltas", build)
@@ -125,7 +125,7 @@ def _at_load(wh: Warehouse, name: str, load_ts: str) -> DataFrame:
 def _stage_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = new_warehouse(spark)
     run = wh.begin(f"stage_{name}")
-    pipeline.stage_snapshot(run, name, read_source(spark, source_dir, STAGING[name].source))
+    loads.stage_snapshot(run, name, read_source(spark, source_dir, STAGING[name].source))
     run.commit()
     return wh.table(name)
 
@@ -191,8 +191,8 @@ def watermark_read(spark, source_dir):
 def update_staging(spark, source_dir):
     """Row counts of the staging tables after one staging run at the first load time."""
     wh = new_warehouse(spark)
-    pipeline.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
-    return pipeline.row_counts(wh, rental.STAGING_TABLES)
+    loads.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
+    return loads.row_counts(wh, rental.STAGING_TABLES)
 
 
 def quarantine_source_rows(spark, source_dir):
@@ -402,27 +402,27 @@ def fact_rental(spark, source_dir):
 def full_load_first_run(spark, source_dir):
     """One full load from empty layers; the rental fact it writes."""
     wh = new_warehouse(spark)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
-    pipeline.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
     return wh.table("fact_rental")
 
 
 def fact_delete(spark, source_dir):
     """Core row counts after emptying both facts of a first load."""
     wh = new_warehouse(spark)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
-    pipeline.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
-    pipeline.fact_delete(wh)
-    return pipeline.row_counts(wh, rental.CORE_TABLES)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
+    loads.fact_delete(wh)
+    return loads.row_counts(wh, rental.CORE_TABLES)
 
 
 def update_core(spark, source_dir):
     """Core row counts after a staging run and then a core run."""
     wh = new_warehouse(spark)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
-    pipeline.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
-    pipeline.update_core(wh)
-    return pipeline.row_counts(wh, rental.CORE_TABLES)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
+    loads.update_core(wh)
+    return loads.row_counts(wh, rental.CORE_TABLES)
 
 
 def full_load_four_runs(spark, source_dir):
@@ -438,25 +438,25 @@ def fact_payment_four_runs(spark, source_dir):
 def full_load_restart(spark, source_dir):
     """Disc dimension after four loads where the third was stopped after staging and retried."""
     wh = new_warehouse(spark)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
     for i, ts in enumerate(LOAD_TIMES):
         if i == 2:
             stopped = wh.begin("full_load", ts)
-            pipeline.stage(stopped, sources_at(spark, source_dir, ts), ts)
+            loads.stage(stopped, sources_at(spark, source_dir, ts), ts)
             # the attempt stops here, before its core step and before commit
-        pipeline.full_load(wh, sources_at(spark, source_dir, ts), ts)
+        loads.full_load(wh, sources_at(spark, source_dir, ts), ts)
     return wh.table("dim_inventory")
 
 
 def reset_warehouse(spark, source_dir):
     """Disc dimension after four loads, a reset, a calendar load and a load at the last time."""
     wh = new_warehouse(spark)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
     for ts in LOAD_TIMES:
-        pipeline.full_load(wh, sources_at(spark, source_dir, ts), ts)
-    pipeline.reset(wh)
-    pipeline.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
-    pipeline.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[3]), LOAD_TIMES[3])
+        loads.full_load(wh, sources_at(spark, source_dir, ts), ts)
+    loads.reset(wh)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[3]), LOAD_TIMES[3])
     return wh.table("dim_inventory")
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from starwright.operators.scd2 import DeltaConflictError
-from starwright.plans import jobs, pipeline
+from starwright.plans import jobs, loads
 from tests import rental_rows as R
 
 LOW, HIGH = datetime(1900, 1, 1), datetime(9999, 1, 1)
@@ -15,9 +15,9 @@ d = R.d
 
 def _two_loads(spark, **run2):
     wh = jobs.new_warehouse(spark)
-    pipeline.load_date(wh, "2007-01-01", 58)
-    pipeline.full_load(wh, R.sources(spark, 1), R.RUN1)
-    pipeline.full_load(wh, R.sources(spark, 2, **run2), R.RUN2)
+    loads.load_date(wh, "2007-01-01", 58)
+    loads.full_load(wh, R.sources(spark, 1), R.RUN1)
+    loads.full_load(wh, R.sources(spark, 2, **run2), R.RUN2)
     return wh
 
 
@@ -112,11 +112,11 @@ def test_conflicting_delta_rejects_the_load_and_keeps_state(spark):
     # two different rows for disc 2 in one snapshot (made up for the test)
     conflicting = list(R.INVENTORY_RUN2) + [(2, 1, 2, d(2, 10), None)]
     wh = jobs.new_warehouse(spark)
-    pipeline.load_date(wh, "2007-01-01", 58)
-    pipeline.full_load(wh, R.sources(spark, 1), R.RUN1)
+    loads.load_date(wh, "2007-01-01", 58)
+    loads.full_load(wh, R.sources(spark, 1), R.RUN1)
     before = sorted(wh.table("dim_inventory").collect())
     with pytest.raises(DeltaConflictError):
-        pipeline.full_load(wh, R.sources(spark, 2, inventory_run2=conflicting), R.RUN2)
+        loads.full_load(wh, R.sources(spark, 2, inventory_run2=conflicting), R.RUN2)
     assert sorted(wh.table("dim_inventory").collect()) == before
     assert wh.table("last_update").count() == 2
 
@@ -130,13 +130,13 @@ def test_exact_duplicate_delta_rows_count_once(spark):
 
 def test_stopped_run_is_invisible(spark):
     wh = jobs.new_warehouse(spark)
-    pipeline.load_date(wh, "2007-01-01", 58)
-    pipeline.full_load(wh, R.sources(spark, 1), R.RUN1)
+    loads.load_date(wh, "2007-01-01", 58)
+    loads.full_load(wh, R.sources(spark, 1), R.RUN1)
     stopped = wh.begin("full_load", R.RUN2)
-    pipeline.stage(stopped, R.sources(spark, 2), R.RUN2)
+    loads.stage(stopped, R.sources(spark, 2), R.RUN2)
     assert wh.table("last_update").count() == 2
     assert wh.table("inventory").count() == 9
-    pipeline.full_load(wh, R.sources(spark, 2), R.RUN2)
+    loads.full_load(wh, R.sources(spark, 2), R.RUN2)
     reference = _two_loads(spark)
     assert sorted(wh.table("dim_inventory").collect()) == sorted(reference.table("dim_inventory").collect())
     assert sorted(wh.table("fact_rental").collect()) == sorted(reference.table("fact_rental").collect())
@@ -144,11 +144,11 @@ def test_stopped_run_is_invisible(spark):
 
 def test_reset_then_reload_starts_clean(spark):
     wh = _two_loads(spark)
-    pipeline.reset(wh)
+    loads.reset(wh)
     for name in ("dim_inventory", "dim_staff", "fact_payment", "last_update", "dim_date"):
         assert wh.table(name).count() == 0
-    pipeline.load_date(wh, "2007-01-01", 58)
-    pipeline.full_load(wh, R.sources(spark, 2), R.RUN2)
+    loads.load_date(wh, "2007-01-01", 58)
+    loads.full_load(wh, R.sources(spark, 2), R.RUN2)
     dim = wh.table("dim_inventory").collect()
     assert all(r.effective_date_from == LOW for r in dim)
     assert sorted(r.inventory_pk for r in dim) == list(range(1, len(dim) + 1))
@@ -156,19 +156,19 @@ def test_reset_then_reload_starts_clean(spark):
 
 def test_calendar_load_rules(spark):
     wh = jobs.new_warehouse(spark)
-    pipeline.load_date(wh, "2007-01-01", 0)
+    loads.load_date(wh, "2007-01-01", 0)
     assert wh.table("dim_date").count() == 1
-    pipeline.load_date(wh, "2007-01-02", -1)
+    loads.load_date(wh, "2007-01-02", -1)
     assert wh.table("dim_date").count() == 1
     with pytest.raises(ValueError):
-        pipeline.load_date(wh, "2006-12-31", 3)
+        loads.load_date(wh, "2006-12-31", 3)
     assert wh.table("dim_date").count() == 1
 
 
 def test_full_load_without_calendar_leaves_facts_empty(spark):
     wh = jobs.new_warehouse(spark)
-    pipeline.full_load(wh, R.sources(spark, 1), R.RUN1)
-    pipeline.full_load(wh, R.sources(spark, 2), R.RUN2)
+    loads.full_load(wh, R.sources(spark, 1), R.RUN1)
+    loads.full_load(wh, R.sources(spark, 2), R.RUN2)
     assert wh.table("dim_inventory").count() == 12
     assert wh.table("fact_payment").count() == 0
     assert wh.table("fact_rental").count() == 0
@@ -179,8 +179,8 @@ def test_amount_overflow_rejects_the_fact_build(spark):
     src = R.sources(spark, 2)
     src["src_payment"] = spark.createDataFrame(big, R.SCHEMAS["src_payment"])
     wh = jobs.new_warehouse(spark)
-    pipeline.load_date(wh, "2007-01-01", 58)
-    pipeline.full_load(wh, R.sources(spark, 1), R.RUN1)
+    loads.load_date(wh, "2007-01-01", 58)
+    loads.full_load(wh, R.sources(spark, 1), R.RUN1)
     with pytest.raises(Exception):
-        pipeline.full_load(wh, src, R.RUN2)
+        loads.full_load(wh, src, R.RUN2)
     assert wh.table("last_update").count() == 2
