@@ -81,15 +81,15 @@ def _loaded(spark: SparkSession, source_dir: str, kind: str, build) -> Warehouse
     return _LOADED[key]
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str, loads: int = 4) -> Warehouse:
-    """Calendar plus the first ``loads`` full loads, loaded once per process."""
+def loaded_warehouse(spark: SparkSession, source_dir: str, runs: int = 4) -> Warehouse:
+    """Calendar plus the first ``runs`` full loads, loaded once per process."""
 
     def build(wh: Warehouse) -> None:
         loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
-        for ts in LOAD_TIMES[:loads]:
+        for ts in LOAD_TIMES[:runs]:
             loads.full_load(wh, sources_at(spark, source_dir, ts), ts)
 
-    return _loaded(spark, source_dir, f"full_load_x{loads}", build)
+    return _loaded(spark, source_dir, f"full_load_x{runs}", build)
 
 
 def staged_deltas_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -251,12 +251,12 @@ def surrogate_keys(spark, source_dir):
 
 def dim_inventory_initial(spark, source_dir):
     """The disc dimension after the first load."""
-    return loaded_warehouse(spark, source_dir, loads=1).table("dim_inventory")
+    return loaded_warehouse(spark, source_dir, runs=1).table("dim_inventory")
 
 
 def dim_staff_initial(spark, source_dir):
     """The employee dimension after the first load."""
-    return loaded_warehouse(spark, source_dir, loads=1).table("dim_staff")
+    return loaded_warehouse(spark, source_dir, runs=1).table("dim_staff")
 
 
 def dim_inventory_scd2(spark, source_dir):
@@ -391,12 +391,12 @@ def date_key_lookup(spark, source_dir):
 
 def fact_payment(spark, source_dir):
     """The payment fact after the first load."""
-    return loaded_warehouse(spark, source_dir, loads=1).table("fact_payment")
+    return loaded_warehouse(spark, source_dir, runs=1).table("fact_payment")
 
 
 def fact_rental(spark, source_dir):
     """The rental fact after the first load."""
-    return loaded_warehouse(spark, source_dir, loads=1).table("fact_rental")
+    return loaded_warehouse(spark, source_dir, runs=1).table("fact_rental")
 
 
 def full_load_first_run(spark, source_dir):
@@ -493,7 +493,7 @@ def fact_rental_point_in_time(spark, source_dir):
 
 def unmatched_fact_rows(spark, source_dir):
     """Staged rows the first load's fact builds drop, per reason."""
-    wh = loaded_warehouse(spark, source_dir, loads=1)
+    wh = loaded_warehouse(spark, source_dir, runs=1)
     return audits.unmatched_fact_rows(
         wh.table("payment"), wh.table("rental"), wh.table("dim_inventory"),
         wh.table("dim_staff"), wh.table("dim_date"),
