@@ -15,13 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _unpivot(row_values: list[tuple[str, Column]], value_cols: Sequence[str]) -> Column:
-    """A ``stack``-style array of structs, one per checked column."""
-    return F.explode(
-        F.array(*[F.struct(F.lit(name).alias("column_name"), *vals) for name, vals in row_values])
-    )
-
-
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """``table_name, column_name, null_count`` for each listed column, zeros included."""
     agg = df.agg(

@@ -22,7 +22,6 @@ from starwright.operators import checks
 from starwright.operators.checks import apply_defaults
 from starwright.operators.extract import (
     changed_since,
-    quarantined_rows,
     valid_rows,
     watermarks,
 )
@@ -306,11 +305,6 @@ def dim_staff_as_of(spark, source_dir):
     return reports.point_in_time(dim_staff_history(spark, source_dir), AS_OF)
 
 
-def _second_load_delta(spark, source_dir, name):
-    wh = loaded_warehouse(spark, source_dir)
-    return _at_load(wh, name, LOAD_TIMES[1])
-
-
 def inventory_new_keys(spark, source_dir):
     """Disc ids of the second load's delta that the dimension has never seen."""
     wh = loaded_warehouse(spark, source_dir)

@@ -14,7 +14,6 @@ kept as snapshots, the snapshot of that time).
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
