@@ -501,9 +501,9 @@ def core_integrity(spark, source_dir):
 
 
 def payment_fact_reconciliation(spark, source_dir):
-    """Monthly staged payments against the fourth load's payment fact."""
+    """Monthly staged payments against the fourth load's payment fact, over the calendar's months."""
     wh = loaded_warehouse(spark, source_dir)
-    return audits.payment_fact_reconciliation(wh.table("payment"), wh.table("fact_payment"))
+    return audits.payment_fact_reconciliation(wh.table("payment"), wh.table("fact_payment"), 202301, 202412)
 
 
 # ------------------------------------------------------------------- checks

@@ -412,7 +412,8 @@ PAYMENT_FACT_RECONCILIATION_SQL = f"""
 SELECT s.month, s.source_amount, coalesce(f.fact_amount, 0) AS fact_amount,
        CAST(coalesce(f.fact_amount, 0) - s.source_amount AS DECIMAL(20,2)) AS difference
 FROM (SELECT CAST(year(payment_date) * 100 + month(payment_date) AS INTEGER) AS month,
-             CAST(sum(amount) AS DECIMAL(20,2)) AS source_amount FROM ({VALID_PAYMENT}) GROUP BY 1) s
+             CAST(sum(amount) AS DECIMAL(20,2)) AS source_amount FROM ({VALID_PAYMENT})
+      WHERE year(payment_date) * 100 + month(payment_date) BETWEEN 202301 AND 202412 GROUP BY 1) s
 LEFT JOIN (SELECT CAST(payment_date_fk // 100 AS INTEGER) AS month,
                   CAST(sum(amount) AS DECIMAL(20,2)) AS fact_amount
            FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) GROUP BY 1) f ON s.month = f.month
