@@ -52,7 +52,9 @@ def test_sequential_merges_equal_history(spark, seed):
     dim = rental.empty(spark, "dim_inventory")
     for rows in deltas:
         delta = spark.createDataFrame(rows, DELTA)
+        closed_before = {r for r in dim.collect() if not r.is_active}
         dim = spark.createDataFrame(scd2_merge(dim, delta, enrich, rental.INVENTORY).collect(), dim.schema)
+        assert closed_before <= set(dim.collect())  # closed rows and their keys never change
     tagged = [(load, *r) for load, rows in zip(LOADS, deltas) for r in rows]
     history = scd2_history(
         spark.createDataFrame(tagged, "load_ts timestamp_ntz, " + DELTA), enrich, rental.INVENTORY
