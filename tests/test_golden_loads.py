@@ -137,9 +137,9 @@ def test_stopped_run_is_invisible(spark):
     assert wh.table("last_update").count() == 2
     assert wh.table("inventory").count() == 9
     loads.full_load(wh, R.sources(spark, 2), R.RUN2)
-    reference = _two_loads(spark)
-    assert sorted(wh.table("dim_inventory").collect()) == sorted(reference.table("dim_inventory").collect())
-    assert sorted(wh.table("fact_rental").collect()) == sorted(reference.table("fact_rental").collect())
+    uninterrupted = _two_loads(spark)
+    assert sorted(wh.table("dim_inventory").collect()) == sorted(uninterrupted.table("dim_inventory").collect())
+    assert sorted(wh.table("fact_rental").collect()) == sorted(uninterrupted.table("fact_rental").collect())
 
 
 def test_reset_then_reload_starts_clean(spark):
