@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starwright.functions.common import ntz_text
@@ -41,6 +42,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._snapshot: tuple[dict[str, str], int] | None = None
+        # schemas of the tables this process wrote, so reading them back needs
+        # no footer-reading job
+        self._schemas: dict[str, T.StructType] = {}
+
+    def _read(self, path: str) -> DataFrame:
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     @property
     def manifest_path(self) -> str:
@@ -84,7 +93,7 @@ class Warehouse:
         run_dir = self._locations().get(name)
         if run_dir is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{run_dir}/{name}")
+        return self._read(f"{self.root}/{run_dir}/{name}")
 
     def table_or(self, name: str, default: DataFrame) -> DataFrame:
         found = self.table(name)
@@ -99,10 +108,7 @@ class Warehouse:
             .orderBy("seq")
             .collect()
         )
-        return [
-            (r["run_ts"], self.spark.read.parquet(f"{self.root}/{r['run_dir']}/{name}"))
-            for r in rows
-        ]
+        return [(r["run_ts"], self._read(f"{self.root}/{r['run_dir']}/{name}")) for r in rows]
 
     def begin(self, label: str, run_ts=None) -> Run:
         """Start a run; nothing it writes is visible until ``commit``."""
@@ -132,7 +138,8 @@ class Run:
         with self._lock:
             if name not in self.written:
                 self.written.append(name)
-        return self.spark.read.parquet(self.path(name))
+            self.warehouse._schemas[self.path(name)] = df.schema
+        return self.warehouse._read(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write independent tables as concurrent Spark jobs; values may be thunks.
@@ -151,11 +158,11 @@ class Run:
     def read(self, name: str) -> DataFrame | None:
         """``name`` as this run sees it: its own write, else the last committed one."""
         if name in self.written:
-            return self.spark.read.parquet(self.path(name))
+            return self.warehouse._read(self.path(name))
         run_dir = self._committed.get(name)
         if run_dir is None:
             return None
-        return self.spark.read.parquet(f"{self.warehouse.root}/{run_dir}/{name}")
+        return self.warehouse._read(f"{self.warehouse.root}/{run_dir}/{name}")
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         found = self.read(name)
