@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 def warehouse_conf(input_bytes: int, total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
     """Spark settings for loading ``input_bytes`` of raw tables on ``total_cores`` cores."""
     target = target_partition_mb * 1024 * 1024
-    partitions = max(3 * total_cores, math.ceil(input_bytes / target))
+    partitions = min(10 * total_cores, max(3 * total_cores, math.ceil(input_bytes / target)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
