@@ -40,7 +40,7 @@ CALENDAR_START, CALENDAR_DAYS = "2023-01-01", 730
 AS_OF = "2024-03-15 00:00:00"
 SNAPSHOTTED = ("src_inventory", "src_staff")
 
-_LOADED: dict[tuple[str, str, str], Warehouse] = {}
+_LOADED: dict[tuple[str, str, str, str], Warehouse] = {}
 
 
 # ----------------------------------------------------------------- locations
@@ -73,7 +73,7 @@ def sources_at(spark: SparkSession, source_dir: str, run_ts: str) -> dict[str, D
 
 
 def _loaded(spark: SparkSession, source_dir: str, kind: str, build) -> Warehouse:
-    key = (kind, source_dir, checkpoint_root(spark))
+    key = (kind, source_dir, checkpoint_root(spark), spark.sparkContext.applicationId)
     if key not in _LOADED:
         wh = new_warehouse(spark)
         build(wh)
@@ -125,7 +125,8 @@ def _at_load(wh: Warehouse, name: str, load_ts: str) -> DataFrame:
 def _stage_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = new_warehouse(spark)
     run = wh.begin(f"stage_{name}")
-    loads.stage_snapshot(run, name, read_source(spark, source_dir, STAGING[name].source))
+    quarantine = loads.stage_snapshot(run, name, read_source(spark, source_dir, STAGING[name].source))
+    run.write("quarantine", quarantine)
     run.commit()
     return wh.table(name)
 
