@@ -250,14 +250,22 @@ def surrogate_keys(spark, source_dir):
     )
 
 
+def after_first_load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as the first full load wrote it (the calendar as loaded)."""
+    wh = loaded_warehouse(spark, source_dir)
+    if name == "dim_date":
+        return wh.table(name)
+    return _at_load(wh, name, LOAD_TIMES[0])
+
+
 def dim_inventory_initial(spark, source_dir):
     """The disc dimension after the first load."""
-    return loaded_warehouse(spark, source_dir, runs=1).table("dim_inventory")
+    return after_first_load(spark, source_dir, "dim_inventory")
 
 
 def dim_staff_initial(spark, source_dir):
     """The employee dimension after the first load."""
-    return loaded_warehouse(spark, source_dir, runs=1).table("dim_staff")
+    return after_first_load(spark, source_dir, "dim_staff")
 
 
 def dim_inventory_scd2(spark, source_dir):
@@ -385,12 +393,12 @@ def date_key_lookup(spark, source_dir):
 
 def fact_payment(spark, source_dir):
     """The payment fact after the first load."""
-    return loaded_warehouse(spark, source_dir, runs=1).table("fact_payment")
+    return after_first_load(spark, source_dir, "fact_payment")
 
 
 def fact_rental(spark, source_dir):
     """The rental fact after the first load."""
-    return loaded_warehouse(spark, source_dir, runs=1).table("fact_rental")
+    return after_first_load(spark, source_dir, "fact_rental")
 
 
 def full_load_first_run(spark, source_dir):
@@ -487,11 +495,11 @@ def fact_rental_point_in_time(spark, source_dir):
 
 def unmatched_fact_rows(spark, source_dir):
     """Staged rows the first load's fact builds drop, per reason."""
-    wh = loaded_warehouse(spark, source_dir, runs=1)
-    return audits.unmatched_fact_rows(
-        wh.table("payment"), wh.table("rental"), wh.table("dim_inventory"),
-        wh.table("dim_staff"), wh.table("dim_date"),
-    )
+    first = [
+        after_first_load(spark, source_dir, n)
+        for n in ("payment", "rental", "dim_inventory", "dim_staff", "dim_date")
+    ]
+    return audits.unmatched_fact_rows(*first)
 
 
 def core_integrity(spark, source_dir):
