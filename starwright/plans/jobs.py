@@ -131,32 +131,32 @@ def _stage_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return wh.table(name)
 
 
-def stage_film(spark, source_dir):
+def stage_film(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid film catalogue rows, all 13 columns unchanged; invalid ones quarantined."""
     return _stage_one(spark, source_dir, "film")
 
 
-def stage_city(spark, source_dir):
+def stage_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid cities: id and name."""
     return _stage_one(spark, source_dir, "city")
 
 
-def stage_address(spark, source_dir):
+def stage_address(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid addresses: the four columns the warehouse uses."""
     return _stage_one(spark, source_dir, "address")
 
 
-def stage_store(spark, source_dir):
+def stage_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid stores with their address id."""
     return _stage_one(spark, source_dir, "store")
 
 
-def stage_rental(spark, source_dir):
+def stage_rental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid rentals, six columns."""
     return _stage_one(spark, source_dir, "rental")
 
 
-def stage_payment(spark, source_dir):
+def stage_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid payments, duplicates and all."""
     return _stage_one(spark, source_dir, "payment")
 
@@ -165,43 +165,43 @@ def _delta_columns(name: str) -> list[str]:
     return ["load_ts", *STAGING[name].columns]
 
 
-def stage_inventory_delta(spark, source_dir):
+def stage_inventory_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four loads' inventory deltas, tagged with their load time."""
     wh = staged_deltas_warehouse(spark, source_dir)
     return _by_load(wh, "inventory").select(*_delta_columns("inventory"))
 
 
-def stage_staff_delta(spark, source_dir):
+def stage_staff_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four loads' staff deltas, tagged with their load time."""
     wh = staged_deltas_warehouse(spark, source_dir)
     return _by_load(wh, "staff").select(*_delta_columns("staff"))
 
 
-def watermark_advance(spark, source_dir):
+def watermark_advance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The watermark log after four staging loads."""
     return staged_deltas_warehouse(spark, source_dir).table("last_update")
 
 
-def watermark_read(spark, source_dir):
+def watermark_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Watermarks each table would use after the first two loads (film never logged)."""
     wh = staged_deltas_warehouse(spark, source_dir)
     log = _at_load(wh, "last_update", LOAD_TIMES[1])
     return watermarks(log, ["staging.inventory", "staging.staff", "staging.film"])
 
 
-def update_staging(spark, source_dir):
+def update_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the staging tables after one staging run at the first load time."""
     wh = new_warehouse(spark)
     loads.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
     return loads.row_counts(wh, rental.STAGING_TABLES)
 
 
-def quarantine_source_rows(spark, source_dir):
+def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source rows set aside by the load at the last load time, with their first broken rule."""
     return _at_load(loaded_warehouse(spark, source_dir), "quarantine", LOAD_TIMES[3])
 
 
-def delta_key_conflicts(spark, source_dir):
+def delta_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids holding different rows within one load's delta (these reject the merge)."""
     parts = []
     for name in ("inventory", "staff"):
@@ -240,7 +240,7 @@ def delta_sequence(spark: SparkSession, source_dir: str, name: str) -> DataFrame
 
 # --------------------------------------------------------------- dimensions
 
-def surrogate_keys(spark, source_dir):
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys 1001, 1002, ... for the distinct disc ids of the last snapshot."""
     ids = snapshot_at(read_source(spark, source_dir, "src_inventory"), LOAD_TIMES[3]).select(
         "inventory_id"
@@ -258,44 +258,44 @@ def after_first_load(spark: SparkSession, source_dir: str, name: str) -> DataFra
     return _at_load(wh, name, LOAD_TIMES[0])
 
 
-def dim_inventory_initial(spark, source_dir):
+def dim_inventory_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after the first load."""
     return after_first_load(spark, source_dir, "dim_inventory")
 
 
-def dim_staff_initial(spark, source_dir):
+def dim_staff_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after the first load."""
     return after_first_load(spark, source_dir, "dim_staff")
 
 
-def dim_inventory_scd2(spark, source_dir):
+def dim_inventory_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after the second load's type 2 merge."""
     return _at_load(loaded_warehouse(spark, source_dir), "dim_inventory", LOAD_TIMES[1])
 
 
-def dim_staff_scd2(spark, source_dir):
+def dim_staff_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after the second load's type 2 merge."""
     return _at_load(loaded_warehouse(spark, source_dir), "dim_staff", LOAD_TIMES[1])
 
 
-def dim_inventory_history(spark, source_dir):
+def dim_inventory_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after four loads, each merged in turn."""
     return loaded_warehouse(spark, source_dir).table("dim_inventory")
 
 
-def dim_staff_history(spark, source_dir):
+def dim_staff_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after four loads, each merged in turn."""
     return loaded_warehouse(spark, source_dir).table("dim_staff")
 
 
-def dim_inventory_backfill(spark, source_dir):
+def dim_inventory_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension history rebuilt from all snapshots in one job."""
     film = valid_rows(read_source(spark, source_dir, "src_film"), STAGING["film"])
     deltas = delta_sequence(spark, source_dir, "inventory")
     return scd2_history(deltas, rental.inventory_enricher(film), rental.INVENTORY)
 
 
-def dim_staff_backfill(spark, source_dir):
+def dim_staff_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension history rebuilt from all snapshots in one job."""
     locations = [
         valid_rows(read_source(spark, source_dir, STAGING[n].source), STAGING[n])
@@ -305,17 +305,17 @@ def dim_staff_backfill(spark, source_dir):
     return scd2_history(deltas, rental.staff_enricher(*locations), rental.STAFF)
 
 
-def dim_inventory_as_of(spark, source_dir):
+def dim_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disc versions valid at the reporting instant."""
     return reports.point_in_time(dim_inventory_history(spark, source_dir), AS_OF)
 
 
-def dim_staff_as_of(spark, source_dir):
+def dim_staff_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee versions valid at the reporting instant."""
     return reports.point_in_time(dim_staff_history(spark, source_dir), AS_OF)
 
 
-def inventory_new_keys(spark, source_dir):
+def inventory_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disc ids of the second load's delta that the dimension has never seen."""
     wh = loaded_warehouse(spark, source_dir)
     delta = _at_load(wh, "inventory", LOAD_TIMES[1])
@@ -323,7 +323,7 @@ def inventory_new_keys(spark, source_dir):
     return delta.select("inventory_id").distinct().join(dim.select("inventory_id"), "inventory_id", "left_anti")
 
 
-def inventory_change_classes(spark, source_dir):
+def inventory_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """new / changed / deleted per disc of the second load's delta, and whether its film is staged."""
     wh = loaded_warehouse(spark, source_dir)
     delta = _at_load(wh, "inventory", LOAD_TIMES[1])
@@ -339,7 +339,7 @@ def inventory_change_classes(spark, source_dir):
     return classes.join(found, "inventory_id").select("inventory_id", "change_class", "film_found").distinct()
 
 
-def staff_change_classes(spark, source_dir):
+def staff_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """new / changed / deleted per employee of the second load's delta, and whether the location is staged."""
     wh = loaded_warehouse(spark, source_dir)
     delta = _at_load(wh, "staff", LOAD_TIMES[1])
@@ -359,7 +359,7 @@ def staff_change_classes(spark, source_dir):
     return classes.join(found, "staff_id").select("staff_id", "change_class", "location_found").distinct()
 
 
-def apply_defaults_job(spark, source_dir):
+def apply_defaults_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first-load disc dimension with its validity columns restored from defaults."""
     dim = dim_inventory_initial(spark, source_dir).drop(
         "effective_date_from", "effective_date_to", "is_active"
@@ -372,7 +372,7 @@ def apply_defaults_job(spark, source_dir):
     return apply_defaults(dim, defaults, rental.INVENTORY.columns)
 
 
-def scd2_invariants(spark, source_dir):
+def scd2_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broken version rules in both dimensions after four loads."""
     wh = loaded_warehouse(spark, source_dir)
     return audits.scd2_invariants(
@@ -382,7 +382,7 @@ def scd2_invariants(spark, source_dir):
 
 # -------------------------------------------------------------------- facts
 
-def date_key_lookup(spark, source_dir):
+def date_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar keys of each staged rental's rental and return day."""
     rentals = valid_rows(read_source(spark, source_dir, "src_rental"), STAGING["rental"])
     calendar = rental.date_dimension(spark, CALENDAR_START, CALENDAR_DAYS)
@@ -391,17 +391,17 @@ def date_key_lookup(spark, source_dir):
     return out.select("rental_id", "rental_date_fk", "return_date_fk")
 
 
-def fact_payment(spark, source_dir):
+def fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment fact after the first load."""
     return after_first_load(spark, source_dir, "fact_payment")
 
 
-def fact_rental(spark, source_dir):
+def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rental fact after the first load."""
     return after_first_load(spark, source_dir, "fact_rental")
 
 
-def full_load_first_run(spark, source_dir):
+def full_load_first_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """One full load from empty layers; the rental fact it writes."""
     wh = new_warehouse(spark)
     loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
@@ -409,7 +409,7 @@ def full_load_first_run(spark, source_dir):
     return wh.table("fact_rental")
 
 
-def fact_delete(spark, source_dir):
+def fact_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core row counts after emptying both facts of a first load."""
     wh = new_warehouse(spark)
     loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
@@ -418,7 +418,7 @@ def fact_delete(spark, source_dir):
     return loads.row_counts(wh, rental.CORE_TABLES)
 
 
-def update_core(spark, source_dir):
+def update_core(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core row counts after a staging run and then a core run."""
     wh = new_warehouse(spark)
     loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
@@ -427,17 +427,17 @@ def update_core(spark, source_dir):
     return loads.row_counts(wh, rental.CORE_TABLES)
 
 
-def full_load_four_runs(spark, source_dir):
+def full_load_four_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rental fact written by the fourth full load."""
     return loaded_warehouse(spark, source_dir).table("fact_rental")
 
 
-def fact_payment_four_runs(spark, source_dir):
+def fact_payment_four_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment fact written by the fourth full load."""
     return loaded_warehouse(spark, source_dir).table("fact_payment")
 
 
-def full_load_restart(spark, source_dir):
+def full_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disc dimension after four loads where the third was stopped after staging and retried."""
     wh = new_warehouse(spark)
     loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
@@ -450,7 +450,7 @@ def full_load_restart(spark, source_dir):
     return wh.table("dim_inventory")
 
 
-def reset_warehouse(spark, source_dir):
+def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disc dimension after four loads, a reset, a calendar load and a load at the last time."""
     wh = new_warehouse(spark)
     loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
@@ -462,7 +462,7 @@ def reset_warehouse(spark, source_dir):
     return wh.table("dim_inventory")
 
 
-def _point_in_time_fact(spark, source_dir, name):
+def _point_in_time_fact(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     calendar = wh.table("dim_date")
     payment, rentals = wh.table("payment"), wh.table("rental")
@@ -483,17 +483,17 @@ def _point_in_time_fact(spark, source_dir, name):
     return out.table(f"{name}_point_in_time")
 
 
-def fact_payment_point_in_time(spark, source_dir):
+def fact_payment_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment fact matching only the versions valid at payment time."""
     return _point_in_time_fact(spark, source_dir, "fact_payment")
 
 
-def fact_rental_point_in_time(spark, source_dir):
+def fact_rental_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental fact matching only the versions valid at rental time."""
     return _point_in_time_fact(spark, source_dir, "fact_rental")
 
 
-def unmatched_fact_rows(spark, source_dir):
+def unmatched_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows the first load's fact builds drop, per reason."""
     first = [
         after_first_load(spark, source_dir, n)
@@ -502,13 +502,13 @@ def unmatched_fact_rows(spark, source_dir):
     return audits.unmatched_fact_rows(*first)
 
 
-def core_integrity(spark, source_dir):
+def core_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of the core tables after four loads (all zero when sound)."""
     wh = loaded_warehouse(spark, source_dir)
     return audits.core_integrity({name: wh.table(name) for name in rental.CORE_TABLES})
 
 
-def payment_fact_reconciliation(spark, source_dir):
+def payment_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly staged payments against the fourth load's payment fact, over the calendar's months."""
     wh = loaded_warehouse(spark, source_dir)
     return audits.payment_fact_reconciliation(wh.table("payment"), wh.table("fact_payment"), 202301, 202412)
@@ -516,11 +516,11 @@ def payment_fact_reconciliation(spark, source_dir):
 
 # ------------------------------------------------------------------- checks
 
-def _raw(spark, source_dir):
+def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_sources(spark, source_dir)
 
 
-def check_not_null(spark, source_dir):
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every column staging requires, over whole source tables."""
     raw = _raw(spark, source_dir)
     parts = [
@@ -533,7 +533,7 @@ def check_not_null(spark, source_dir):
     return out
 
 
-def check_unique(spark, source_dir):
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values held more than once (per snapshot for snapshotted sources)."""
     raw = _raw(spark, source_dir)
     parts = []
@@ -560,7 +560,7 @@ REFERENCES = (
 )
 
 
-def check_foreign_keys(spark, source_dir):
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan references per foreign key, rows and distinct values."""
     raw = _raw(spark, source_dir)
     parts = [
@@ -575,7 +575,7 @@ def check_foreign_keys(spark, source_dir):
     return out
 
 
-def check_widths(spark, source_dir):
+def check_widths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Over-long text values per bounded staging column."""
     raw = _raw(spark, source_dir)
     parts = [
@@ -589,7 +589,7 @@ def check_widths(spark, source_dir):
     return out
 
 
-def vanished_source_rows(spark, source_dir):
+def vanished_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids removed from a snapshotted source between consecutive loads."""
     return audits.vanished_rows(
         read_source(spark, source_dir, "src_inventory"), "src_inventory", "inventory_id", LOAD_TIMES
@@ -598,7 +598,7 @@ def vanished_source_rows(spark, source_dir):
     )
 
 
-def watermark_anomalies(spark, source_dir):
+def watermark_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes the watermark rule misses or keeps re-extracting."""
     return audits.watermark_anomalies(
         read_source(spark, source_dir, "src_inventory"), "src_inventory", "inventory_id", LOAD_TIMES
@@ -611,47 +611,47 @@ def watermark_anomalies(spark, source_dir):
 
 # ------------------------------------------------------------------ reports
 
-def revenue_by_month_rating(spark, source_dir):
+def revenue_by_month_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per month and film rating on the fourth load's star schema."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.revenue_by_month_rating(wh.table("fact_payment"), wh.table("dim_inventory"))
 
 
-def revenue_by_city_month(spark, source_dir):
+def revenue_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per city of the taking employee's store, per month."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.revenue_by_city_month(wh.table("fact_payment"), wh.table("dim_staff"))
 
 
-def rentals_by_weekday(spark, source_dir):
+def rentals_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals per year and weekday."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.rentals_by_weekday(wh.table("fact_rental"), wh.table("dim_date"))
 
 
-def staff_revenue_rank(spark, source_dir):
+def staff_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees ranked by revenue within their city."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.staff_revenue_rank(wh.table("fact_payment"), wh.table("dim_staff"))
 
 
-def top_films_by_revenue(spark, source_dir):
+def top_films_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten films by revenue per quarter."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.top_films_by_revenue(wh.table("fact_payment"), wh.table("dim_inventory"), wh.table("dim_date"))
 
 
-def unpaid_rentals_by_month(spark, source_dir):
+def unpaid_rentals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpaid rentals per month from the rental fact."""
     wh = loaded_warehouse(spark, source_dir)
     return reports.unpaid_rentals_by_month(wh.table("fact_rental"))
 
 
-def _staged(spark, source_dir, name):
+def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return valid_rows(read_source(spark, source_dir, STAGING[name].source), STAGING[name])
 
 
-def late_returns_by_month(spark, source_dir):
+def late_returns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of returned rentals kept past the film's rental duration, per month."""
     inventory = snapshot_at(read_source(spark, source_dir, "src_inventory"), LOAD_TIMES[3])
     return reports.late_returns_by_month(
@@ -659,21 +659,21 @@ def late_returns_by_month(spark, source_dir):
     )
 
 
-def open_rentals_month_end(spark, source_dir):
+def open_rentals_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discs out on rental at each month end of the two reporting years."""
     return reports.open_rentals_month_end(_staged(spark, source_dir, "rental"), "2023-01-01", 24)
 
 
-def customer_monthly_revenue(spark, source_dir):
+def customer_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per customer and month with the customer's rank in the month."""
     return reports.customer_monthly_revenue(_staged(spark, source_dir, "payment"))
 
 
-def approx_distinct_customers_monthly(spark, source_dir):
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct paying customers per month."""
     return reports.approx_distinct_customers_monthly(_staged(spark, source_dir, "payment"))
 
 
-def payment_amount_quantiles(spark, source_dir):
+def payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of payment amounts per month."""
     return reports.payment_amount_quantiles(_staged(spark, source_dir, "payment"))
