@@ -22,7 +22,6 @@ from starwright.operators import checks
 from starwright.operators.checks import apply_defaults
 from starwright.operators.facts import attach_date_key
 from starwright.operators.extract import (
-    changed_since,
     valid_rows,
     watermarks,
 )
@@ -222,20 +221,20 @@ def delta_sequence(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     """All loads' deltas of an incremental table in one lazy DataFrame.
 
     Load k's watermark is the previous load time, as the log holds after
-    each load commits, so the deltas need no intermediate tables.
+    each load commits, so the deltas need no intermediate tables: one scan
+    of the snapshots joined with the (broadcast) table of load times.
     """
     table = STAGING[name]
     src = valid_rows(read_source(spark, source_dir, table.source), table, keep=["snapshot_ts"])
-    parts = []
-    previous = LOW
-    for ts in LOAD_TIMES:
-        snap = src.where(F.col("snapshot_ts") == ntz(ts)).drop("snapshot_ts")
-        parts.append(changed_since(snap, previous).withColumn("load_ts", ntz(ts)))
-        previous = ts
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*_delta_columns(name))
+    steps = F.broadcast(audits.load_steps(spark, LOAD_TIMES))
+    mark = F.coalesce(F.col("previous_ts"), ntz(LOW))
+    changed = (F.col("deleted") > mark) | (F.col("last_update") > mark)
+    return (
+        src.join(steps, "snapshot_ts")
+        .where(changed)
+        .withColumnRenamed("snapshot_ts", "load_ts")
+        .select(*_delta_columns(name))
+    )
 
 
 # --------------------------------------------------------------- dimensions
