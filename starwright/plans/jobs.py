@@ -640,6 +640,14 @@ def top_films_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_films_by_revenue(wh.table("fact_payment"), wh.table("dim_inventory"), wh.table("dim_date"))
 
 
+def inventory_utilization_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discs on the books at each month end, discs rented in the month, and the share."""
+    wh = loaded_warehouse(spark, source_dir)
+    return reports.inventory_utilization_by_month(
+        wh.table("fact_rental"), wh.table("dim_inventory"), "2023-01-01", 24
+    )
+
+
 def unpaid_rentals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpaid rentals per month from the rental fact."""
     wh = loaded_warehouse(spark, source_dir)

@@ -685,3 +685,21 @@ SELECT r.year_actual, r.quarter_actual, r.film_id, t.title, r.revenue, r.film_ra
 FROM ranked r LEFT JOIN (SELECT film_id, max(title) AS title FROM i GROUP BY film_id) t ON r.film_id = t.film_id
 WHERE r.film_rank <= 10
 """
+
+INVENTORY_UTILIZATION_BY_MONTH_SQL = f"""
+WITH i AS ({DIM_INVENTORY_HISTORY_SQL}),
+f AS ({FACT_RENTAL_FOUR_RUNS_SQL}),
+months AS (SELECT m FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(m)),
+active AS (SELECT CAST(year(m) * 100 + month(m) AS INTEGER) AS month, count(DISTINCT i.inventory_id) AS n
+           FROM months JOIN i ON i.effective_date_from <= m + INTERVAL 1 MONTH
+                             AND m + INTERVAL 1 MONTH < i.effective_date_to
+           GROUP BY 1),
+rented AS (SELECT CAST(f.rental_date_fk // 100 AS INTEGER) AS month, count(DISTINCT i.inventory_id) AS n
+           FROM f JOIN i ON f.inventory_fk = i.inventory_pk GROUP BY 1)
+SELECT CAST(year(m) * 100 + month(m) AS INTEGER) AS month,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS active_discs, CAST(coalesce(r.n, 0) AS BIGINT) AS rented_discs,
+       CASE WHEN coalesce(a.n, 0) > 0 THEN coalesce(r.n, 0) / a.n END AS utilization
+FROM months
+LEFT JOIN active a ON a.month = CAST(year(m) * 100 + month(m) AS INTEGER)
+LEFT JOIN rented r ON r.month = CAST(year(m) * 100 + month(m) AS INTEGER)
+"""

@@ -229,3 +229,55 @@ def point_in_time(dim: DataFrame, at: str) -> DataFrame:
     """Dimension versions whose half-open validity range holds ``at``."""
     t = ntz(at)
     return dim.where((F.col("effective_date_from") <= t) & (t < F.col("effective_date_to")))
+
+
+def inventory_utilization_by_month(
+    fact_rental: DataFrame, dim_inventory: DataFrame, first_month: str, months: int
+) -> DataFrame:
+    """Discs on the books at each month end, discs rented that month, and the share.
+
+    ``active_discs`` counts distinct discs with a version whose validity range
+    holds the month's end (the first instant of the next month);
+    ``rented_discs`` counts distinct discs with a rental fact row dated in the
+    month.  Each version is expanded only into the reporting months it can
+    cover (at most ``months``), so no version is paired with every month.
+    """
+    spark = fact_rental.sparkSession
+    first = F.lit(first_month).cast("date")
+    last = F.add_months(first, months - 1)
+    month_list = spark.range(months).select(
+        yyyymm(F.add_months(first, F.col("id").cast("int"))).alias("month")
+    )
+    lo = F.greatest(F.add_months(F.trunc(F.to_date("effective_date_from"), "month"), -1), first)
+    hi = F.least(F.trunc(F.to_date("effective_date_to"), "month"), last)
+    covered = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>")
+    )
+    month_end = F.add_months(F.col("m"), 1).cast("timestamp_ntz")
+    active = (
+        dim_inventory.select("inventory_id", "effective_date_from", "effective_date_to", F.explode(covered).alias("m"))
+        .where((F.col("effective_date_from") <= month_end) & (month_end < F.col("effective_date_to")))
+        .select(yyyymm("m").alias("month"), "inventory_id")
+        .distinct()
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("active_discs"))
+    )
+    discs = dim_inventory.select(F.col("inventory_pk").alias("inventory_fk"), "inventory_id")
+    rented = (
+        fact_rental.select(month_of_date_key("rental_date_fk").alias("month"), "inventory_fk")
+        .distinct()
+        .join(discs, "inventory_fk")
+        .select("month", "inventory_id")
+        .distinct()
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rented_discs"))
+    )
+    out = month_list.join(active, "month", "left").join(rented, "month", "left")
+    active_n = F.coalesce(F.col("active_discs"), F.lit(0).cast("bigint"))
+    rented_n = F.coalesce(F.col("rented_discs"), F.lit(0).cast("bigint"))
+    return out.select(
+        "month",
+        active_n.alias("active_discs"),
+        rented_n.alias("rented_discs"),
+        F.when(active_n > 0, rented_n.cast("double") / active_n).alias("utilization"),
+    )

@@ -71,6 +71,7 @@ CASES = {
     "rentals_by_weekday": (jobs.rentals_by_weekday, sql.RENTALS_BY_WEEKDAY_SQL),
     "staff_revenue_rank": (jobs.staff_revenue_rank, sql.STAFF_REVENUE_RANK_SQL),
     "top_films_by_revenue": (jobs.top_films_by_revenue, sql.TOP_FILMS_BY_REVENUE_SQL),
+    "inventory_utilization_by_month": (jobs.inventory_utilization_by_month, sql.INVENTORY_UTILIZATION_BY_MONTH_SQL),
 }
 
 # Jobs that reload a whole warehouse of their own; compared once, on the sample tables.
