@@ -40,10 +40,11 @@ def assign_keys(
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = start_after + 1, 2, ... in ``order_by`` order (NULLs first)."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_order_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # without an explicit count, adaptive execution may merge adjacent small
+    # ranges, which keeps them contiguous and in order
+    by_range = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    ranged = by_range.sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_range"),

@@ -31,12 +31,10 @@ def rank_desc_within(
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = rank by ``value_col`` descending within ``group_cols`` (1, 1, 3)."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).desc_nulls_last()]
+    by_range = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .checkpoint(eager=True)
+        by_range.checkpoint(eager=True)
         .withColumn("_range", F.spark_partition_id())
     )
     per_range = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
