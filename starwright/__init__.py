@@ -14,6 +14,9 @@ Layout:
 * ``plans``     - the rental warehouse assembled from the operators, the
   run-directory store, reports and audits
 * ``streaming`` - Structured Streaming feeds into the same operators
+* ``session``   - session settings sized by input volume
+
+``python -m starwright`` runs the loads from the command line.
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming", "session"]
