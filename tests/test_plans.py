@@ -27,6 +27,8 @@ def _plan(df):
         jobs.watermark_anomalies,
         jobs.open_rentals_month_end,
         jobs.unmatched_fact_rows,
+        jobs.inventory_utilization_by_month,
+        jobs.customer_monthly_revenue,
     ],
 )
 def test_no_python_or_cartesian_operators(spark, data_dir, job):
