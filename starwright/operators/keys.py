@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33
 _PARTITION_SHIFT = 33
 
@@ -43,6 +45,7 @@ def assign_keys(
     order = [_order_col(c) for c in order_by]
     # without an explicit count, adaptive execution may merge adjacent small
     # ranges, which keeps them contiguous and in order
+    checkpoint_root(df.sparkSession)
     by_range = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     ranged = by_range.sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.select(

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.session import checkpoint_root
+
 
 def rank_desc_within(
     df: DataFrame,
@@ -32,6 +34,7 @@ def rank_desc_within(
 ) -> DataFrame:
     """Add ``rank_col`` = rank by ``value_col`` descending within ``group_cols`` (1, 1, 3)."""
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).desc_nulls_last()]
+    checkpoint_root(df.sparkSession)
     by_range = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     ranged = (
         by_range.checkpoint(eager=True)

@@ -11,7 +11,6 @@ loads" share one loaded warehouse per source folder within a process.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from starwright.operators.keys import assign_keys
 from starwright.operators.scd2 import classify_changes, delta_conflicts, scd2_history
 from starwright.plans import audits, loads, rental, reports
 from starwright.plans.warehouse import Warehouse
+from starwright.session import checkpoint_root
 from starwright.sources.raw import read_source, read_sources, snapshot_at
 from starwright.sources.rules import STAGING
 
@@ -44,20 +44,6 @@ _LOADED: dict[tuple[str, str, str, str], Warehouse] = {}
 
 # ----------------------------------------------------------------- locations
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a local session without one gets a fresh one."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="starwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in its own folder under the checkpoint folder."""
     return Warehouse(spark, f"{checkpoint_root(spark)}/warehouse-{uuid.uuid4().hex}")

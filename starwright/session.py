@@ -4,8 +4,8 @@ The loads shuffle the payment and rental tables a few times per run (the
 rental join, the fact grouping, the key ranges), so the shuffle partition
 count should grow with the input instead of staying at a fixed 200.  The
 settings below aim for shuffle partitions of about ``target_partition_mb``
-after compression, never fewer than three per core, and leave the rest to
-adaptive execution: coalescing small partitions, splitting skewed join keys
+after compression, never fewer than three per core whatever the cluster's
+size, and leave the rest to adaptive execution: coalescing small partitions, splitting skewed join keys
 (popular discs, the house customer) and choosing broadcast joins by measured
 size.  Streaming state that must remember every distinct row lives in RocksDB
 rather than on the JVM heap.
@@ -14,6 +14,7 @@ rather than on the JVM heap.
 from __future__ import annotations
 
 import math
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ from pyspark.sql import SparkSession
 def warehouse_conf(input_bytes: int, total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
     """Spark settings for loading ``input_bytes`` of raw tables on ``total_cores`` cores."""
     target = target_partition_mb * 1024 * 1024
-    partitions = min(10 * total_cores, max(3 * total_cores, math.ceil(input_bytes / target)))
+    partitions = max(3 * total_cores, math.ceil(input_bytes / target))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
@@ -43,3 +44,19 @@ def configure(spark: SparkSession, input_bytes: int, total_cores: int | None = N
     for key, value in warehouse_conf(input_bytes, cores).items():
         spark.conf.set(key, value)
     return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; a local session without one gets a fresh one.
+
+    Call it before ``DataFrame.checkpoint`` or before writing intermediate
+    tables: it makes sure that the session has a folder to write to.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="starwright-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
