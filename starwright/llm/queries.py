@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import exact, mixing
+from starwright.llm import exact, mixing, quality
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +23,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def held_out(parts: int) -> Column:
+    """True for the documents that models must not learn from: one in ``parts``, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document by a model that learns from labels outside the held-out fifth."""
+    docs = _documents(spark, source_dir)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out(5))
+    scores = quality.quality_scores(docs, quality.fit_quality(docs, labels))
+    return scores.select(
+        "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
