@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import exact, mixing, quality
+from starwright.llm import exact, language_model, mixing, quality
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,3 +38,18 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside the held-out tenth."""
+    docs = _documents(spark, source_dir)
+    model = language_model.fit(docs.where(~held_out(10)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
