@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import exact, language_model, mixing, quality
+from starwright.llm import decontamination, exact, language_model, mixing, quality
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,3 +53,10 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.find_items(
+        _documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    )
