@@ -134,7 +134,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
         folder = f"file://{folder}"
     folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
     ranges = bucket_count(spark)
-    word_ranges = ranges // 2
+    word_ranges = max(1, ranges // 8)  # far fewer words than pairs
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[tuple[np.ndarray, np.ndarray]] = []
