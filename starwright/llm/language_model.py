@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.words import U64, bucket_count, bucket_edges, mixed, slices, words_of
+from starwright.llm.words import U64, bucket_count, bucket_edges, mixed, packed, slices, unpacked, words_of
 from starwright.session import checkpoint_root
 
 # Words and pairs are known by the upper 48 bits of a hash; the rest of an entry is free for a count.
@@ -50,17 +50,6 @@ class Model(NamedTuple):
     texts: int
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
-
-
-def _unpacked(blobs: list[bytes]) -> np.ndarray:
-    body = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, 6)
-    keys = np.zeros((len(body), 8), np.uint8)
-    keys[:, 2:] = body
-    return keys.view("<u8").ravel()
-
-
 def _code(counts: np.ndarray) -> np.ndarray:
     """Counts from 0 on in 16 bits: exact up to some hundreds, then within 0.04 %."""
     return np.where(counts > 0, 1 + np.rint(1024 * np.log2(np.maximum(counts, 1))), 0).astype(np.uint16)
@@ -152,7 +141,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
             full = np.flatnonzero(np.diff(edges))
             cut = lambda f, a: pa.array([f(a[edges[b] : edges[b + 1]]) for b in full], pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), cut(_packed, before), cut(_packed, tokens), cut(np.ndarray.tobytes, counts)],
+                [pa.array(full, pa.int32()), cut(packed, before), cut(packed, tokens), cut(np.ndarray.tobytes, counts)],
                 ["range", "before", "tokens", "counts"],
             )
 
@@ -171,7 +160,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
     )
 
     def join_pairs(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
-        before, tokens = _unpacked(blocks["before"].to_pylist()), _unpacked(blocks["tokens"].to_pylist())
+        before, tokens = unpacked(blocks["before"].to_pylist()), unpacked(blocks["tokens"].to_pylist())
         counts = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint32).astype(np.int64)
         keys = _pair_keys(before, tokens)
         order = np.argsort(keys)
@@ -191,7 +180,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
         edges = bucket_edges(words, word_ranges)
         table = np.stack(stats, 1)
         rows = [
-            {"range": b, "words": _packed(words[edges[b] : edges[b + 1]]), "stats": table[edges[b] : edges[b + 1]].tobytes()}
+            {"range": b, "words": packed(words[edges[b] : edges[b + 1]]), "stats": table[edges[b] : edges[b + 1]].tobytes()}
             for b in np.flatnonzero(np.diff(edges))
         ]
         totals = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
@@ -202,7 +191,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Model:
         if key[0].as_py() < 0:  # the note about a file of pairs
             return blocks
         table = np.frombuffer(b"".join(blocks["stats"].to_pylist()), np.int64).reshape(-1, 5)
-        words, seen, preceded, *followed = _summed(_unpacked(blocks["words"].to_pylist()), *table.T)
+        words, seen, preceded, *followed = _summed(unpacked(blocks["words"].to_pylist()), *table.T)
         path = _save(folder, [words, seen.astype(np.int64), *[_code(x) for x in (preceded, *followed)]])
         ends = int(seen[words == END].sum())
         totals = np.array([*np.bincount(np.minimum(preceded, 5), minlength=6)[1:], seen.sum(), (seen > 0).sum(), ends])

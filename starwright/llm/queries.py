@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, exact, language_model, mixing, quality
+from starwright.llm import decontamination, exact, language_model, mixing, quality, similarity
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_items(
         _documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet")
     )
+
+
+def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents grouped by a similarity of 0.9 or more between their sets of three-word shingles."""
+    return similarity.similar_groups(_documents(spark, source_dir), size=3, percent=90)

@@ -125,3 +125,16 @@ def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
 def bucket_count(spark) -> int:
     """Hash ranges for a shuffle of blocks: several per shuffle partition, so that they even out."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each 64-bit number."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def unpacked(blobs: list[bytes]) -> np.ndarray:
+    """What ``packed`` was given, with the lower 16 bits 0."""
+    body = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(body), 8), np.uint8)
+    keys[:, 2:] = body
+    return keys.view("<u8").ravel()
