@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 from starwright.session import checkpoint_root
 
 
-def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("m"))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each node of ``edges`` (columns ``a`` and ``b``).
 
-    The component is its smallest node.  Each step links the larger neighbours
-    of a node, then the smaller ones, to the smallest, until every component is
-    a star.  The number of steps grows with the logarithm of its size; no step
-    gathers a node's neighbours in one place.
+    The component is its smallest node.  Each step links a node and all its
+    neighbours to the smallest of them, until every component is a star.  That
+    about halves the longest way to the smallest node, and no step gathers a
+    node's neighbours in one place.
     """
     checkpoint_root(edges.sparkSession)
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    now = edges.where("a <> b").select("a", "b").distinct().checkpoint()
     while True:
         both = now.union(now.select("b", "a"))
-        smallest = _smallest_neighbour(both).select("a", F.least("a", "m").alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        smallest = _smallest_neighbour(large)
-        small = large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        now = small.union(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
-    roots = now.select(F.col("b").alias("node")).distinct()
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", "node"))
+        nodes = both.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("x")).checkpoint()
+        # in a star, a node has only larger neighbours, or a single smaller one that has only larger ones
+        if nodes.where("m < a and x <> m").isEmpty():
+            return nodes.select(F.col("a").alias("node"), F.least("a", "m").alias("component"))
+        centre = nodes.select("a", F.least("a", "m").alias("m"))
+        linked = both.join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(centre)
+        now = linked.where("a <> b").distinct().checkpoint()

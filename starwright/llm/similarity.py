@@ -176,13 +176,16 @@ def _shared_elements(blocks: DataFrame, ranges: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets are similar."""
-    side = lambda s: sets.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("elements").alias(f"e_{s}"))
+    """Those of ``pairs`` (``a, b``) whose sets are similar, with the number of elements no other set has."""
+    own = F.col("n") - F.size("elements")
+    side = lambda s: sets.select(
+        F.col("key").alias(s), F.col("n").alias(f"n_{s}"), own.alias(f"own_{s}"), F.col("elements").alias(f"e_{s}")
+    )
     common = F.size(F.array_intersect("e_a", "e_b"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
         .where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent)
-        .select("a", "b")
+        .select("a", "own_a", "b", "own_b")
     )
 
 
@@ -201,10 +204,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     )
     links = _similar(with_hub, sets, percent).checkpoint()
 
-    groups = components(links)
-    placed = postings.join(groups, F.col("key") == F.col("node"), "left").select(
-        "e", "key", "n", F.coalesce("component", "key").alias("group")
-    )
+    # sets that are linked to the same typical one need no further comparison
+    either = links.union(links.select("b", "own_b", "a", "own_a")).toDF("key", "_", "other", "own")
+    groups = either.groupBy("key").agg(F.min(F.struct("own", F.col("other").alias("key"))).alias("hub"))
+    group = F.least(F.struct("own", "key"), "hub")
+    placed = postings.join(groups, "key", "left").select("e", "key", "n", group.alias("group"))
     apart = placed.groupBy("e").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("e")
     open_ = placed.join(apart, "e")
     other = open_.select("e", F.col("key").alias("key2"), F.col("n").alias("n2"), F.col("group").alias("group2"))
@@ -247,6 +251,7 @@ def similar_groups(
     members = each(first.where("ids is not null"), "ids", "keys", "sizes").toDF("id", "key", "n")
     matches = each(first.where("ids is null"), "keys", "sizes").toDF("key", "shared").groupBy("key").agg(F.sum("shared").alias("shared"))
     sets = members.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    sets = sets.checkpoint()
     # a similar set may be smaller, and then asks for fewer matches
     fewest = F.ceil(_ceil_share("n", percent) / SHARE)
     going_on = sets.join(matches, "key").where(F.col("shared") >= fewest).select("key", "id", "n").checkpoint()
