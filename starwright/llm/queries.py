@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, exact, language_model, mixing, quality, similarity
+from starwright.llm import decontamination, exact, language_model, mixing, quality, repeated_words, similarity
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,3 +65,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by a similarity of 0.9 or more between their sets of three-word shingles."""
     return similarity.similar_groups(_documents(spark, source_dir), size=3, percent=90)
+
+
+def without_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without runs of 20 words that stood in the corpus before."""
+    cleaned = repeated_words.remove_repeated_words(_documents(spark, source_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
