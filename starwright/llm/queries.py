@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, exact, language_model, mixing, quality, repeated_words, similarity
+from starwright.llm import decontamination, exact, language_model, mixing, quality, repeated_bytes, repeated_words, similarity
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,3 +71,9 @@ def without_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of each document without runs of 20 words that stood in the corpus before."""
     cleaned = repeated_words.remove_repeated_words(_documents(spark, source_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without 400-byte strings that occur more than once."""
+    cleaned = repeated_bytes.remove_repeated_bytes(_documents(spark, source_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
