@@ -163,3 +163,16 @@ def quality_scores(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id
 
     rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     return rows.mapInArrow(score, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
+
+
+def good_documents(docs: DataFrame, model: AttentionModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, unchanged."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index(text_col)
+            for lo, hi in slices(batch[place]):
+                part = batch.slice(lo, hi - lo)
+                yield part.filter(pa.array(model.scores(*passages(part[place])) >= least))
+
+    return docs.mapInArrow(chosen, docs.schema)
