@@ -37,6 +37,7 @@ from starwright.session import checkpoint_root
 
 LOW = U64(0xFFFF)  # elements are known by the upper 48 bits of their hashes
 PENDING = 2_000_000  # elements that a task gathers before it sends a block
+PARITY = ("p0", "p1", "p2", "p3")
 SHARE = 10  # the first prefix asks for matches in one of so many elements
 
 
@@ -141,7 +142,12 @@ def _whole_sets(rows: DataFrame, size: int, ranges: int) -> DataFrame:
 
 
 def _shared_elements(blocks: DataFrame, ranges: int) -> DataFrame:
-    """``key`` and ``elements`` of each set: those that occur in other sets, rarest first."""
+    """``key``, ``elements`` and ``parity`` of each set.
+
+    The elements are those that occur in other sets, rarest first.  The parity
+    is 256 bits, each flipped by the elements that fall on it: two sets differ
+    in at least as many elements as their parities do in bits.
+    """
     set_ranges = max(1, ranges // 8)
 
     def by_set(_: tuple[pa.Scalar], part: pa.Table) -> pa.Table:
@@ -165,13 +171,18 @@ def _shared_elements(blocks: DataFrame, ranges: int) -> DataFrame:
         elements, sets = elements[order], sets[order]
         first = np.flatnonzero(np.append(True, sets[1:] != sets[:-1]))
         lists = pa.LargeListArray.from_arrays(np.append(first, len(sets)), elements.view(np.int64))
-        return pa.table([pa.array(sets[first].view(np.int64)), lists.cast(pa.list_(pa.int64()))], names=["key", "elements"])
+        bit, word = U64(1) << ((elements >> U64(16)) & U64(63)), (elements >> U64(22)) & U64(3)
+        parity = [np.bitwise_xor.reduceat(np.where(word == U64(k), bit, U64(0)), first).view(np.int64) for k in range(4)]
+        return pa.table(
+            [pa.array(sets[first].view(np.int64)), lists.cast(pa.list_(pa.int64())), *map(pa.array, parity)],
+            names=["key", "elements", *PARITY],
+        )
 
     return (
         blocks.groupBy("range")
         .applyInArrow(by_set, "range int, elements binary, sets binary, holders binary")
         .groupBy("range")
-        .applyInArrow(gathered, "key long, elements array<long>")
+        .applyInArrow(gathered, "key long, elements array<long>, p0 long, p1 long, p2 long, p3 long")
     )
 
 
@@ -192,30 +203,37 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` between set keys that connect exactly the sets linked by similarity."""
     spare = F.size("elements") - _ceil_share("n", percent)
-    postings = sets.select(
-        "key", "n", (F.col("n") - F.size("elements")).alias("own"), F.explode(F.slice("elements", 1, spare + 1)).alias("e")
-    ).checkpoint()
-    typical = postings.groupBy("e").agg(F.min(F.struct("own", "key", "n")).alias("hub"), F.count(F.lit(1)).alias("sets"))
-    near = lambda x, y: (x * 100 >= y * percent) & (y * 100 >= x * percent)
+    facts = F.struct((F.col("n") - F.size("elements")).alias("own"), "key", "n", *PARITY)
+    postings = sets.select(facts.alias("set"), F.explode(F.slice("elements", 1, spare + 1)).alias("e")).checkpoint()
+    typical = postings.groupBy("e").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("sets"))
+
+    def near(x: str, y: str) -> Column:
+        """False for sets that differ too much, as far as sizes, own elements and parities tell."""
+        flipped = sum(F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY)
+        differ = F.col(f"{x}.own") + F.col(f"{y}.own") + flipped
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        return (differ * (100 + percent) <= (n + m) * (100 - percent)) & (n * 100 >= m * percent) & (m * 100 >= n * percent)
+
+    pair = lambda x, y: (F.greatest(f"{x}.key", f"{y}.key").alias("a"), F.least(f"{x}.key", f"{y}.key").alias("b"))
     with_hub = (
         postings.join(typical.where("sets > 1"), "e")
-        .where((F.col("key") != F.col("hub.key")) & near(F.col("n"), F.col("hub.n")))
-        .select(F.greatest("key", "hub.key").alias("a"), F.least("key", "hub.key").alias("b")).distinct()
+        .where((F.col("set.key") != F.col("hub.key")) & near("set", "hub"))
+        .select(*pair("set", "hub")).distinct()
     )
     links = _similar(with_hub, sets, percent).checkpoint()
 
     # sets that are linked to the same typical one need no further comparison
     either = links.union(links.select("b", "own_b", "a", "own_a")).toDF("key", "_", "other", "own")
-    groups = either.groupBy("key").agg(F.min(F.struct("own", F.col("other").alias("key"))).alias("hub"))
-    group = F.least(F.struct("own", "key"), "hub")
-    placed = postings.join(groups, "key", "left").select("e", "key", "n", group.alias("group"))
+    groups = either.groupBy("key").agg(F.min(F.struct("own", F.col("other").alias("key"))).alias("centre"))
+    group = F.least(F.struct("set.own", "set.key"), "centre")
+    placed = postings.join(groups, F.col("set.key") == F.col("key"), "left").select("e", "set", group.alias("group"))
     apart = placed.groupBy("e").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("e")
     open_ = placed.join(apart, "e")
-    other = open_.select("e", F.col("key").alias("key2"), F.col("n").alias("n2"), F.col("group").alias("group2"))
+    other = open_.select("e", F.col("set").alias("set2"), F.col("group").alias("group2"))
     rest = (
         open_.join(other, "e")
-        .where((F.col("group") > F.col("group2")) & near(F.col("n"), F.col("n2")))
-        .select(F.greatest("key", "key2").alias("a"), F.least("key", "key2").alias("b")).distinct()
+        .where((F.col("group") > F.col("group2")) & near("set", "set2"))
+        .select(*pair("set", "set2")).distinct()
         .join(with_hub, ["a", "b"], "left_anti")
     )
     return links.union(_similar(rest, sets, percent))
