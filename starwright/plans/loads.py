@@ -71,8 +71,11 @@ def incremental_tables(
 
 
 def stage_incremental(run: Run, sources: Mapping[str, DataFrame], run_ts) -> None:
-    """Replace staging inventory and staff with their deltas and log the load."""
-    tables, _ = incremental_tables(run, sources, run_ts)
+    """Replace staging inventory and staff with their deltas, set invalid rows aside and log the load."""
+    tables, parts = incremental_tables(run, sources, run_ts)
+    tables["quarantine"] = parts[0]
+    for part in parts[1:]:
+        tables["quarantine"] = tables["quarantine"].unionByName(part)
     run.write_all(tables)
 
 
