@@ -15,6 +15,7 @@ kept as snapshots, the snapshot of that time).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +137,14 @@ def clear_facts(run: Run) -> None:
         run.write(name, rental.empty(run.spark, name))
 
 
-def update_staging(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts) -> Run:
-    """One committed staging run."""
+def _now() -> str:
+    """The current time (UTC) as a load time."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def update_staging(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
+    """One committed staging run, at the current time unless another is given."""
+    run_ts = run_ts or _now()
     run = wh.begin("update_staging", run_ts)
     stage(run, sources, run_ts)
     run.commit()
@@ -154,8 +161,12 @@ def update_core(wh: Warehouse) -> Run:
     return run
 
 
-def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts) -> Run:
-    """Staging then core as one run, committed only when every table is written."""
+def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
+    """Staging then core as one run, committed only when every table is written.
+
+    The load time is the current time unless another is given.
+    """
+    run_ts = run_ts or _now()
     run = wh.begin("full_load", run_ts)
     stage(run, sources, run_ts)
     merge_dimensions(run)
