@@ -1,10 +1,10 @@
 """Integrity checks that return their violations as DataFrames.
 
-Each check is one distributed job over whole tables; a load fails a
-load when a check it depends on finds anything.  NULL counts and widths are
-single aggregations, duplicate keys are a two-level aggregation (exact
-copies first, so a hot key is combined map-side), and orphan references are
-anti joins against the parent's distinct keys.
+Each check is one distributed job over whole tables; a load fails when a check
+it depends on finds anything.  NULL counts and widths are
+single aggregations.  Duplicate keys are counted on the key columns alone, and
+only rows of repeated keys are compared in full.  Orphan references are counted
+per value first, so that the anti join sees each value once.
 """
 
 from __future__ import annotations
@@ -60,11 +60,19 @@ def duplicate_keys(
     all equal in every column.
     """
     scope = [key] + ([within] if within else [])
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        df.groupBy(*[F.col(c).alias(f"_repeated_{c}") for c in scope])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+    )
+    same_key = F.lit(True)
+    for c in scope:
+        same_key = same_key & F.col(c).eqNullSafe(F.col(f"_repeated_{c}"))
+    suspects = df.join(repeated, same_key, "left_semi")
+    exact = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = (
         exact.groupBy(*scope)
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-        .where(F.col("copies") > 1)
     )
     snapshot = F.col(within) if within else F.lit(None).cast("timestamp_ntz")
     return per_key.select(
@@ -81,9 +89,8 @@ def orphan_references(
 ) -> DataFrame:
     """``child, parent, orphan_rows, orphan_values`` for one reference; NULLs are not orphans."""
     keys = parent.select(F.col(parent_col).alias(child_col)).distinct()
-    orphans = child.select(child_col).where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
-    per_value = orphans.groupBy(child_col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(
+    per_value = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.join(keys, child_col, "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).cast("bigint").alias("orphan_values"),
     ).select(
