@@ -2,24 +2,24 @@
 
 ``rank() over (partition by g order by v desc)`` sorts each group in one
 task, so a group that grows with the data (a month's customers, say) or
-holds a third of all rows becomes the bottleneck.  Here the rows are
-range-partitioned on ``(g, v desc)`` instead: a large group spreads over
-many ranges, equal ``(g, v)`` keys always land in the same range (so ties
-never straddle a boundary), and a row's rank is
+holds a third of all rows becomes the bottleneck.  Here rows are first counted
+per ``(g, v)``, map-side, so that a value shared by very many rows becomes one
+row.  These counts are range-partitioned on ``(g, v desc)``, which spreads a
+large group over many ranges, and a value's rank is
 
-    1 + rows of its group in earlier ranges + rows before it in its range
+    1 + rows of its group in earlier ranges + rows of greater values in its range
 
-where the second term is ``rank()`` within the range, and the first comes
-from a table with one row per range and group (at most ranges + groups
-rows), joined by whatever strategy adaptive execution picks for its size.  The
-ranged rows are checkpointed once so every branch sees the same ranges.
+where the first sum comes from a table with one row per range and group (at
+most ranges + groups rows).  The ranks then join back to the rows; adaptive
+execution splits a shared value there.  The ranged counts are checkpointed
+once so every branch sees the same ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.session import checkpoint_root
@@ -33,35 +33,36 @@ def rank_desc_within(
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = rank by ``value_col`` descending within ``group_cols`` (1, 1, 3)."""
-    order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).desc_nulls_last()]
     checkpoint_root(df.sparkSession)
-    by_range = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
-    ranged = (
-        by_range.checkpoint(eager=True)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    per_range = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = per_range.select(
-        "_range",
-        *[F.col(g).alias(f"_g_{g}") for g in group_cols],
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*group_cols)
-                .orderBy("_range")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    in_range = ranged.withColumn(
-        "_local",
-        F.rank().over(Window.partitionBy("_range", *group_cols).orderBy(F.col(value_col).desc_nulls_last())),
+    groups = [f"_group_{g}" for g in group_cols]
+    counts = df.groupBy(
+        *[F.col(g).alias(name) for g, name in zip(group_cols, groups)], F.col(value_col).alias("_value")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_value").desc_nulls_last()]
+    by_range = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    ranged = by_range.checkpoint(eager=True).withColumn("_range", F.spark_partition_id())
+
+    def rows_before(window: Window) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    earlier_ranges = (
+        ranged.groupBy("_range", *groups)
+        .agg(F.sum("_n").alias("_n"))
+        .select(
+            F.col("_range").alias("_of_range"),
+            *[F.col(g).alias(f"{g}_of_range") for g in groups],
+            rows_before(Window.partitionBy(*groups).orderBy("_range")).alias("_before"),
+        )
     )
-    cond = F.col("_range") == F.col("_e_range")
-    for g in group_cols:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    offsets = earlier.withColumnRenamed("_range", "_e_range")
-    return in_range.join(offsets, cond, "inner").select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_before") + F.col("_local")).cast("int").alias(rank_col),
+    same_range = F.col("_range") == F.col("_of_range")
+    same_value = F.col(value_col).eqNullSafe(F.col("_value"))
+    for column, name in zip(group_cols, groups):
+        same_range = same_range & F.col(name).eqNullSafe(F.col(f"{name}_of_range"))
+        same_value = same_value & F.col(column).eqNullSafe(F.col(name))
+    in_range = Window.partitionBy("_range", *groups).orderBy(F.col("_value").desc_nulls_last())
+    ranks = (
+        ranged.withColumn("_greater", rows_before(in_range))
+        .join(earlier_ranges, same_range)
+        .select(*groups, "_value", (F.col("_before") + F.col("_greater") + 1).cast("int").alias("_rank"))
     )
+    return df.join(ranks, same_value).select(*df.columns, F.col("_rank").alias(rank_col))
