@@ -6,15 +6,16 @@ The calendar has one row per loaded day, a size fixed by the caller's
 
 ``attach_versions`` finds dimension versions by natural key.  By default
 every version matches, active or not, so a key with n versions yields n
-rows; with ``at`` it matches only versions whose half-open validity range
-holds that timestamp.  Dimensions can be as large as the facts, so the join
+rows.  ``version_lists`` and ``versions_at`` look up only the versions whose
+half-open validity range holds a timestamp, as a list on each row, so that a
+row without one is still there to be reported.  Dimensions can be as large as the facts, so the join
 strategy is left to the planner and adaptive execution (which also splits
 skewed keys such as a popular disc).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,25 +38,27 @@ def attach_date_key(
 
 
 def attach_versions(
-    df: DataFrame,
+    df: DataFrame, dim: DataFrame, natural_key: str, pk: str, out_col: str
+) -> DataFrame:
+    """Add ``out_col`` = the ``pk`` of each version of ``natural_key``; rows without any drop."""
+    versions = dim.select(F.col(natural_key).alias("_version_of"), F.col(pk).alias(out_col))
+    return df.join(versions, F.col(natural_key) == F.col("_version_of")).drop("_version_of")
+
+
+def version_lists(
     dim: DataFrame,
     natural_key: str,
     pk: str,
     out_col: str,
-    df_key: str | None = None,
-    at: str | None = None,
-    how: str = "inner",
     valid_from: str = "effective_date_from",
     valid_to: str = "effective_date_to",
 ) -> DataFrame:
-    """Add ``out_col`` = the ``pk`` of each matching dimension version."""
-    left_key = df_key or natural_key
-    cols = [F.col(natural_key).alias(f"_{out_col}_nk"), F.col(pk).alias(out_col)]
-    if at is not None:
-        cols += [F.col(valid_from).alias(f"_{out_col}_from"), F.col(valid_to).alias(f"_{out_col}_to")]
-    versions = dim.select(*cols)
-    cond = F.col(left_key) == F.col(f"_{out_col}_nk")
-    if at is not None:
-        cond = cond & (F.col(f"_{out_col}_from") <= F.col(at)) & (F.col(at) < F.col(f"_{out_col}_to"))
-    joined = df.join(versions, cond, how)
-    return joined.drop(*[c for c in joined.columns if c.startswith(f"_{out_col}_")])
+    """One row per natural key with all its versions (at most one per load) in ``out_col``."""
+    version = F.struct(F.col(pk).alias("pk"), F.col(valid_from).alias("start"), F.col(valid_to).alias("end"))
+    return dim.groupBy(natural_key).agg(F.collect_list(version).alias(out_col))
+
+
+def versions_at(versions: str, at: str) -> Column:
+    """The keys of the listed versions that are valid at ``at``; an empty array if none is."""
+    valid = F.filter(versions, lambda v: (v["start"] <= F.col(at)) & (F.col(at) < v["end"]))
+    return F.coalesce(F.transform(valid, lambda v: v["pk"]), F.array().cast("array<bigint>"))

@@ -447,35 +447,54 @@ def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("dim_inventory")
 
 
-def _point_in_time_fact(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = loaded_warehouse(spark, source_dir)
-    calendar = wh.table("dim_date")
-    payment, rentals = wh.table("payment"), wh.table("rental")
-    dim_inventory, dim_staff = wh.table("dim_inventory"), wh.table("dim_staff")
-    if name == "fact_payment":
-        fact, dropped = rental.build_fact_payment(
-            payment, rentals, dim_inventory, dim_staff, calendar, point_in_time=True
-        )
-    else:
-        fact, dropped = rental.build_fact_rental(
-            rentals, payment, dim_inventory, dim_staff, calendar, point_in_time=True
-        )
-    out = new_warehouse(spark)
-    run = out.begin(f"{name}_point_in_time")
-    run.write(f"{name}_point_in_time", fact)
-    run.write(f"{name}_point_in_time_dropped", dropped)
-    run.commit()
-    return out.table(f"{name}_point_in_time")
+def in_time_payments(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The point-in-time payment fact and the payments it leaves out, from one table of lookups."""
+
+    def build(out: Warehouse) -> None:
+        wh = loaded_warehouse(spark, source_dir)
+        names = ("payment", "rental", "dim_inventory", "dim_staff", "dim_date")
+        run = out.begin("payments_in_time")
+        payments = run.write("payments_in_time", rental.payments_in_time(*[wh.table(n) for n in names]))
+        run.write("fact_payment", rental.in_time_fact_payment(payments))
+        run.write("fact_payment_dropped", rental.set_aside(payments, STAGING["payment"].columns))
+        run.commit()
+
+    return _loaded(spark, source_dir, "payments_in_time", build)
+
+
+def in_time_rentals(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The point-in-time rental fact and the rentals it leaves out, from one table of lookups."""
+
+    def build(out: Warehouse) -> None:
+        wh = loaded_warehouse(spark, source_dir)
+        names = ("rental", "dim_inventory", "dim_staff", "dim_date")
+        run = out.begin("rentals_in_time")
+        rentals = run.write("rentals_in_time", rental.rentals_in_time(*[wh.table(n) for n in names]))
+        run.write("fact_rental", rental.in_time_fact_rental(rentals, wh.table("payment"), wh.table("dim_date")))
+        run.write("fact_rental_dropped", rental.set_aside(rentals, STAGING["rental"].columns))
+        run.commit()
+
+    return _loaded(spark, source_dir, "rentals_in_time", build)
 
 
 def fact_payment_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment fact matching only the versions valid at payment time."""
-    return _point_in_time_fact(spark, source_dir, "fact_payment")
+    return in_time_payments(spark, source_dir).table("fact_payment")
+
+
+def fact_payment_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payments that the point-in-time payment fact leaves out, each with its reason."""
+    return in_time_payments(spark, source_dir).table("fact_payment_dropped")
 
 
 def fact_rental_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental fact matching only the versions valid at rental time."""
-    return _point_in_time_fact(spark, source_dir, "fact_rental")
+    return in_time_rentals(spark, source_dir).table("fact_rental")
+
+
+def fact_rental_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rentals that the point-in-time rental fact leaves out, each with its reason."""
+    return in_time_rentals(spark, source_dir).table("fact_rental_dropped")
 
 
 def unmatched_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -123,10 +123,10 @@ def build_facts(run: Run) -> None:
     dim_inventory, dim_staff = run.read("dim_inventory"), run.read("dim_staff")
 
     def fact_payment() -> DataFrame:
-        return rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)[0]
+        return rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)
 
     def fact_rental() -> DataFrame:
-        return rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)[0]
+        return rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)
 
     run.write_all({"fact_payment": fact_payment, "fact_rental": fact_rental})
 

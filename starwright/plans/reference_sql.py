@@ -601,6 +601,34 @@ SELECT CAST(row_number() OVER (ORDER BY rental_id, inventory_fk, staff_fk, renta
 FROM fr
 """
 
+FACT_PAYMENT_DROPPED_SQL = _FOUR + """
+SELECT * FROM (
+  SELECT p.payment_id, p.customer_id, p.staff_id, p.rental_id, p.amount, p.payment_date, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM ren r JOIN inv_dim i ON r.inventory_id = i.inventory_id
+                     WHERE r.rental_id = p.rental_id AND i.effective_date_from <= p.payment_date
+                       AND p.payment_date < i.effective_date_to) THEN 'no_inventory_version'
+    WHEN NOT EXISTS (SELECT 1 FROM staff_dim s WHERE s.staff_id = p.staff_id
+                       AND s.effective_date_from <= p.payment_date
+                       AND p.payment_date < s.effective_date_to) THEN 'no_staff_version'
+    WHEN CAST(p.payment_date AS DATE) NOT IN (SELECT day FROM cal) THEN 'outside_calendar' END AS reason
+  FROM pay p)
+WHERE reason IS NOT NULL
+"""
+
+FACT_RENTAL_DROPPED_SQL = _FOUR + """
+SELECT * FROM (
+  SELECT r.rental_id, r.rental_date, r.inventory_id, r.customer_id, r.return_date, r.staff_id, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM inv_dim i WHERE r.inventory_id = i.inventory_id
+                       AND i.effective_date_from <= r.rental_date
+                       AND r.rental_date < i.effective_date_to) THEN 'no_inventory_version'
+    WHEN NOT EXISTS (SELECT 1 FROM staff_dim s WHERE s.staff_id = r.staff_id
+                       AND s.effective_date_from <= r.rental_date
+                       AND r.rental_date < s.effective_date_to) THEN 'no_staff_version'
+    WHEN CAST(r.rental_date AS DATE) NOT IN (SELECT day FROM cal) THEN 'outside_calendar' END AS reason
+  FROM ren r)
+WHERE reason IS NOT NULL
+"""
+
 # ---------------------------------------------------------------- row counts
 
 UPDATE_STAGING_COUNTS_SQL = f"""

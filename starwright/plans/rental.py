@@ -8,8 +8,10 @@ rental, versions and dates, with paid amount and joined-row count).
 
 Fact lookups match every version of a disc or employee, active or closed,
 so a key with n versions yields n fact rows, each with the full amount.
-``point_in_time=True`` matches only the versions whose validity range holds
-the event time and reports the events that fall in none.
+``payments_in_time`` and ``rentals_in_time`` match only the versions whose
+validity range holds the event time; ``in_time_fact_payment``,
+``in_time_fact_rental`` and ``set_aside`` derive the facts and the events
+left out of them from that one table.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.calendar import CALENDAR_SCHEMA, calendar_columns
-from starwright.operators.facts import attach_date_key, attach_versions
+from starwright.operators.facts import attach_date_key, attach_versions, version_lists, versions_at
 from starwright.operators.keys import assign_keys
 from starwright.operators.scd2 import Scd2Spec
 
@@ -85,8 +87,6 @@ SCHEMAS: dict[str, str] = {
         "rental_pk bigint, rental_id bigint, inventory_fk bigint, staff_fk bigint, "
         "rental_date_fk int, return_date_fk int, cnt smallint, amount decimal(7,2)"
     ),
-    "fact_payment_dropped": "payment_id bigint, payment_date timestamp_ntz, reason string",
-    "fact_rental_dropped": "rental_id bigint, rental_date timestamp_ntz, reason string",
 }
 
 STAGING_TABLES = (
@@ -150,13 +150,34 @@ def date_dimension(spark: SparkSession, start: str | _dt.date, nm: int) -> DataF
 
 # ----------------------------------------------------------------------- facts
 
-def rental_versions(
-    rental: DataFrame, dim_inventory: DataFrame, at: str | None = None, how: str = "inner"
-) -> DataFrame:
-    """Each staged rental with every matching disc version (``inventory_fk``)."""
-    cols = ["rental_id", "inventory_id"] + ([at] if at and at not in ("rental_id", "inventory_id") else [])
-    return attach_versions(
-        rental.select(*cols), dim_inventory, "inventory_id", "inventory_pk", "inventory_fk", at=at, how=how
+def _sum_payments(p: DataFrame) -> DataFrame:
+    """Payments with their fact keys, summed and numbered per group."""
+    groups = ["payment_id", "payment_date_fk", "inventory_fk", "staff_fk"]
+    fact = p.groupBy(*groups).agg(F.sum("amount").cast("decimal(7,2)").alias("amount"))
+    return assign_keys(fact, "payment_pk", groups).select(
+        "payment_pk", "payment_id", "amount", "payment_date_fk", "inventory_fk", "staff_fk"
+    )
+
+
+def _sum_rentals(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rentals with their fact keys, joined with their payments, summed and numbered per group.
+
+    Payments are pre-summed per rental, which gives the same groups without
+    multiplying payment rows by versions.
+    """
+    paid = payment.groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("_payments"), F.sum("amount").alias("_paid")
+    )
+    r = r.join(paid, "rental_id", "left")
+    r = attach_date_key(r, calendar, "return_date", "return_date_fk", how="left")
+    groups = ["rental_id", "inventory_fk", "staff_fk", "rental_date_fk", "return_date_fk"]
+    fact = r.groupBy(*groups).agg(
+        F.sum(F.coalesce(F.col("_payments"), F.lit(1))).cast("smallint").alias("cnt"),
+        F.sum("_paid").cast("decimal(7,2)").alias("amount"),
+    )
+    return assign_keys(fact, "rental_pk", groups).select(
+        "rental_pk", "rental_id", "inventory_fk", "staff_fk", "rental_date_fk",
+        "return_date_fk", "cnt", "amount",
     )
 
 
@@ -166,9 +187,8 @@ def build_fact_payment(
     dim_inventory: DataFrame,
     dim_staff: DataFrame,
     calendar: DataFrame,
-    point_in_time: bool = False,
-) -> tuple[DataFrame, DataFrame | None]:
-    """``(fact_payment, dropped)``; ``dropped`` is None unless point in time.
+) -> DataFrame:
+    """The payment fact: amounts per payment, day, disc version and employee version.
 
     Each staged payment joins its rental, that rental's disc versions, the
     payment's employee versions and the calendar day of payment_date.
@@ -182,38 +202,11 @@ def build_fact_payment(
     """
     p = payment.select("payment_id", "rental_id", "staff_id", "amount", "payment_date")
     p = attach_date_key(p, calendar, "payment_date", "payment_date_fk")
-    dropped = None
-    if point_in_time:
-        rentals = rental.select("rental_id", "inventory_id")
-        p = p.join(rentals, "rental_id")
-        p = attach_versions(
-            p, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk",
-            at="payment_date", how="left",
-        )
-        p = attach_versions(
-            p, dim_staff, "staff_id", "staff_pk", "staff_fk", at="payment_date", how="left"
-        )
-        reason = (
-            F.when(F.col("inventory_fk").isNull(), "no_inventory_version")
-            .when(F.col("staff_fk").isNull(), "no_staff_version")
-        )
-        p = p.withColumn("_reason", reason)
-        dropped = (
-            p.where(F.col("_reason").isNotNull())
-            .select("payment_id", "payment_date", F.col("_reason").alias("reason"))
-            .dropDuplicates()
-        )
-        p = p.where(F.col("_reason").isNull())
-    else:
-        versions = rental_versions(rental, dim_inventory).select("rental_id", "inventory_fk")
-        p = p.join(versions, "rental_id")
-        p = attach_versions(p, dim_staff, "staff_id", "staff_pk", "staff_fk")
-    groups = ["payment_id", "payment_date_fk", "inventory_fk", "staff_fk"]
-    fact = p.groupBy(*groups).agg(F.sum("amount").cast("decimal(7,2)").alias("amount"))
-    fact = assign_keys(fact, "payment_pk", groups)
-    return fact.select(
-        "payment_pk", "payment_id", "amount", "payment_date_fk", "inventory_fk", "staff_fk"
-    ), dropped
+    discs = attach_versions(
+        rental.select("rental_id", "inventory_id"), dim_inventory, "inventory_id", "inventory_pk", "inventory_fk"
+    )
+    p = p.join(discs.select("rental_id", "inventory_fk"), "rental_id")
+    return _sum_payments(attach_versions(p, dim_staff, "staff_id", "staff_pk", "staff_fk"))
 
 
 def build_fact_rental(
@@ -222,52 +215,87 @@ def build_fact_rental(
     dim_inventory: DataFrame,
     dim_staff: DataFrame,
     calendar: DataFrame,
-    point_in_time: bool = False,
-) -> tuple[DataFrame, DataFrame | None]:
-    """``(fact_rental, dropped)``; ``dropped`` is None unless point in time.
+) -> DataFrame:
+    """The rental fact: paid amount and joined rows per rental, versions and dates.
 
     Each staged rental joins the calendar day of rental_date, its disc
     versions and its own employee's versions; then, keeping unpaid rentals,
     its payments and the calendar day of return_date.  ``cnt`` counts joined
-    payment rows (1 when unpaid) and ``amount`` sums them (NULL when
-    unpaid).  Payments are pre-summed per rental, which gives the same
-    groups without multiplying payment rows by versions.
+    payment rows (1 when unpaid) and ``amount`` sums them (NULL when unpaid).
     """
     r = rental.select("rental_id", "rental_date", "inventory_id", "staff_id", "return_date")
     r = attach_date_key(r, calendar, "rental_date", "rental_date_fk")
-    dropped = None
-    if point_in_time:
-        r = attach_versions(
-            r, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk",
-            at="rental_date", how="left",
-        )
-        r = attach_versions(r, dim_staff, "staff_id", "staff_pk", "staff_fk", at="rental_date", how="left")
-        reason = (
-            F.when(F.col("inventory_fk").isNull(), "no_inventory_version")
-            .when(F.col("staff_fk").isNull(), "no_staff_version")
-        )
-        r = r.withColumn("_reason", reason)
-        dropped = (
-            r.where(F.col("_reason").isNotNull())
-            .select("rental_id", "rental_date", F.col("_reason").alias("reason"))
-            .dropDuplicates()
-        )
-        r = r.where(F.col("_reason").isNull())
-    else:
-        r = attach_versions(r, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk")
-        r = attach_versions(r, dim_staff, "staff_id", "staff_pk", "staff_fk")
-    paid = payment.groupBy("rental_id").agg(
-        F.count(F.lit(1)).alias("_payments"), F.sum("amount").alias("_paid")
+    r = attach_versions(r, dim_inventory, "inventory_id", "inventory_pk", "inventory_fk")
+    r = attach_versions(r, dim_staff, "staff_id", "staff_pk", "staff_fk")
+    return _sum_rentals(r, payment, calendar)
+
+
+# ------------------------------------------------------- point-in-time facts
+
+def _in_time(events: DataFrame, at: str, out_day: str, dim_staff: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Events holding ``_discs`` with the keys valid at ``at`` and the first reason to leave them out."""
+    staff = version_lists(dim_staff, "staff_id", "staff_pk", "_people")
+    found = attach_date_key(events.join(staff, "staff_id", "left"), calendar, at, out_day, how="left")
+    found = found.withColumns(
+        {"inventory_fks": versions_at("_discs", at), "staff_fks": versions_at("_people", at)}
     )
-    r = r.join(paid, "rental_id", "left")
-    r = attach_date_key(r, calendar, "return_date", "return_date_fk", how="left")
-    groups = ["rental_id", "inventory_fk", "staff_fk", "rental_date_fk", "return_date_fk"]
-    fact = r.groupBy(*groups).agg(
-        F.sum(F.coalesce(F.col("_payments"), F.lit(1))).cast("smallint").alias("cnt"),
-        F.sum("_paid").cast("decimal(7,2)").alias("amount"),
+    reason = (
+        F.when(F.size("inventory_fks") == 0, "no_inventory_version")
+        .when(F.size("staff_fks") == 0, "no_staff_version")
+        .when(F.col(out_day).isNull(), "outside_calendar")
     )
-    fact = assign_keys(fact, "rental_pk", groups)
-    return fact.select(
-        "rental_pk", "rental_id", "inventory_fk", "staff_fk", "rental_date_fk",
-        "return_date_fk", "cnt", "amount",
-    ), dropped
+    return found.withColumn("reason", reason).drop("_discs", "_people")
+
+
+def payments_in_time(
+    payment: DataFrame, rental: DataFrame, dim_inventory: DataFrame, dim_staff: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Every staged payment row once, with the versions valid when it was paid.
+
+    Adds ``payment_date_fk``, ``inventory_fks``, ``staff_fks`` (arrays, as
+    ranges may overlap) and ``reason``, which is NULL for payments that the
+    fact counts.  A payment whose rental is not staged has no disc version.
+    """
+    discs = (
+        rental.select("rental_id", "inventory_id")
+        .join(version_lists(dim_inventory, "inventory_id", "inventory_pk", "_versions"), "inventory_id")
+        .groupBy("rental_id")
+        .agg(F.flatten(F.collect_list("_versions")).alias("_discs"))
+    )
+    return _in_time(
+        payment.join(discs, "rental_id", "left"), "payment_date", "payment_date_fk", dim_staff, calendar
+    ).select(*payment.columns, "payment_date_fk", "inventory_fks", "staff_fks", "reason")
+
+
+def rentals_in_time(
+    rental: DataFrame, dim_inventory: DataFrame, dim_staff: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Every staged rental row once, with the versions valid when it began (see ``payments_in_time``)."""
+    discs = version_lists(dim_inventory, "inventory_id", "inventory_pk", "_discs")
+    return _in_time(
+        rental.join(discs, "inventory_id", "left"), "rental_date", "rental_date_fk", dim_staff, calendar
+    ).select(*rental.columns, "rental_date_fk", "inventory_fks", "staff_fks", "reason")
+
+
+def _counted(events: DataFrame) -> DataFrame:
+    """One row per counted event, valid disc version and valid employee version."""
+    return (
+        events.where(F.col("reason").isNull())
+        .withColumn("inventory_fk", F.explode("inventory_fks"))
+        .withColumn("staff_fk", F.explode("staff_fks"))
+    )
+
+
+def in_time_fact_payment(payments: DataFrame) -> DataFrame:
+    """The payment fact over ``payments_in_time``."""
+    return _sum_payments(_counted(payments))
+
+
+def in_time_fact_rental(rentals: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rental fact over ``rentals_in_time``."""
+    return _sum_rentals(_counted(rentals), payment, calendar)
+
+
+def set_aside(events: DataFrame, columns: list[str]) -> DataFrame:
+    """The events that a point-in-time fact leaves out: their staged ``columns`` and the reason."""
+    return events.where(F.col("reason").isNotNull()).select(*columns, "reason")

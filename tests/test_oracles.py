@@ -60,6 +60,8 @@ CASES = {
     "unmatched_fact_rows": (jobs.unmatched_fact_rows, sql.UNMATCHED_FACT_ROWS_SQL),
     "fact_payment_point_in_time": (jobs.fact_payment_point_in_time, sql.FACT_PAYMENT_POINT_IN_TIME_SQL),
     "fact_rental_point_in_time": (jobs.fact_rental_point_in_time, sql.FACT_RENTAL_POINT_IN_TIME_SQL),
+    "fact_payment_dropped": (jobs.fact_payment_dropped, sql.FACT_PAYMENT_DROPPED_SQL),
+    "fact_rental_dropped": (jobs.fact_rental_dropped, sql.FACT_RENTAL_DROPPED_SQL),
     "update_staging": (jobs.update_staging, sql.UPDATE_STAGING_COUNTS_SQL),
     "update_core": (jobs.update_core, sql.UPDATE_CORE_COUNTS_SQL),
     "fact_delete": (jobs.fact_delete, sql.FACT_DELETE_COUNTS_SQL),
