@@ -59,7 +59,9 @@ class Warehouse:
         """One row per committed run."""
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def _read_manifest(self) -> tuple[dict[str, str], int]:
@@ -95,9 +97,18 @@ class Warehouse:
             return None
         return self._read(f"{self.root}/{run_dir}/{name}")
 
-    def table_or(self, name: str, default: DataFrame) -> DataFrame:
-        found = self.table(name)
-        return found if found is not None else default
+    def table_or(self, name: str, default: DataFrame, before: int | None = None) -> DataFrame:
+        """The committed table ``name``, or ``default``; with ``before``, as it was before that run number."""
+        if before is None:
+            found = self.table(name)
+            return found if found is not None else default
+        newest = (
+            self.manifest()
+            .where(F.array_contains("tables", name) & (F.col("seq") < before))
+            .agg(F.max_by("run_dir", "seq"))
+            .first()[0]
+        )
+        return default if newest is None else self._read(f"{self.root}/{newest}/{name}")
 
     def history(self, name: str) -> list[tuple[str | None, DataFrame]]:
         """Every committed version of ``name``, oldest first, with its run's load time."""
