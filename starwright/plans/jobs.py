@@ -77,6 +77,16 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, runs: int = 4) -> War
     return _loaded(spark, source_dir, f"full_load_x{runs}", build)
 
 
+def loaded_dimensions(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Both dimensions after four loads, without reading rentals or payments; loaded once per process."""
+
+    def build(wh: Warehouse) -> None:
+        for ts in LOAD_TIMES:
+            loads.load_dimensions(wh, sources_at(spark, source_dir, ts), ts)
+
+    return _loaded(spark, source_dir, "load_dimensions", build)
+
+
 def staged_deltas_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Four incremental staging runs (inventory and staff only), loaded once per process."""
 
@@ -245,32 +255,32 @@ def after_first_load(spark: SparkSession, source_dir: str, name: str) -> DataFra
 
 def dim_inventory_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after the first load."""
-    return after_first_load(spark, source_dir, "dim_inventory")
+    return _at_load(loaded_dimensions(spark, source_dir), "dim_inventory", LOAD_TIMES[0])
 
 
 def dim_staff_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after the first load."""
-    return after_first_load(spark, source_dir, "dim_staff")
+    return _at_load(loaded_dimensions(spark, source_dir), "dim_staff", LOAD_TIMES[0])
 
 
 def dim_inventory_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after the second load's type 2 merge."""
-    return _at_load(loaded_warehouse(spark, source_dir), "dim_inventory", LOAD_TIMES[1])
+    return _at_load(loaded_dimensions(spark, source_dir), "dim_inventory", LOAD_TIMES[1])
 
 
 def dim_staff_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after the second load's type 2 merge."""
-    return _at_load(loaded_warehouse(spark, source_dir), "dim_staff", LOAD_TIMES[1])
+    return _at_load(loaded_dimensions(spark, source_dir), "dim_staff", LOAD_TIMES[1])
 
 
 def dim_inventory_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disc dimension after four loads, each merged in turn."""
-    return loaded_warehouse(spark, source_dir).table("dim_inventory")
+    return loaded_dimensions(spark, source_dir).table("dim_inventory")
 
 
 def dim_staff_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after four loads, each merged in turn."""
-    return loaded_warehouse(spark, source_dir).table("dim_staff")
+    return loaded_dimensions(spark, source_dir).table("dim_staff")
 
 
 def dim_inventory_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +312,7 @@ def dim_staff_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disc ids of the second load's delta that the dimension has never seen."""
-    wh = loaded_warehouse(spark, source_dir)
+    wh = loaded_dimensions(spark, source_dir)
     delta = _at_load(wh, "inventory", LOAD_TIMES[1])
     dim = _at_load(wh, "dim_inventory", LOAD_TIMES[0])
     return delta.select("inventory_id").distinct().join(dim.select("inventory_id"), "inventory_id", "left_anti")
@@ -310,7 +320,7 @@ def inventory_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """new / changed / deleted per disc of the second load's delta, and whether its film is staged."""
-    wh = loaded_warehouse(spark, source_dir)
+    wh = loaded_dimensions(spark, source_dir)
     delta = _at_load(wh, "inventory", LOAD_TIMES[1])
     dim = _at_load(wh, "dim_inventory", LOAD_TIMES[0])
     film = _at_load(wh, "film", LOAD_TIMES[1])
@@ -326,7 +336,7 @@ def inventory_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staff_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """new / changed / deleted per employee of the second load's delta, and whether the location is staged."""
-    wh = loaded_warehouse(spark, source_dir)
+    wh = loaded_dimensions(spark, source_dir)
     delta = _at_load(wh, "staff", LOAD_TIMES[1])
     dim = _at_load(wh, "dim_staff", LOAD_TIMES[0])
     locations = rental.store_locations(
@@ -359,7 +369,7 @@ def apply_defaults_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scd2_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broken version rules in both dimensions after four loads."""
-    wh = loaded_warehouse(spark, source_dir)
+    wh = loaded_dimensions(spark, source_dir)
     return audits.scd2_invariants(
         wh.table("dim_inventory"), "dim_inventory", "inventory_id", "inventory_pk"
     ).unionByName(audits.scd2_invariants(wh.table("dim_staff"), "dim_staff", "staff_id", "staff_pk"))

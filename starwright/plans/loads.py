@@ -14,8 +14,9 @@ kept as snapshots, the snapshot of that time).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,55 +81,54 @@ def stage_incremental(run: Run, sources: Mapping[str, DataFrame], run_ts) -> Non
     run.write_all(tables)
 
 
-def stage(run: Run, sources: Mapping[str, DataFrame], run_ts) -> None:
-    """Write the nine staging tables and the quarantine into ``run``, concurrently."""
+def stage(run: Run, sources: Mapping[str, DataFrame], run_ts, snapshots: Sequence[str] = SNAPSHOT_TABLES) -> None:
+    """Write ``snapshots``, both deltas, the log and the quarantine into ``run``, concurrently."""
     tables: dict[str, DataFrame] = {}
     quarantine = []
-    for name in SNAPSHOT_TABLES:
+    for name in snapshots:
         table = STAGING[name]
         src = sources[table.source]
         tables[name] = valid_rows(src, table)
         quarantine.append(quarantined_rows(src, table, table.source))
     incremental, parts = incremental_tables(run, sources, run_ts)
     tables.update(incremental)
-    merged = quarantine[0]
-    for part in quarantine[1:] + parts:
-        merged = merged.unionByName(part)
-    tables["quarantine"] = merged
+    tables["quarantine"] = reduce(DataFrame.unionByName, quarantine + parts)
     run.write_all(tables)
 
 
-def merge_dimensions(run: Run) -> None:
-    """Merge the staged inventory and staff deltas into both dimensions (concurrently)."""
-    spark = run.spark
-
-    def inventory() -> DataFrame:
-        dim = run.read_or("dim_inventory", rental.empty(spark, "dim_inventory"))
-        enrich = rental.inventory_enricher(run.read("film"))
-        return scd2_merge(dim, run.read("inventory"), enrich, rental.INVENTORY)
-
-    def staff() -> DataFrame:
-        dim = run.read_or("dim_staff", rental.empty(spark, "dim_staff"))
-        enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
-        return scd2_merge(dim, run.read("staff"), enrich, rental.STAFF)
+def core_table(run: Run, name: str) -> DataFrame:
+    """What a core run makes of dimension or fact ``name``, from the staged tables.
 
-    run.write_all({"dim_inventory": inventory, "dim_staff": staff})
+    A dimension is its last state merged with the staged delta; a fact is
+    built afresh from the staged events and both dimensions.
+    """
 
+    def last(table: str) -> DataFrame:
+        return run.read_or(table, rental.empty(run.spark, table))
 
-def build_facts(run: Run) -> None:
-    """Rebuild both facts from the staged rentals and payments and the dimensions."""
-    spark = run.spark
-    calendar = run.read_or("dim_date", rental.empty(spark, "dim_date"))
+    if name == "dim_inventory":
+        enrich = rental.inventory_enricher(run.read("film"))
+        return scd2_merge(last(name), run.read("inventory"), enrich, rental.INVENTORY)
+    if name == "dim_staff":
+        enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
+        return scd2_merge(last(name), run.read("staff"), enrich, rental.STAFF)
     payment, rentals = run.read("payment"), run.read("rental")
-    dim_inventory, dim_staff = run.read("dim_inventory"), run.read("dim_staff")
+    dimensions = last("dim_inventory"), last("dim_staff"), last("dim_date")
+    if name == "fact_payment":
+        return rental.build_fact_payment(payment, rentals, *dimensions)
+    if name == "fact_rental":
+        return rental.build_fact_rental(rentals, payment, *dimensions)
+    raise ValueError(f"{name} is not a dimension or fact that a core run loads")
+
 
-    def fact_payment() -> DataFrame:
-        return rental.build_fact_payment(payment, rentals, dim_inventory, dim_staff, calendar)
+def merge_dimensions(run: Run) -> None:
+    """Merge the staged inventory and staff deltas into both dimensions (concurrently)."""
+    run.write_all({name: partial(core_table, run, name) for name in ("dim_inventory", "dim_staff")})
 
-    def fact_rental() -> DataFrame:
-        return rental.build_fact_rental(rentals, payment, dim_inventory, dim_staff, calendar)
 
-    run.write_all({"fact_payment": fact_payment, "fact_rental": fact_rental})
+def build_facts(run: Run) -> None:
+    """Rebuild both facts from the staged rentals and payments and the dimensions (concurrently)."""
+    run.write_all({name: partial(core_table, run, name) for name in ("fact_payment", "fact_rental")})
 
 
 def clear_facts(run: Run) -> None:
@@ -175,6 +175,24 @@ def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> R
     return run
 
 
+def load_core_table(wh: Warehouse, name: str) -> Run:
+    """One committed run that merges one dimension or rebuilds one fact; the others stay as they are."""
+    run = wh.begin(f"load_{name}")
+    run.write(name, core_table(run, name))
+    run.commit()
+    return run
+
+
+def load_dimensions(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
+    """A full load without rentals, payments and facts: stages what the dimensions need and merges it."""
+    run_ts = run_ts or _now()
+    run = wh.begin("load_dimensions", run_ts)
+    stage(run, sources, run_ts, ("film", "city", "address", "store"))
+    merge_dimensions(run)
+    run.commit()
+    return run
+
+
 def fact_delete(wh: Warehouse) -> Run:
     """A committed run that empties both facts."""
     run = wh.begin("fact_delete")
