@@ -13,10 +13,13 @@ the candidates it still has:
 2. The others compare their whole sets in the same way.  This gives the number
    of sets that hold each element, and ends the search for documents with too
    many elements of their own.
-3. What is left is joined on its rarest shared elements.  Groups of near
-   copies are not expanded into pairs: each member is compared with the most
-   typical one first, and only members that are not yet linked to each other
-   are compared directly.
+3. What is left is joined on prefixes of its shared elements, rarest first.
+   Each set picks the length that promises the least work, as the numbers of
+   sets behind its elements tell: reading more of them, or comparing more
+   candidates.  A pair is compared if it has as many matches as the shorter
+   of its prefixes asks for.  Groups of near copies are not expanded into
+   pairs: each member is compared with the most typical one first, and only
+   members that are not yet linked to each other are compared directly.
 
 Documents with equal sets count as one throughout.
 """
@@ -39,6 +42,8 @@ LOW = U64(0xFFFF)  # elements are known by the upper 48 bits of their hashes
 PENDING = 2_000_000  # elements that a task gathers before it sends a block
 PARITY = ("p0", "p1", "p2", "p3")
 SHARE = 10  # the first prefix asks for matches in one of so many elements
+MATCHES = 8  # the last prefix asks for so many matches at most
+COMPARISON = 16  # comparing two sets costs as much as reading so many set keys
 
 
 def _least(sizes, percent: int):
@@ -142,9 +147,10 @@ def _whole_sets(rows: DataFrame, size: int, ranges: int) -> DataFrame:
 
 
 def _shared_elements(blocks: DataFrame, ranges: int) -> DataFrame:
-    """``key``, ``elements`` and ``parity`` of each set.
+    """``key``, ``elements``, ``reach`` and ``parity`` of each set.
 
-    The elements are those that occur in other sets, rarest first.  The parity
+    The elements are those that occur in other sets, rarest first.  The reach
+    is the number of sets behind the elements up to each.  The parity
     is 256 bits, each flipped by the elements that fall on it: two sets differ
     in at least as many elements as their parities do in bits.
     """
@@ -170,22 +176,43 @@ def _shared_elements(blocks: DataFrame, ranges: int) -> DataFrame:
         order = np.lexsort([elements, holders, sets])
         elements, sets = elements[order], sets[order]
         first = np.flatnonzero(np.append(True, sets[1:] != sets[:-1]))
-        lists = pa.LargeListArray.from_arrays(np.append(first, len(sets)), elements.view(np.int64))
+        reach = np.cumsum(holders, dtype=np.int64)
+        reach -= np.repeat(reach[first] - holders[first], np.diff(np.append(first, len(sets))))
+        lists = [
+            pa.LargeListArray.from_arrays(np.append(first, len(sets)), x).cast(pa.list_(pa.int64()))
+            for x in (elements.view(np.int64), reach)
+        ]
         bit, word = U64(1) << ((elements >> U64(16)) & U64(63)), (elements >> U64(22)) & U64(3)
         parity = [np.bitwise_xor.reduceat(np.where(word == U64(k), bit, U64(0)), first).view(np.int64) for k in range(4)]
         return pa.table(
-            [pa.array(sets[first].view(np.int64)), lists.cast(pa.list_(pa.int64())), *map(pa.array, parity)],
-            names=["key", "elements", *PARITY],
+            [pa.array(sets[first].view(np.int64)), *lists, *map(pa.array, parity)],
+            names=["key", "elements", "reach", *PARITY],
         )
 
     return (
         blocks.groupBy("range")
         .applyInArrow(by_set, "range int, elements binary, sets binary, holders binary")
         .groupBy("range")
-        .applyInArrow(gathered, "key long, elements array<long>, p0 long, p1 long, p2 long, p3 long")
+        .applyInArrow(gathered, "key long, elements array<long>, reach array<long>, p0 long, p1 long, p2 long, p3 long")
     )
 
 
+def _matches(percent: int) -> Column:
+    """Matches that a set's prefix asks for, so that reading and comparing cost least.
+
+    A prefix that asks for m matches is m - 1 elements longer than the shortest
+    one.  It meets each candidate m times or more, which bounds their number.
+    """
+    least = _ceil_share("n", percent)
+    costs = F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(MATCHES), least)),
+        lambda m: F.struct(
+            (F.element_at("reach", F.size("elements") - least + m) * (1 + COMPARISON / m)).alias("cost"), m.alias("m")
+        ),
+    )
+    return F.array_min(costs)["m"]
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are similar, with the number of elements no other set has."""
     own = F.col("n") - F.size("elements")
@@ -203,8 +230,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` between set keys that connect exactly the sets linked by similarity."""
     spare = F.size("elements") - _ceil_share("n", percent)
-    facts = F.struct((F.col("n") - F.size("elements")).alias("own"), "key", "n", *PARITY)
-    postings = sets.select(facts.alias("set"), F.explode(F.slice("elements", 1, spare + 1)).alias("e")).checkpoint()
+    facts = F.struct((F.col("n") - F.size("elements")).alias("own"), "key", "n", "matches", *PARITY)
+    prefix = F.slice("elements", 1, spare + F.col("matches"))
+    postings = sets.select(facts.alias("set"), F.explode(prefix).alias("e")).checkpoint()
     typical = postings.groupBy("e").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("sets"))
 
     def near(x: str, y: str) -> Column:
@@ -233,7 +261,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     rest = (
         open_.join(other, "e")
         .where((F.col("group") > F.col("group2")) & near("set", "set2"))
-        .select(*pair("set", "set2")).distinct()
+        .groupBy(*pair("set", "set2"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first(F.least("set.matches", "set2.matches")).alias("asked"))
+        .where("met >= asked")
         .join(with_hub, ["a", "b"], "left_anti")
     )
     return links.union(_similar(rest, sets, percent))
@@ -278,6 +308,8 @@ def similar_groups(
     candidates = (
         shared.join(going_on.select("key", "n"), "key")
         .where(F.size("elements") >= _ceil_share("n", percent))
+        .withColumn("matches", _matches(percent))
+        .drop("reach")
         .checkpoint()
     )
     groups = components(_links(candidates, percent))
