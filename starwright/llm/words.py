@@ -1,7 +1,7 @@
 """Words, word hashes and blocks of numbers in numpy, for functions that run on Arrow batches.
 
 A word is a run of bytes other than space and the control characters 9 to 13.
-Texts are processed in slices of a few megabytes (or one text, if it is
+Texts are processed in slices of a megabyte (or one text, if it is
 longer), so memory does not follow the size of a batch.
 """
 
@@ -83,7 +83,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes of text each, or of one row."""
     offsets = text_bytes(texts)[1]
     row = 0
