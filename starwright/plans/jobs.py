@@ -377,6 +377,22 @@ def scd2_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- facts
 
+def dim_date_for_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar from the first to the last day of any staged rental, return or payment."""
+    rentals, payments = _staged(spark, source_dir, "rental"), _staged(spark, source_dir, "payment")
+    times = [rentals.select(F.col(c).alias("at")) for c in ("rental_date", "return_date")]
+    times.append(payments.select(F.col("payment_date").alias("at")))
+    ends = [t.agg(F.min("at").alias("lo"), F.max("at").alias("hi")) for t in times]
+    span = ends[0].union(ends[1]).union(ends[2]).agg(
+        F.to_date(F.min("lo")).alias("first"), F.datediff(F.max("hi"), F.min("lo")).alias("days")
+    ).first()
+    wh = new_warehouse(spark)
+    if span["first"] is None:
+        return rental.empty(spark, "dim_date")
+    loads.load_date(wh, span["first"], span["days"])
+    return wh.table("dim_date")
+
+
 def date_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar keys of each staged rental's rental and return day."""
     rentals = valid_rows(read_source(spark, source_dir, "src_rental"), STAGING["rental"])
@@ -422,6 +438,28 @@ def update_core(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.row_counts(wh, rental.CORE_TABLES)
 
 
+def core_single_table_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment fact, rebuilt alone after only the disc dimension took the second load's changes."""
+    wh = new_warehouse(spark)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[0]), LOAD_TIMES[0])
+    loads.update_staging(wh, sources_at(spark, source_dir, LOAD_TIMES[1]), LOAD_TIMES[1])
+    loads.load_core_table(wh, "dim_inventory")
+    loads.load_core_table(wh, "fact_payment")
+    return wh.table("fact_payment")
+
+
+def full_load_current_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Watermarks and staged rows after a full load of the last snapshot that is given no load time."""
+    wh = new_warehouse(spark)
+    loads.load_date(wh, CALENDAR_START, CALENDAR_DAYS)
+    loads.full_load(wh, sources_at(spark, source_dir, LOAD_TIMES[3]))
+    staged = loads.row_counts(wh, loads.INCREMENTAL_TABLES).select(
+        F.concat(F.lit("staging."), "table_name").alias("table_name"), F.col("row_count").alias("staged_rows")
+    )
+    return wh.table("last_update").join(staged, "table_name").select("table_name", "update_dt", "staged_rows")
+
+
 def full_load_four_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rental fact written by the fourth full load."""
     return loaded_warehouse(spark, source_dir).table("fact_rental")
@@ -699,3 +737,13 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> D
 def payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of payment amounts per month."""
     return reports.payment_amount_quantiles(_staged(spark, source_dir, "payment"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who keep renting, by month of their first rental and months since."""
+    return reports.customer_cohort_retention(_staged(spark, source_dir, "rental"))
+
+
+def rentals_while_disc_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals of discs that were still recorded as out."""
+    return audits.rentals_while_disc_out(_staged(spark, source_dir, "rental"))

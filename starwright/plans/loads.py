@@ -15,7 +15,6 @@ kept as snapshots, the snapshot of that time).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -137,14 +136,15 @@ def clear_facts(run: Run) -> None:
         run.write(name, rental.empty(run.spark, name))
 
 
-def _now() -> str:
-    """The current time (UTC) as a load time."""
-    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+def _now(wh: Warehouse) -> str:
+    """The current time in the session's time zone as a load time."""
+    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return wh.spark.range(1).select(now).first()[0]
 
 
 def update_staging(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
     """One committed staging run, at the current time unless another is given."""
-    run_ts = run_ts or _now()
+    run_ts = run_ts or _now(wh)
     run = wh.begin("update_staging", run_ts)
     stage(run, sources, run_ts)
     run.commit()
@@ -166,7 +166,7 @@ def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> R
 
     The load time is the current time unless another is given.
     """
-    run_ts = run_ts or _now()
+    run_ts = run_ts or _now(wh)
     run = wh.begin("full_load", run_ts)
     stage(run, sources, run_ts)
     merge_dimensions(run)
@@ -185,7 +185,7 @@ def load_core_table(wh: Warehouse, name: str) -> Run:
 
 def load_dimensions(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
     """A full load without rentals, payments and facts: stages what the dimensions need and merges it."""
-    run_ts = run_ts or _now()
+    run_ts = run_ts or _now(wh)
     run = wh.begin("load_dimensions", run_ts)
     stage(run, sources, run_ts, ("film", "city", "address", "store"))
     merge_dimensions(run)

@@ -292,12 +292,13 @@ FROM deltas d WHERE d.load_ts = {_ts(LOADS[1])}
 _CALENDAR = "(SELECT CAST(range AS DATE) AS day FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY))"
 
 
-def _dims_after(loads: int) -> str:
-    """CTEs inv_dim and staff_dim (both dimensions after ``loads`` merges) and the staged facts."""
-    ctes = _merge_ctes("inventory", loads, "i_") + _merge_ctes("staff", loads, "s_")
+def _dims_after(loads: int, staff_loads: int | None = None) -> str:
+    """CTEs inv_dim and staff_dim (both dimensions after ``loads`` merges, or staff after fewer) and the staged facts."""
+    staff_loads = staff_loads or loads
+    ctes = _merge_ctes("inventory", loads, "i_") + _merge_ctes("staff", staff_loads, "s_")
     ctes += [
         f"inv_dim AS (SELECT * FROM i_dim{loads})",
-        f"staff_dim AS (SELECT * FROM s_dim{loads})",
+        f"staff_dim AS (SELECT * FROM s_dim{staff_loads})",
         f"pay AS ({VALID_PAYMENT})",
         f"ren AS ({VALID_RENTAL})",
         f"cal AS {_CALENDAR}",
@@ -305,8 +306,8 @@ def _dims_after(loads: int) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-def _fact_payment(loads: int) -> str:
-    return _dims_after(loads) + """,
+def _fact_payment(loads: int, staff_loads: int | None = None) -> str:
+    return _dims_after(loads, staff_loads) + """,
 fp AS (
   SELECT p.payment_id, CAST(strftime(CAST(p.payment_date AS DATE), '%Y%m%d') AS INTEGER) AS payment_date_fk,
          i.inventory_pk AS inventory_fk, s.staff_pk AS staff_fk, CAST(sum(p.amount) AS DECIMAL(7,2)) AS amount
@@ -346,6 +347,7 @@ FACT_PAYMENT_SQL = _fact_payment(1)
 FACT_RENTAL_SQL = _fact_rental(1)
 FULL_LOAD_FIRST_RUN_SQL = FACT_RENTAL_SQL
 FACT_PAYMENT_FOUR_RUNS_SQL = _fact_payment(4)
+CORE_SINGLE_TABLE_LOADS_SQL = _fact_payment(2, staff_loads=1)
 FACT_RENTAL_FOUR_RUNS_SQL = _fact_rental(4)
 
 REVENUE_BY_MONTH_RATING_SQL = f"""
@@ -731,3 +733,40 @@ FROM months
 LEFT JOIN active a ON a.month = CAST(year(m) * 100 + month(m) AS INTEGER)
 LEFT JOIN rented r ON r.month = CAST(year(m) * 100 + month(m) AS INTEGER)
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH r AS (SELECT customer_id, date_trunc('month', rental_date) AS m FROM ({VALID_RENTAL})),
+c AS (SELECT customer_id, min(m) AS first FROM r GROUP BY 1),
+n AS (SELECT first, count(*) AS cohort_customers FROM c GROUP BY 1)
+SELECT CAST(strftime(first, '%Y%m') AS INTEGER) AS cohort_month,
+       CAST(date_diff('month', first, m) AS INTEGER) AS months_since, any_value(cohort_customers) AS cohort_customers,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / any_value(cohort_customers) AS retention
+FROM r JOIN c USING (customer_id) JOIN n USING (first)
+GROUP BY first, m
+"""
+
+RENTALS_WHILE_DISC_OUT_SQL = f"""
+WITH r AS ({VALID_RENTAL})
+SELECT r.rental_id, r.inventory_id, r.rental_date, count(*) AS still_out,
+       count(*) FILTER (WHERE e.return_date IS NULL) AS never_returned
+FROM r JOIN r e ON e.inventory_id = r.inventory_id
+ AND (e.rental_date < r.rental_date OR (e.rental_date = r.rental_date AND e.rental_id < r.rental_id))
+ AND (e.return_date IS NULL OR e.return_date > r.rental_date)
+GROUP BY ALL
+"""
+
+DIM_DATE_FOR_SOURCE_SQL = f"""
+WITH t AS (
+  SELECT rental_date AS moment FROM ({VALID_RENTAL}) UNION ALL SELECT return_date FROM ({VALID_RENTAL})
+  UNION ALL SELECT payment_date FROM ({VALID_PAYMENT})
+),
+days AS (
+  SELECT CAST(unnest(generate_series(date_trunc('day', min(moment)), date_trunc('day', max(moment)), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM t
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_dim_pk, d AS date_actual, CAST(epoch(d) AS BIGINT) AS epoch,
+       isodow(d) AS day_of_week, dayofyear(d) AS day_of_year, strftime(d, '%G-W%V-%u') AS week_of_year_iso,
+       monthname(d) AS month_name, last_day(d) AS last_day_of_month, isodow(d) > 5 AS weekend_indr
+FROM days
+"""

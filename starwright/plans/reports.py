@@ -281,3 +281,27 @@ def inventory_utilization_by_month(
         rented_n.alias("rented_discs"),
         F.when(active_n > 0, rented_n.cast("double") / active_n).alias("utilization"),
     )
+
+
+def customer_cohort_retention(rental: DataFrame) -> DataFrame:
+    """Share of the customers who first rented in a month that rent again so many months later.
+
+    Rentals are reduced to one row per customer and month before anything
+    else, so a customer with very many rentals costs no more than others.
+    """
+    number = F.year("rental_date") * 12 + F.month("rental_date") - 1
+    active = rental.select("customer_id", number.alias("month")).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("first"))
+    sizes = cohorts.groupBy("first").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    later = (
+        active.join(cohorts, "customer_id")
+        .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return later.join(sizes, "first").select(
+        (F.floor(F.col("first") / 12) * 100 + F.col("first") % 12 + 1).cast("int").alias("cohort_month"),
+        "months_since",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

@@ -73,11 +73,15 @@ CASES = {
     "rentals_by_weekday": (jobs.rentals_by_weekday, sql.RENTALS_BY_WEEKDAY_SQL),
     "staff_revenue_rank": (jobs.staff_revenue_rank, sql.STAFF_REVENUE_RANK_SQL),
     "top_films_by_revenue": (jobs.top_films_by_revenue, sql.TOP_FILMS_BY_REVENUE_SQL),
+    "core_single_table_loads": (jobs.core_single_table_loads, sql.CORE_SINGLE_TABLE_LOADS_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "rentals_while_disc_out": (jobs.rentals_while_disc_out, sql.RENTALS_WHILE_DISC_OUT_SQL),
+    "dim_date_for_source": (jobs.dim_date_for_source, sql.DIM_DATE_FOR_SOURCE_SQL),
     "inventory_utilization_by_month": (jobs.inventory_utilization_by_month, sql.INVENTORY_UTILIZATION_BY_MONTH_SQL),
 }
 
 # Jobs that reload a whole warehouse of their own; compared once, on the sample tables.
-SLOW = {"reset_warehouse", "full_load_restart", "full_load_first_run", "update_core", "fact_delete"}
+SLOW = {"reset_warehouse", "full_load_restart", "full_load_first_run", "update_core", "fact_delete", "core_single_table_loads"}
 
 
 def _norm(v):
