@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, exact, language_model, mixing, quality, repeated_bytes, repeated_words, similarity
+from starwright.llm import decontamination, exact, language_model, mixing, quality, repeated_bytes, repeated_words, similarity, vector_search
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +77,9 @@ def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of each document without 400-byte strings that occur more than once."""
     cleaned = repeated_bytes.remove_repeated_bytes(_documents(spark, source_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, among all others."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
