@@ -561,9 +561,9 @@ def core_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly staged payments against the fourth load's payment fact, over the calendar's months."""
+    """Monthly staged payments against the fourth load's payment fact."""
     wh = loaded_warehouse(spark, source_dir)
-    return audits.payment_fact_reconciliation(wh.table("payment"), wh.table("fact_payment"), 202301, 202412)
+    return audits.payment_fact_reconciliation(wh.table("payment"), wh.table("fact_payment"))
 
 
 # ------------------------------------------------------------------- checks
@@ -747,3 +747,10 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 def rentals_while_disc_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals of discs that were still recorded as out."""
     return audits.rentals_while_disc_out(_staged(spark, source_dir, "rental"))
+
+
+def films_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten films whose customers overlap most with each film's own."""
+    return reports.films_rented_together(
+        _staged(spark, source_dir, "rental"), dim_inventory_history(spark, source_dir)
+    )

@@ -415,7 +415,7 @@ SELECT s.month, s.source_amount, coalesce(f.fact_amount, 0) AS fact_amount,
        CAST(coalesce(f.fact_amount, 0) - s.source_amount AS DECIMAL(20,2)) AS difference
 FROM (SELECT CAST(year(payment_date) * 100 + month(payment_date) AS INTEGER) AS month,
              CAST(sum(amount) AS DECIMAL(20,2)) AS source_amount FROM ({VALID_PAYMENT})
-      WHERE year(payment_date) * 100 + month(payment_date) BETWEEN 202301 AND 202412 GROUP BY 1) s
+      GROUP BY 1) s
 LEFT JOIN (SELECT CAST(payment_date_fk // 100 AS INTEGER) AS month,
                   CAST(sum(amount) AS DECIMAL(20,2)) AS fact_amount
            FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) GROUP BY 1) f ON s.month = f.month
@@ -770,3 +770,23 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_dim_pk, d AS date_actual,
        monthname(d) AS month_name, last_day(d) AS last_day_of_month, isodow(d) > 5 AS weekend_indr
 FROM days
 """
+
+
+# -------------------------------------------------------------- shared customers
+
+FILMS_RENTED_TOGETHER_SQL = f"""
+WITH rented AS (
+  SELECT DISTINCT d.film_id, r.customer_id FROM ({VALID_RENTAL}) r JOIN ({DIM_INVENTORY_HISTORY_SQL}) d
+    ON d.inventory_id = r.inventory_id AND r.rental_date >= d.effective_date_from AND r.rental_date < d.effective_date_to
+), sizes AS (SELECT film_id, count(*) AS n FROM rented GROUP BY 1
+), pairs AS (
+  SELECT a.film_id, b.film_id AS other_film_id, count(*) AS common
+  FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2
+), ranked AS (
+  SELECT p.film_id, p.other_film_id, p.common AS common_customers, p.common / (s.n + o.n - p.common) AS similarity,
+         rank() OVER (PARTITION BY p.film_id ORDER BY p.common / (s.n + o.n - p.common) DESC) AS film_rank
+  FROM pairs p JOIN sizes s ON s.film_id = p.film_id JOIN sizes o ON o.film_id = p.other_film_id
+)
+SELECT film_id, other_film_id, common_customers, similarity, CAST(film_rank AS INTEGER) AS film_rank
+FROM ranked WHERE film_rank <= 10
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.common import month_of_date_key, ntz, yyyymm
+from starwright.operators.overlap import shared_members
 from starwright.operators.ranking import rank_desc_within
 
 MONEY = "decimal(20,2)"
@@ -305,3 +306,43 @@ def customer_cohort_retention(rental: DataFrame) -> DataFrame:
         "active_customers",
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
     )
+
+
+def films_rented_together(rental: DataFrame, dim_inventory: DataFrame, most: int = 10) -> DataFrame:
+    """For each film, the films whose customers overlap most with its own, up to rank ``most``.
+
+    A rental belongs to the films its disc held when it began.  Similarity is
+    the share of customers who rented both films among those who rented either.
+    Equal shares have the lowest rank, so ties at the last place all appear.
+    """
+    discs = dim_inventory.select(
+        F.col("inventory_id").alias("_disc"), "film_id", "effective_date_from", "effective_date_to"
+    )
+    held = (
+        (F.col("inventory_id") == F.col("_disc"))
+        & (F.col("effective_date_from") <= F.col("rental_date"))
+        & (F.col("rental_date") < F.col("effective_date_to"))
+    )
+    rented = rental.join(discs, held).select("film_id", "customer_id").distinct()
+    # one row per film, a catalogue that doesn't grow with the rentals
+    customers = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers"))
+    pairs = shared_members(rented, "film_id", "customer_id")
+    both_ways = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("first").alias("film_id"), F.col("second").alias("other_film_id")),
+                F.struct(F.col("second").alias("film_id"), F.col("first").alias("other_film_id")),
+            )
+        ).alias("pair"),
+        F.col("shared").alias("common_customers"),
+    ).select("pair.*", "common_customers")
+    others = customers.select(F.col("film_id").alias("other_film_id"), F.col("customers").alias("other_customers"))
+    either = F.col("customers") + F.col("other_customers") - F.col("common_customers")
+    by_similarity = Window.partitionBy("film_id").orderBy(F.desc("similarity"))
+    return (
+        both_ways.join(customers, "film_id")
+        .join(others, "other_film_id")
+        .select("film_id", "other_film_id", "common_customers", (F.col("common_customers") / either).alias("similarity"))
+        .withColumn("film_rank", F.rank().over(by_similarity))
+        .where(F.col("film_rank") <= most)
+    )
