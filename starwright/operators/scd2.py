@@ -25,6 +25,7 @@ occurs in one delta with two different rows rejects the whole merge.
 The merge is one pass of joins and a union over the previous state, so the
 dimension is rewritten rather than updated in place.  ``scd2_history``
 replays any number of loads at once with windows partitioned by natural key.
+``scd2_resync`` repairs a dimension from a full snapshot, whatever its stamps.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.common import HIGH, LOW, ntz
 from starwright.operators.keys import assign_keys
+from starwright.session import checkpoint_root
 
 # enrich(delta, how) -> delta with the dimension's attribute columns and a
 # boolean ``_found``; how="inner" drops rows whose lookups miss, how="left"
@@ -235,3 +237,61 @@ def scd2_history(
     )
     keyed = assign_keys(versions, spec.pk, [load_col, "_kind", spec.key], start_after=start_after)
     return keyed.select(*spec.columns)
+
+
+def scd2_resync(dim: DataFrame, snapshot: DataFrame, enrich: Enrich, spec: Scd2Spec, at) -> DataFrame:
+    """The dimension repaired to match a full ``snapshot`` taken at ``at``.
+
+    Unlike ``scd2_merge``, this trusts no change stamps: it finds changes that
+    were stamped too early to be extracted, and keys that vanished from the
+    source.  A key is live if the snapshot holds it undeleted and its lookups
+    match.  An active version is closed, at the snapshot's deletion time or
+    else at ``at``, if its key is not live or any attribute differs (NULL
+    equals NULL).  A live key without an active version gets one from ``at``
+    on.  New surrogate keys continue after the maximum in natural-key order.
+    A second run changes nothing.
+
+    Only active versions are joined with the snapshot; closed ones, which
+    grow with every load, pass through unshuffled.  A key that holds different
+    rows in the snapshot rejects the repair.
+    """
+    current = distinct_delta(snapshot.select(spec.key, spec.deleted, *_extra(snapshot, spec)))
+    conflicts = delta_conflicts(current, spec.key).limit(5).collect()
+    if conflicts:
+        keys = ", ".join(str(r[spec.key]) for r in conflicts)
+        raise DeltaConflictError(f"snapshot holds different rows for {spec.key} {keys}")
+
+    now = enrich(current, "left").select(
+        F.col(spec.key).alias("_key"),
+        F.col(spec.deleted).alias("_deleted"),
+        (F.col("_found") & F.col(spec.deleted).isNull()).alias("_live"),
+        F.struct(*spec.attributes).alias("_now"),
+    )
+    is_active = F.col(spec.active).eqNullSafe(True)
+    live = F.coalesce(F.col("_live"), F.lit(False))
+    same = F.lit(True)
+    for name in spec.attributes:
+        same = same & F.col(name).eqNullSafe(F.col(f"_now.{name}"))
+    checkpoint_root(dim.sparkSession)
+    met = (
+        dim.where(is_active)
+        .join(now, F.col(spec.key) == F.col("_key"), "full")
+        .withColumn("_stays", F.col(spec.pk).isNotNull() & live & same)
+        .where(F.col(spec.pk).isNotNull() | live)
+        .checkpoint()
+    )
+    closed_at = F.when(F.col("_stays"), F.col(spec.valid_to)).otherwise(F.coalesce(F.col("_deleted"), ntz(at)))
+    judged = met.where(F.col(spec.pk).isNotNull()).select(
+        spec.pk, spec.key, *spec.attributes, spec.valid_from,
+        closed_at.alias(spec.valid_to), F.col("_stays").alias(spec.active),
+    )
+    opened = met.where(live & ~F.col("_stays")).select(
+        F.col("_key").alias(spec.key),
+        *[F.col(f"_now.{name}").alias(name) for name in spec.attributes],
+        ntz(at).alias(spec.valid_from),
+        ntz(HIGH).alias(spec.valid_to),
+        F.lit(True).alias(spec.active),
+    ).distinct()
+    keyed = assign_keys(opened, spec.pk, [spec.key], start_after=max_key(dim, spec.pk))
+    unchanged = dim.where(~is_active).select(*spec.columns)
+    return unchanged.unionByName(judged).unionByName(keyed.select(*spec.columns))

@@ -290,6 +290,21 @@ def dim_inventory_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return scd2_history(deltas, rental.inventory_enricher(film), rental.INVENTORY)
 
 
+def dim_inventory_resync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The disc dimension after four loads, repaired from the last full snapshot."""
+
+    def build(wh: Warehouse) -> None:
+        loaded = loaded_dimensions(spark, source_dir)
+        run = wh.begin("copy")
+        for name in ("film", "dim_inventory"):
+            run.write(name, loaded.table(name))
+        run.commit()
+        snapshot = snapshot_at(read_source(spark, source_dir, "src_inventory"), LOAD_TIMES[3])
+        loads.resync_dimension(wh, "dim_inventory", snapshot, LOAD_TIMES[3])
+
+    return _loaded(spark, source_dir, "resync_inventory", build).table("dim_inventory")
+
+
 def dim_staff_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension history rebuilt from all snapshots in one job."""
     locations = [

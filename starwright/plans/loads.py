@@ -28,7 +28,7 @@ from starwright.operators.extract import (
     valid_rows,
     watermark_values,
 )
-from starwright.operators.scd2 import scd2_merge
+from starwright.operators.scd2 import scd2_merge, scd2_resync
 from starwright.plans import rental
 from starwright.plans.warehouse import Run, Warehouse
 from starwright.sources.rules import (
@@ -95,6 +95,17 @@ def stage(run: Run, sources: Mapping[str, DataFrame], run_ts, snapshots: Sequenc
     run.write_all(tables)
 
 
+# Dimensions and the staging tables that feed them.
+DELTAS = {"dim_inventory": "inventory", "dim_staff": "staff"}
+
+
+def _enricher(run: Run, dimension: str):
+    """The lookups that complete a row of ``dimension``, in the staged tables."""
+    if dimension == "dim_inventory":
+        return rental.inventory_enricher(run.read("film"))
+    return rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
+
+
 def core_table(run: Run, name: str) -> DataFrame:
     """What a core run makes of dimension or fact ``name``, from the staged tables.
 
@@ -105,12 +116,8 @@ def core_table(run: Run, name: str) -> DataFrame:
     def last(table: str) -> DataFrame:
         return run.read_or(table, rental.empty(run.spark, table))
 
-    if name == "dim_inventory":
-        enrich = rental.inventory_enricher(run.read("film"))
-        return scd2_merge(last(name), run.read("inventory"), enrich, rental.INVENTORY)
-    if name == "dim_staff":
-        enrich = rental.staff_enricher(run.read("store"), run.read("address"), run.read("city"))
-        return scd2_merge(last(name), run.read("staff"), enrich, rental.STAFF)
+    if name in DELTAS:
+        return scd2_merge(last(name), run.read(DELTAS[name]), _enricher(run, name), rental.DIMENSIONS[name])
     payment, rentals = run.read("payment"), run.read("rental")
     dimensions = last("dim_inventory"), last("dim_staff"), last("dim_date")
     if name == "fact_payment":
@@ -183,6 +190,21 @@ def load_core_table(wh: Warehouse, name: str) -> Run:
     return run
 
 
+def resync_dimension(wh: Warehouse, name: str, source: DataFrame, run_ts=None) -> Run:
+    """One committed run that repairs dimension ``name`` from a full snapshot of its source.
+
+    It finds what the watermark missed and rows that vanished from the source
+    (see ``scd2_resync``).  Lookups use the staged tables of the last load.
+    """
+    run_ts = run_ts or _now(wh)
+    run = wh.begin(f"resync_{name}", run_ts)
+    snapshot = valid_rows(source, STAGING[DELTAS[name]])
+    last = run.read_or(name, rental.empty(wh.spark, name))
+    run.write(name, scd2_resync(last, snapshot, _enricher(run, name), rental.DIMENSIONS[name], run_ts))
+    run.commit()
+    return run
+
+
 def load_dimensions(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> Run:
     """A full load without rentals, payments and facts: stages what the dimensions need and merges it."""
     run_ts = run_ts or _now(wh)

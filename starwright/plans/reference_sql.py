@@ -790,3 +790,31 @@ WITH rented AS (
 SELECT film_id, other_film_id, common_customers, similarity, CAST(film_rank AS INTEGER) AS film_rank
 FROM ranked WHERE film_rank <= 10
 """
+
+
+# ------------------------------------------------------------- repaired dimension
+
+DIM_INVENTORY_RESYNC_SQL = f"""
+WITH dim AS ({DIM_INVENTORY_HISTORY_SQL}
+), snap AS (
+  SELECT DISTINCT i.inventory_id, i.deleted, f.film_id IS NOT NULL AND i.deleted IS NULL AS live,
+         f.film_id, f.title, f.rental_duration, f.rental_rate, f.length, f.rating
+  FROM ({VALID_INVENTORY}) i LEFT JOIN ({VALID_FILM}) f ON f.film_id = i.film_id
+  WHERE i.snapshot_ts = {_ts(LOADS[3])}
+), judged AS (
+  SELECT d.*, s.deleted AS gone, d.is_active AND NOT coalesce(
+    s.live AND d.film_id = s.film_id AND d.title = s.title AND d.rental_duration = s.rental_duration
+    AND d.rental_rate = s.rental_rate AND d.length IS NOT DISTINCT FROM s.length
+    AND d.rating IS NOT DISTINCT FROM s.rating, false) AS closes
+  FROM dim d LEFT JOIN snap s ON s.inventory_id = d.inventory_id
+)
+SELECT inventory_pk, inventory_id, film_id, title, rental_duration, rental_rate, length, rating, effective_date_from,
+       CASE WHEN closes THEN coalesce(gone, {_ts(LOADS[3])}) ELSE effective_date_to END AS effective_date_to,
+       is_active AND NOT closes AS is_active
+FROM judged
+UNION ALL
+SELECT (SELECT max(inventory_pk) FROM dim) + row_number() OVER (ORDER BY inventory_id),
+       inventory_id, film_id, title, rental_duration, rental_rate, length, rating, {_ts(LOADS[3])}, {HIGH}, true
+FROM snap s
+WHERE live AND NOT EXISTS (SELECT 1 FROM judged j WHERE j.inventory_id = s.inventory_id AND j.is_active AND NOT j.closes)
+"""

@@ -37,6 +37,8 @@ STAFF = Scd2Spec(
     attributes=("first_name", "last_name", "address", "district", "city_name"),
 )
 
+DIMENSIONS = {"dim_inventory": INVENTORY, "dim_staff": STAFF}
+
 # Layouts of every warehouse table, used to create empty tables.
 SCHEMAS: dict[str, str] = {
     "film": (
