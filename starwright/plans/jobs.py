@@ -480,6 +480,11 @@ def full_load_four_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded_warehouse(spark, source_dir).table("fact_rental")
 
 
+def load_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of four full loads read, set aside, staged, added, closed and could not resolve."""
+    return loads.load_report(loaded_warehouse(spark, source_dir))
+
+
 def fact_payment_four_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment fact written by the fourth full load."""
     return loaded_warehouse(spark, source_dir).table("fact_payment")

@@ -8,6 +8,10 @@ dimensions from the staged deltas and rebuilds both facts from scratch.
 ``full_load`` does both as one run.  Every call writes a fresh run directory
 and commits it at the end, so a stopped call changes nothing visible.
 
+``full_load`` also writes ``load_summary``, one row per core table with what the
+load read, set aside, staged, added and closed.  These numbers are counted
+while the tables are written, so no table is read again for them.
+
 Incremental sources are passed in as they read at load time (for a source
 kept as snapshots, the snapshot of that time).
 """
@@ -20,6 +24,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.common import parse_ntz
 from starwright.operators.checks import duplicate_keys
 from starwright.operators.extract import (
     advance_watermark,
@@ -30,6 +35,7 @@ from starwright.operators.extract import (
 )
 from starwright.operators.scd2 import scd2_merge, scd2_resync
 from starwright.plans import rental
+from starwright.plans.audits import unmatched_fact_rows, unresolved_keys
 from starwright.plans.warehouse import Run, Warehouse
 from starwright.sources.rules import (
     INCREMENTAL_TABLES,
@@ -64,8 +70,11 @@ def incremental_tables(
     for name in INCREMENTAL_TABLES:
         table = STAGING[name]
         src = sources[table.source]
-        tables[name] = changed_since(valid_rows(src, table), marks[WATERMARK_NAMES[name]])
-        quarantine.append(quarantined_rows(src, table, table.source))
+        delta = changed_since(valid_rows(src, table), marks[WATERMARK_NAMES[name]])
+        tables[name] = run.counting(name, delta)
+        # the quarantine reads the whole source, while the watermark lets the delta's scan skip parts of it
+        read = run.counting(f"read {name}", src)
+        quarantine.append(run.counting(f"invalid {name}", quarantined_rows(read, table, table.source)))
         new_log = advance_watermark(new_log, WATERMARK_NAMES[name], run_ts)
     tables["last_update"] = new_log
     return tables, quarantine
@@ -87,8 +96,8 @@ def stage(run: Run, sources: Mapping[str, DataFrame], run_ts, snapshots: Sequenc
     for name in snapshots:
         table = STAGING[name]
         src = sources[table.source]
-        tables[name] = valid_rows(src, table)
-        quarantine.append(quarantined_rows(src, table, table.source))
+        tables[name] = run.counting(name, valid_rows(src, table))
+        quarantine.append(run.counting(f"invalid {name}", quarantined_rows(src, table, table.source)))
     incremental, parts = incremental_tables(run, sources, run_ts)
     tables.update(incremental)
     tables["quarantine"] = reduce(DataFrame.unionByName, quarantine + parts)
@@ -97,6 +106,8 @@ def stage(run: Run, sources: Mapping[str, DataFrame], run_ts, snapshots: Sequenc
 
 # Dimensions and the staging tables that feed them.
 DELTAS = {"dim_inventory": "inventory", "dim_staff": "staff"}
+# Facts and the staged events they hold.
+FACTS = {"fact_payment": "payment", "fact_rental": "rental"}
 
 
 def _enricher(run: Run, dimension: str):
@@ -129,12 +140,88 @@ def core_table(run: Run, name: str) -> DataFrame:
 
 def merge_dimensions(run: Run) -> None:
     """Merge the staged inventory and staff deltas into both dimensions (concurrently)."""
-    run.write_all({name: partial(core_table, run, name) for name in ("dim_inventory", "dim_staff")})
+    run.write_all({name: partial(_counted_merge, run, name) for name in DELTAS})
+
+
+def _counted_merge(run: Run, name: str) -> DataFrame:
+    """The merged dimension, counting the versions that the merge adds and closes."""
+    spec = rental.DIMENSIONS[name]
+    before = (
+        run.read_or(name, rental.empty(run.spark, name))
+        .agg(F.coalesce(F.max(spec.pk), F.lit(0)).alias("last_key"), F.count_if(F.col(spec.active)).alias("active"))
+        .first()
+    )
+    is_new = F.col(spec.pk) > before["last_key"]
+    return run.counting(
+        name,
+        core_table(run, name),
+        rows_added=F.count_if(is_new),
+        rows_closed=F.lit(before["active"]) - F.count_if(~is_new & F.col(spec.active)),
+    )
 
 
 def build_facts(run: Run) -> None:
     """Rebuild both facts from the staged rentals and payments and the dimensions (concurrently)."""
-    run.write_all({name: partial(core_table, run, name) for name in ("fact_payment", "fact_rental")})
+    run.write_all({name: lambda name=name: run.counting(name, core_table(run, name)) for name in FACTS})
+
+
+def write_summary(run: Run) -> None:
+    """Write ``load_summary``: one row per core table of a full load, from the counts of its writes."""
+    rows = []
+    for name, staged in (DELTAS | FACTS).items():
+        invalid, valid = run.counted(f"invalid {staged}")["rows"], run.counted(staged)["rows"]
+        if name in DELTAS:
+            read, merged = run.counted(f"read {staged}")["rows"], run.counted(name)
+            changes = [merged["rows_added"], merged["rows_closed"], merged["rows"]]
+        else:
+            read, written = valid + invalid, run.counted(name)["rows"]
+            changes = [written, 0, written]
+        rows.append((parse_ntz(run.run_ts), name, read, invalid, valid, *changes))
+    run.write("load_summary", run.spark.createDataFrame(rows, rental.SCHEMAS["load_summary"]).coalesce(1))
+
+
+def load_report(wh: Warehouse) -> DataFrame:
+    """``load_summary`` of all full loads so far, with the staged rows that each could not resolve.
+
+    ``unresolved`` counts, for dimensions, the staged keys that got no version
+    because their film or location is not staged, and for facts the staged
+    events that reach no fact row.
+    """
+    names = ("load_summary", *DELTAS, *DELTAS.values(), *FACTS.values(), "dim_date", "film", "store", "address", "city")
+    history = {name: wh.versions(name) for name in names}
+
+    def at(name: str, seq: int) -> DataFrame:
+        """``name`` as it was after run ``seq``."""
+        found = [df for s, df in history[name] if s <= seq]
+        return found[-1] if found else rental.empty(wh.spark, name)
+
+    summaries, unresolved = [], []
+    for seq, summary in history["load_summary"]:
+        summaries.append(summary)
+        enrich = {
+            "dim_inventory": rental.inventory_enricher(at("film", seq)),
+            "dim_staff": rental.staff_enricher(at("store", seq), at("address", seq), at("city", seq)),
+        }
+        missing = [
+            unresolved_keys(at(name, seq - 1), at(DELTAS[name], seq), enrich[name], rental.DIMENSIONS[name])
+            .agg(F.count(F.lit(1)).alias("unresolved"))
+            .select(F.lit(name).alias("table_name"), "unresolved")
+            for name in DELTAS
+        ]
+        events = [at(name, seq) for name in ("payment", "rental", "dim_inventory", "dim_staff", "dim_date")]
+        dropped = unmatched_fact_rows(*events).groupBy(F.col("fact_name").alias("table_name"))
+        missing.append(dropped.agg(F.sum("row_count").alias("unresolved")))
+        load = summary.select("load_ts", "table_name")
+        unresolved.append(load.join(reduce(DataFrame.unionByName, missing), "table_name"))
+    if not summaries:
+        return rental.empty(wh.spark, "load_summary").withColumn("unresolved", F.lit(0).cast("bigint"))
+    counts = reduce(DataFrame.unionByName, unresolved)
+    columns = [c for c in summaries[0].columns if c != "rows_after"]
+    return (
+        reduce(DataFrame.unionByName, summaries)
+        .join(counts, ["load_ts", "table_name"], "left")
+        .select(*columns, F.coalesce("unresolved", F.lit(0)).alias("unresolved"), "rows_after")
+    )
 
 
 def clear_facts(run: Run) -> None:
@@ -178,6 +265,7 @@ def full_load(wh: Warehouse, sources: Mapping[str, DataFrame], run_ts=None) -> R
     stage(run, sources, run_ts)
     merge_dimensions(run)
     build_facts(run)
+    write_summary(run)
     run.commit()
     return run
 

@@ -818,3 +818,54 @@ SELECT (SELECT max(inventory_pk) FROM dim) + row_number() OVER (ORDER BY invento
 FROM snap s
 WHERE live AND NOT EXISTS (SELECT 1 FROM judged j WHERE j.inventory_id = s.inventory_id AND j.is_active AND NOT j.closes)
 """
+
+
+# ----------------------------------------------------------------- load summary
+
+def _summary_of_dimension(entity: str, k: int) -> str:
+    """What load ``k`` did to a dimension, comparing its states before and after."""
+    key, pk, lookup_key = (_DIMS[entity][n] for n in ("key", "pk", "lookup_key"))
+    at = f"snapshot_ts = {_ts(LOADS[k - 1])}"
+    valid = VALID_INVENTORY if entity == "inventory" else VALID_STAFF
+    return f"""
+SELECT {_ts(LOADS[k - 1])} AS load_ts, 'dim_{entity}' AS table_name,
+  (SELECT count(*) FROM src_{entity} WHERE {at}) AS source_rows,
+  (SELECT count(*) FROM src_{entity} WHERE {at}) - (SELECT count(*) FROM ({valid}) WHERE {at}) AS quarantined_rows,
+  (SELECT count(*) FROM {entity}_deltas WHERE load_ts = {_ts(LOADS[k - 1])}) AS staged_rows,
+  (SELECT count(*) FROM {entity}_dim{k} a WHERE a.{pk} NOT IN (SELECT {pk} FROM {entity}_dim{k - 1})) AS rows_added,
+  (SELECT count(*) FROM {entity}_dim{k} a JOIN {entity}_dim{k - 1} b ON a.{pk} = b.{pk}
+   WHERE b.is_active AND NOT a.is_active) AS rows_closed,
+  (SELECT count(DISTINCT d.{key}) FROM {entity}_deltas d WHERE d.load_ts = {_ts(LOADS[k - 1])}
+   AND d.{lookup_key} NOT IN (SELECT {lookup_key} FROM {entity}_look)
+   AND (d.deleted IS NULL OR d.{key} NOT IN (SELECT {key} FROM {entity}_dim{k - 1}))) AS unresolved,
+  (SELECT count(*) FROM {entity}_dim{k}) AS rows_after"""
+
+
+def _summary_of_fact(fact: str, k: int) -> str:
+    """What load ``k`` made of the staged events of a fact."""
+    staged, build, met = {
+        "payment": (VALID_PAYMENT, _fact_payment, """p.staff_id IN (SELECT staff_id FROM staff_dim)
+      AND CAST(p.payment_date AS DATE) IN (SELECT day FROM cal)
+      AND p.rental_id IN (SELECT rental_id FROM ren WHERE inventory_id IN (SELECT inventory_id FROM inv_dim))"""),
+        "rental": (VALID_RENTAL, _fact_rental, """p.staff_id IN (SELECT staff_id FROM staff_dim)
+      AND CAST(p.rental_date AS DATE) IN (SELECT day FROM cal) AND p.inventory_id IN (SELECT inventory_id FROM inv_dim)"""),
+    }[fact]
+    return f"""
+SELECT {_ts(LOADS[k - 1])}, 'fact_{fact}', (SELECT count(*) FROM src_{fact}),
+  (SELECT count(*) FROM src_{fact}) - (SELECT count(*) FROM ({staged})), (SELECT count(*) FROM ({staged})),
+  (SELECT count(*) FROM ({build(k)})), 0,
+  (SELECT count(*) FROM ({staged})) - (SELECT n FROM ({_dims_after(k)}
+     SELECT count(*) AS n FROM ({staged}) p WHERE {met})), (SELECT count(*) FROM ({build(k)}))"""
+
+
+LOAD_RUN_SUMMARY_SQL = (
+    "WITH " + ",\n".join(_merge_ctes("inventory", 4, "inventory_") + _merge_ctes("staff", 4, "staff_"))
+    + "\nUNION ALL\n".join(
+        part
+        for k in range(1, 5)
+        for part in (
+            *[_summary_of_dimension(entity, k) for entity in ("inventory", "staff")],
+            *[_summary_of_fact(fact, k) for fact in ("payment", "rental")],
+        )
+    )
+)

@@ -68,6 +68,10 @@ SCHEMAS: dict[str, str] = {
     ),
     "last_update": "table_name string, update_dt timestamp_ntz",
     "quarantine": "table_name string, row_id bigint, reason string",
+    "load_summary": (
+        "load_ts timestamp_ntz, table_name string, source_rows bigint, quarantined_rows bigint, "
+        "staged_rows bigint, rows_added bigint, rows_closed bigint, rows_after bigint"
+    ),
     "dim_date": CALENDAR_SCHEMA,
     "dim_inventory": (
         "inventory_pk bigint, inventory_id bigint, film_id bigint, title string, "

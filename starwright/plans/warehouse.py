@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -121,6 +121,11 @@ class Warehouse:
         )
         return [(r["run_ts"], self._read(f"{self.root}/{r['run_dir']}/{name}")) for r in rows]
 
+    def versions(self, name: str) -> list[tuple[int, DataFrame]]:
+        """Every committed version of ``name``, oldest first, with its run number."""
+        rows = self.manifest().where(F.array_contains("tables", name)).select("seq", "run_dir").orderBy("seq").collect()
+        return [(r["seq"], self._read(f"{self.root}/{r['run_dir']}/{name}")) for r in rows]
+
     def begin(self, label: str, run_ts=None) -> Run:
         """Start a run; nothing it writes is visible until ``commit``."""
         return Run(self, self.next_seq(), label, run_ts)
@@ -137,6 +142,7 @@ class Run:
         self.label = label
         self.run_dir = f"run-{seq:06d}-{uuid.uuid4().hex[:12]}"
         self.written: list[str] = []
+        self._observations: dict[str, Observation] = {}
         self._lock = threading.Lock()
         self._committed = warehouse._locations()
 
@@ -152,6 +158,22 @@ class Run:
             self.warehouse._schemas[self.path(name)] = df.schema
         return self.warehouse._read(self.path(name))
 
+    def counting(self, label: str, df: DataFrame, **counts: Column) -> DataFrame:
+        """``df``, whose ``rows`` and other aggregates are counted while it is written (see ``counted``).
+
+        Count what a write passes on directly, not what feeds a shuffle: a
+        task that reruns after its executor is lost would count there twice.
+        """
+        observation = Observation()
+        with self._lock:
+            self._observations[label] = observation
+        counts = {"rows": F.count(F.lit(1)), **counts}
+        return df.observe(observation, *[column.alias(name) for name, column in counts.items()])
+
+    def counted(self, label: str) -> dict[str, int]:
+        """The counts taken under ``label``; its rows must have been written."""
+        return self._observations[label].get
+
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write independent tables as concurrent Spark jobs; values may be thunks.
 

@@ -78,6 +78,7 @@ CASES = {
     "rentals_while_disc_out": (jobs.rentals_while_disc_out, sql.RENTALS_WHILE_DISC_OUT_SQL),
     "dim_date_for_source": (jobs.dim_date_for_source, sql.DIM_DATE_FOR_SOURCE_SQL),
     "dim_inventory_resync": (jobs.dim_inventory_resync, sql.DIM_INVENTORY_RESYNC_SQL),
+    "load_run_summary": (jobs.load_run_summary, sql.LOAD_RUN_SUMMARY_SQL),
     "films_rented_together": (jobs.films_rented_together, sql.FILMS_RENTED_TOGETHER_SQL),
     "inventory_utilization_by_month": (jobs.inventory_utilization_by_month, sql.INVENTORY_UTILIZATION_BY_MONTH_SQL),
 }
