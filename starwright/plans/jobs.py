@@ -26,7 +26,7 @@ from starwright.operators.extract import (
 )
 from starwright.operators.keys import assign_keys
 from starwright.operators.scd2 import classify_changes, delta_conflicts, scd2_history
-from starwright.plans import audits, loads, rental, reports
+from starwright.plans import audits, customer_days, loads, rental, reports
 from starwright.plans.warehouse import Warehouse
 from starwright.session import checkpoint_root
 from starwright.sources.raw import read_source, read_sources, snapshot_at
@@ -774,3 +774,25 @@ def films_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.films_rented_together(
         _staged(spark, source_dir, "rental"), dim_inventory_history(spark, source_dir)
     )
+
+
+def revenue_at_every_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by quarter, city and rating with all subtotals, on the fourth load's star schema."""
+    wh = loaded_warehouse(spark, source_dir)
+    names = ("fact_payment", "dim_inventory", "dim_staff", "dim_date")
+    return reports.revenue_at_every_level(*[wh.table(name) for name in names])
+
+
+def distinct_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct paying customers per week, month and year, from daily summaries stored load by load."""
+    wh, payments = new_warehouse(spark), _staged(spark, source_dir, "payment")
+    bounds = (None, *LOAD_TIMES[:3], None)
+    for start, end in zip(bounds, bounds[1:]):
+        new = payments if start is None else payments.where(F.col("payment_date") >= ntz(start))
+        customer_days.add_payments(wh, new if end is None else new.where(F.col("payment_date") < ntz(end)))
+    return customer_days.distinct_customers(wh)
+
+
+def addresses_written_two_ways(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address texts that were probably entered twice in different spellings."""
+    return audits.addresses_written_two_ways(_staged(spark, source_dir, "address"))

@@ -869,3 +869,41 @@ LOAD_RUN_SUMMARY_SQL = (
         )
     )
 )
+
+
+# ------------------------------------------------- subtotals, periods and spellings
+
+REVENUE_AT_EVERY_LEVEL_SQL = f"""
+SELECT grouping(quarter_actual) = 1 AS all_quarters, grouping(city_name) = 1 AS all_cities, grouping(rating) = 1 AS all_ratings,
+       year_actual, quarter_actual, city_name, rating,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue, count(DISTINCT payment_id) AS payments
+FROM (SELECT f.amount, f.payment_id, s.city_name, i.rating, CAST(f.payment_date_fk // 10000 AS INTEGER) AS year_actual,
+             CAST((f.payment_date_fk // 100 % 100 + 2) // 3 AS INTEGER) AS quarter_actual
+      FROM ({FACT_PAYMENT_FOUR_RUNS_SQL}) f JOIN ({DIM_INVENTORY_HISTORY_SQL}) i ON i.inventory_pk = f.inventory_fk
+      JOIN ({DIM_STAFF_HISTORY_SQL}) s ON s.staff_pk = f.staff_fk)
+GROUP BY GROUPING SETS (
+  (year_actual, quarter_actual, city_name, rating), (year_actual, quarter_actual, city_name), (year_actual, quarter_actual, rating),
+  (city_name, rating), (year_actual, quarter_actual), (city_name), (rating), ())
+HAVING count(*) > 0
+"""
+
+# exact counts, which the estimates must come near
+DISTINCT_CUSTOMERS_ANY_PERIOD_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{period}' AS period, CAST(date_trunc('{period}', payment_date) AS DATE) AS first_day,
+       CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers
+FROM ({VALID_PAYMENT}) GROUP BY 2"""
+    for period in ("week", "month", "year")
+)
+
+ADDRESSES_WRITTEN_TWO_WAYS_SQL = f"""
+WITH texts AS (
+  SELECT address, trim(regexp_replace(lower(address), ' +', ' ', 'g'), ' ') AS plain, count(*) AS n
+  FROM ({VALID_ADDRESS}) GROUP BY 1, 2
+)
+SELECT a.address, b.address AS other_address, CAST(levenshtein(a.plain, b.plain) AS INTEGER) AS edits,
+       a.n AS address_rows, b.n AS other_rows,
+       (SELECT count(DISTINCT x.city_id) FROM ({VALID_ADDRESS}) x JOIN ({VALID_ADDRESS}) y ON x.city_id = y.city_id
+        WHERE x.address = a.address AND y.address = b.address) AS shared_cities
+FROM texts a JOIN texts b ON a.address < b.address AND abs(length(a.plain) - length(b.plain)) <= 2
+WHERE a.plain <> '' AND b.plain <> '' AND levenshtein(a.plain, b.plain) <= 2
+"""

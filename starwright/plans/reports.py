@@ -7,7 +7,9 @@ through one task.  Money is summed exactly as decimal(20,2).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.common import month_of_date_key, ntz, yyyymm
@@ -346,3 +348,57 @@ def films_rented_together(rental: DataFrame, dim_inventory: DataFrame, most: int
         .withColumn("film_rank", F.rank().over(by_similarity))
         .where(F.col("film_rank") <= most)
     )
+
+
+def revenue_at_every_level(
+    fact_payment: DataFrame, dim_inventory: DataFrame, dim_staff: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Revenue and distinct payments by quarter, city and rating, with every subtotal and the grand total.
+
+    ``all_quarters``, ``all_cities`` and ``all_ratings`` tell a subtotal from a
+    film without a rating, both of which have a NULL rating.
+
+    A payment can fall in several groups, as discs and employees have
+    versions, so its groups are made distinct within each payment: payments
+    are shuffled once, not once per level, and what follows are sums that
+    combine within each task.
+    """
+    days = F.broadcast(calendar.select(F.col("date_dim_pk").alias("payment_date_fk"), "year_actual", "quarter_actual"))
+    parts = (
+        fact_payment.join(dim_inventory.select(F.col("inventory_pk").alias("inventory_fk"), "rating"), "inventory_fk")
+        .join(dim_staff.select(F.col("staff_pk").alias("staff_fk"), "city_name"), "staff_fk")
+        .join(days, "payment_date_fk")
+        .groupBy("payment_id")
+        .agg(F.collect_list(F.struct("year_actual", "quarter_actual", "city_name", "rating", "amount")).alias("parts"))
+    )
+
+    def group(part: Column, quarters: bool, cities: bool, ratings: bool) -> Column:
+        """The group of a part in which the marked columns are totalled."""
+        return F.struct(
+            F.lit(quarters).alias("all_quarters"),
+            F.lit(cities).alias("all_cities"),
+            F.lit(ratings).alias("all_ratings"),
+            F.when(F.lit(not quarters), part["year_actual"]).alias("year_actual"),
+            F.when(F.lit(not quarters), part["quarter_actual"]).alias("quarter_actual"),
+            F.when(F.lit(not cities), part["city_name"]).alias("city_name"),
+            F.when(F.lit(not ratings), part["rating"]).alias("rating"),
+        )
+
+    def rows(quarters: bool, cities: bool, ratings: bool) -> list[Column]:
+        """Rows that add up to the revenue and the payments of each group at one level."""
+        in_group = lambda part: group(part, quarters, cities, ratings)
+        row = lambda of, amount, payments: F.struct(
+            of.alias("group"), amount.cast(MONEY).alias("amount"), F.lit(payments).alias("payments")
+        )
+        return [
+            F.transform("parts", lambda part: row(in_group(part), part["amount"], 0)),
+            F.transform(F.array_distinct(F.transform("parts", in_group)), lambda of: row(of, F.lit(0), 1)),
+        ]
+
+    levels = [column for level in product((False, True), repeat=3) for column in rows(*level)]
+    return (
+        parts.select(F.explode(F.concat(*levels)).alias("row"))
+        .groupBy("row.group")
+        .agg(F.sum("row.amount").cast(MONEY).alias("revenue"), F.sum("row.payments").alias("payments"))
+        .select("group.*", "revenue", "payments")
+    )

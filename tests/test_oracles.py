@@ -79,6 +79,8 @@ CASES = {
     "dim_date_for_source": (jobs.dim_date_for_source, sql.DIM_DATE_FOR_SOURCE_SQL),
     "dim_inventory_resync": (jobs.dim_inventory_resync, sql.DIM_INVENTORY_RESYNC_SQL),
     "load_run_summary": (jobs.load_run_summary, sql.LOAD_RUN_SUMMARY_SQL),
+    "revenue_at_every_level": (jobs.revenue_at_every_level, sql.REVENUE_AT_EVERY_LEVEL_SQL),
+    "addresses_written_two_ways": (jobs.addresses_written_two_ways, sql.ADDRESSES_WRITTEN_TWO_WAYS_SQL),
     "films_rented_together": (jobs.films_rented_together, sql.FILMS_RENTED_TOGETHER_SQL),
     "inventory_utilization_by_month": (jobs.inventory_utilization_by_month, sql.INVENTORY_UTILIZATION_BY_MONTH_SQL),
 }
