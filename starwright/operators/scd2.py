@@ -26,6 +26,7 @@ The merge is one pass of joins and a union over the previous state, so the
 dimension is rewritten rather than updated in place.  ``scd2_history``
 replays any number of loads at once with windows partitioned by natural key.
 ``scd2_resync`` repairs a dimension from a full snapshot, whatever its stamps.
+``version_changes`` tells what a merge or repair did, from the states before and after.
 """
 
 from __future__ import annotations
@@ -295,3 +296,21 @@ def scd2_resync(dim: DataFrame, snapshot: DataFrame, enrich: Enrich, spec: Scd2S
     keyed = assign_keys(opened, spec.pk, [spec.key], start_after=max_key(dim, spec.pk))
     unchanged = dim.where(~is_active).select(*spec.columns)
     return unchanged.unionByName(judged).unionByName(keyed.select(*spec.columns))
+
+
+def version_changes(before: DataFrame, after: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """The rows that lead from ``before`` to ``after``, as they are in ``after``, with their ``change``.
+
+    'insert' marks added versions (their surrogate keys exceed all earlier
+    ones), also those that were added closed; 'close' marks older versions
+    that were active before.  Nothing else about a version ever changes.
+    """
+    added = F.col(spec.pk) > max_key(before, spec.pk)
+    is_active = F.col(spec.active).eqNullSafe(True)
+    were_active = before.where(is_active).select(spec.pk)
+    closed = after.where(~added & ~is_active).join(were_active, spec.pk, "left_semi")
+    return (
+        after.where(added)
+        .select(F.lit("insert").alias("change"), *spec.columns)
+        .unionByName(closed.select(F.lit("close").alias("change"), *spec.columns))
+    )

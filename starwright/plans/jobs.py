@@ -26,7 +26,7 @@ from starwright.operators.extract import (
 )
 from starwright.operators.keys import assign_keys
 from starwright.operators.scd2 import classify_changes, delta_conflicts, scd2_history
-from starwright.plans import audits, customer_days, loads, rental, reports
+from starwright.plans import audits, change_feed, customer_days, fact_refresh, loads, rental, reports
 from starwright.plans.warehouse import Warehouse
 from starwright.session import checkpoint_root
 from starwright.sources.raw import read_source, read_sources, snapshot_at
@@ -305,6 +305,13 @@ def dim_inventory_resync(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded(spark, source_dir, "resync_inventory", build).table("dim_inventory")
 
 
+def dimension_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every disc version that one of four loads added or closed, as published after that load."""
+    wh = loaded_dimensions(spark, source_dir)
+    change_feed.publish_changes(wh, "dim_staff")
+    return change_feed.publish_changes(wh, "dim_inventory")
+
+
 def dim_staff_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension history rebuilt from all snapshots in one job."""
     locations = [
@@ -565,6 +572,29 @@ def fact_rental_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
     return in_time_rentals(spark, source_dir).table("fact_rental_dropped")
 
 
+def refreshed_facts(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Point-in-time facts built after the third load and refreshed after the fourth."""
+
+    def build(wh: Warehouse) -> None:
+        loaded = loaded_warehouse(spark, source_dir)
+        for ts in LOAD_TIMES[2:]:
+            run = wh.begin("copy", ts)
+            for name in fact_refresh.INPUTS:
+                if name != "dim_date":
+                    run.write(name, _at_load(loaded, name, ts))
+                elif not wh.has(name):
+                    run.write(name, loaded.table(name))
+            run.commit()
+            fact_refresh.refresh(wh)
+
+    return _loaded(spark, source_dir, "refreshed_facts", build)
+
+
+def facts_refresh_after_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The point-in-time payment fact, brought up to date after the fourth load changed the dimensions."""
+    return fact_refresh.stored(refreshed_facts(spark, source_dir), fact_refresh.PAYMENTS)
+
+
 def unmatched_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows the first load's fact builds drop, per reason."""
     first = [

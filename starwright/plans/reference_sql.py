@@ -566,7 +566,9 @@ FROM (SELECT CASE
 WHERE reason IS NOT NULL GROUP BY reason
 """
 
-FACT_PAYMENT_POINT_IN_TIME_SQL = _FOUR + """,
+
+def _payments_in_time(loads: int) -> str:
+    return _dims_after(loads) + """,
 fp AS (
   SELECT p.payment_id, CAST(strftime(CAST(p.payment_date AS DATE), '%Y%m%d') AS INTEGER) AS payment_date_fk,
          i.inventory_pk AS inventory_fk, s.staff_pk AS staff_fk, CAST(sum(p.amount) AS DECIMAL(7,2)) AS amount
@@ -583,6 +585,18 @@ SELECT CAST(row_number() OVER (ORDER BY payment_id, payment_date_fk, inventory_f
 FROM fp
 """
 
+
+FACT_PAYMENT_POINT_IN_TIME_SQL = _payments_in_time(4)
+
+_SAME_ROW = " AND ".join(f"n.{c} = o.{c}" for c in ("payment_id", "payment_date_fk", "inventory_fk", "staff_fk"))
+FACTS_REFRESH_AFTER_CHANGES_SQL = f"""
+WITH o AS ({_payments_in_time(3)}), n AS ({FACT_PAYMENT_POINT_IN_TIME_SQL})
+SELECT o.payment_pk, n.* EXCLUDE (payment_pk) FROM n JOIN o ON {_SAME_ROW}
+UNION ALL
+SELECT CAST((SELECT coalesce(max(payment_pk), 0) FROM o) + row_number() OVER (ORDER BY payment_pk) AS BIGINT), n.* EXCLUDE (payment_pk)
+FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {_SAME_ROW})
+"""
+
 FACT_RENTAL_POINT_IN_TIME_SQL = _FOUR + """,
 fr AS (
   SELECT r.rental_id, i.inventory_pk AS inventory_fk, s.staff_pk AS staff_fk,
@@ -907,3 +921,10 @@ SELECT a.address, b.address AS other_address, CAST(levenshtein(a.plain, b.plain)
 FROM texts a JOIN texts b ON a.address < b.address AND abs(length(a.plain) - length(b.plain)) <= 2
 WHERE a.plain <> '' AND b.plain <> '' AND levenshtein(a.plain, b.plain) <= 2
 """
+
+DIMENSION_CHANGE_FEED_SQL = _merge_chain("inventory", 4) + "\nUNION ALL\n".join(
+    f"""SELECT {_ts(ts)} AS load_ts, CASE WHEN o.inventory_pk IS NULL THEN 'insert' ELSE 'close' END AS change, n.*
+FROM dim{k} n LEFT JOIN dim{k - 1} o ON n.inventory_pk = o.inventory_pk
+WHERE o.inventory_pk IS NULL OR o.is_active AND NOT n.is_active"""
+    for k, ts in enumerate(LOADS, start=1)
+)

@@ -156,17 +156,24 @@ def date_dimension(spark: SparkSession, start: str | _dt.date, nm: int) -> DataF
 
 # ----------------------------------------------------------------------- facts
 
+PAYMENT_GROUPS = ("payment_id", "payment_date_fk", "inventory_fk", "staff_fk")
+RENTAL_GROUPS = ("rental_id", "inventory_fk", "staff_fk", "rental_date_fk", "return_date_fk")
+
+
+def payment_sums(p: DataFrame) -> DataFrame:
+    """Payments with their fact keys, summed per group."""
+    return p.groupBy(*PAYMENT_GROUPS).agg(F.sum("amount").cast("decimal(7,2)").alias("amount"))
+
+
 def _sum_payments(p: DataFrame) -> DataFrame:
     """Payments with their fact keys, summed and numbered per group."""
-    groups = ["payment_id", "payment_date_fk", "inventory_fk", "staff_fk"]
-    fact = p.groupBy(*groups).agg(F.sum("amount").cast("decimal(7,2)").alias("amount"))
-    return assign_keys(fact, "payment_pk", groups).select(
+    return assign_keys(payment_sums(p), "payment_pk", PAYMENT_GROUPS).select(
         "payment_pk", "payment_id", "amount", "payment_date_fk", "inventory_fk", "staff_fk"
     )
 
 
-def _sum_rentals(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Rentals with their fact keys, joined with their payments, summed and numbered per group.
+def rental_sums(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rentals with their fact keys, joined with their payments, summed per group.
 
     Payments are pre-summed per rental, which gives the same groups without
     multiplying payment rows by versions.
@@ -176,12 +183,15 @@ def _sum_rentals(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataF
     )
     r = r.join(paid, "rental_id", "left")
     r = attach_date_key(r, calendar, "return_date", "return_date_fk", how="left")
-    groups = ["rental_id", "inventory_fk", "staff_fk", "rental_date_fk", "return_date_fk"]
-    fact = r.groupBy(*groups).agg(
+    return r.groupBy(*RENTAL_GROUPS).agg(
         F.sum(F.coalesce(F.col("_payments"), F.lit(1))).cast("smallint").alias("cnt"),
         F.sum("_paid").cast("decimal(7,2)").alias("amount"),
     )
-    return assign_keys(fact, "rental_pk", groups).select(
+
+
+def _sum_rentals(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rentals with their fact keys, joined with their payments, summed and numbered per group."""
+    return assign_keys(rental_sums(r, payment, calendar), "rental_pk", RENTAL_GROUPS).select(
         "rental_pk", "rental_id", "inventory_fk", "staff_fk", "rental_date_fk",
         "return_date_fk", "cnt", "amount",
     )
@@ -283,7 +293,7 @@ def rentals_in_time(
     ).select(*rental.columns, "rental_date_fk", "inventory_fks", "staff_fks", "reason")
 
 
-def _counted(events: DataFrame) -> DataFrame:
+def counted(events: DataFrame) -> DataFrame:
     """One row per counted event, valid disc version and valid employee version."""
     return (
         events.where(F.col("reason").isNull())
@@ -294,12 +304,12 @@ def _counted(events: DataFrame) -> DataFrame:
 
 def in_time_fact_payment(payments: DataFrame) -> DataFrame:
     """The payment fact over ``payments_in_time``."""
-    return _sum_payments(_counted(payments))
+    return _sum_payments(counted(payments))
 
 
 def in_time_fact_rental(rentals: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rental fact over ``rentals_in_time``."""
-    return _sum_rentals(_counted(rentals), payment, calendar)
+    return _sum_rentals(counted(rentals), payment, calendar)
 
 
 def set_aside(events: DataFrame, columns: list[str]) -> DataFrame:

@@ -10,6 +10,10 @@ holds it.  A run that stops midway leaves no manifest row, so its files are
 never read and a retry starts from the last complete state; nothing is
 overwritten or deleted.  One writer at a time is assumed.
 
+Two kinds of tables hold more than one run wrote.  A table in parts (one per
+month, say) takes each part from the newest run that wrote it, so a run
+rewrites only the parts it changes.  A log is all that any run added to it.
+
 All file access goes through Spark's readers and writers, so the root can
 be any Hadoop-compatible path shared by the cluster.
 """
@@ -19,7 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -126,6 +130,24 @@ class Warehouse:
         rows = self.manifest().where(F.array_contains("tables", name)).select("seq", "run_dir").orderBy("seq").collect()
         return [(r["seq"], self._read(f"{self.root}/{r['run_dir']}/{name}")) for r in rows]
 
+    def log(self, name: str, schema: str | T.StructType, after: int = 0) -> DataFrame:
+        """All rows that committed runs wrote to ``name``, of runs numbered over ``after``."""
+        rows = self.manifest().where(F.array_contains("tables", name) & (F.col("seq") > after)).select("run_dir").collect()
+        return self._read_all([f"{self.root}/{r['run_dir']}/{name}" for r in rows], schema)
+
+    def parts(self, name: str, schema: str | T.StructType, values: Collection | None = None) -> DataFrame:
+        """The newest parts of ``name`` as one table; with ``values``, only the parts of these values."""
+        wanted = None if values is None else {str(v) for v in values}
+        paths = [
+            f"{self.root}/{run_dir}/{part}"
+            for part, run_dir in self._locations().items()
+            if part.startswith(f"{name}/") and (wanted is None or part.rpartition("=")[2] in wanted)
+        ]
+        return self._read_all(paths, schema)
+
+    def _read_all(self, paths: list[str], schema: str | T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def begin(self, label: str, run_ts=None) -> Run:
         """Start a run; nothing it writes is visible until ``commit``."""
         return Run(self, self.next_seq(), label, run_ts)
@@ -158,6 +180,18 @@ class Run:
             self.warehouse._schemas[self.path(name)] = df.schema
         return self.warehouse._read(self.path(name))
 
+    def write_parts(self, name: str, df: DataFrame, by: str, values: Collection) -> None:
+        """Replace the parts of ``name`` for ``values`` of column ``by`` with the rows of ``df``.
+
+        Values without rows leave an empty part.  All other parts stay as they are.
+        """
+        df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(self.path(name))
+        stored = self.spark.read.schema(df.schema).parquet(self.path(name)).select(by).distinct().collect()
+        for value in set(values) - {r[by] for r in stored}:
+            df.drop(by).limit(0).write.parquet(f"{self.path(name)}/{by}={value}")
+        with self._lock:
+            self.written += [f"{name}/{by}={value}" for value in values]
+
     def counting(self, label: str, df: DataFrame, **counts: Column) -> DataFrame:
         """``df``, whose ``rows`` and other aggregates are counted while it is written (see ``counted``).
 
