@@ -45,6 +45,16 @@ def parse_ntz(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(value))
 
 
+def utc_instant(col: str) -> Column:
+    """The instant at which a clock in UTC shows the wall-clock time ``col``.
+
+    Watermarks need a TIMESTAMP; a plain cast would depend on the session time zone.
+    """
+    minutes = (F.unix_date(F.to_date(col)).cast("bigint") * 24 + F.hour(col)) * 60 + F.minute(col)
+    seconds = F.date_part(F.lit("SECOND"), F.col(col))  # with microseconds
+    return F.timestamp_micros(minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint"))
+
+
 def date_key(col: Column | str) -> Column:
     """yyyymmdd integer key of the day a date or timestamp falls on."""
     c = F.col(col) if isinstance(col, str) else col

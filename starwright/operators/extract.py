@@ -20,7 +20,7 @@ from starwright.functions.common import LOW, ntz, parse_ntz
 from starwright.sources.rules import WATERMARK_LOG_SCHEMA, StagingTable
 
 
-def _passes(table: StagingTable, source_columns: list[str]) -> Column:
+def passes(table: StagingTable, source_columns: list[str]) -> Column:
     """A row passes every rule: a conjunction the Parquet reader can push down."""
     cond = F.lit(True)
     for kind, c in table.rule_order(source_columns):
@@ -33,12 +33,12 @@ def _passes(table: StagingTable, source_columns: list[str]) -> Column:
 
 def valid_rows(src: DataFrame, table: StagingTable, keep: Sequence[str] = ()) -> DataFrame:
     """The staged projection (plus ``keep``) of the rows of ``src`` that break no rule."""
-    return src.where(_passes(table, src.columns)).select(*table.columns, *keep)
+    return src.where(passes(table, src.columns)).select(*table.columns, *keep)
 
 
 def quarantined_rows(src: DataFrame, table: StagingTable, table_name: str) -> DataFrame:
     """One row per rejected source row: table, the row's id and its first broken rule."""
-    return src.where(~_passes(table, src.columns)).select(
+    return src.where(~passes(table, src.columns)).select(
         F.lit(table_name).alias("table_name"),
         F.col(table.key).cast("bigint").alias("row_id"),
         table.reason(src.columns).alias("reason"),

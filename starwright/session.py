@@ -18,6 +18,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def warehouse_conf(input_bytes: int, total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
     """Spark settings for loading ``input_bytes`` of raw tables on ``total_cores`` cores."""
@@ -32,9 +34,7 @@ def warehouse_conf(input_bytes: int, total_cores: int, target_partition_mb: int
         "spark.sql.files.maxPartitionBytes": str(min(target, 512 * 1024 * 1024)),
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     }
 
 
@@ -46,6 +46,13 @@ def configure(spark: SparkSession, input_bytes: int, total_cores: int | None = N
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams keep large state in RocksDB, unless the session names another store."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider, None) is None:
+        spark.conf.set(provider, ROCKSDB)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a local session without one gets a fresh one.
 

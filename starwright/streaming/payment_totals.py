@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.plans.warehouse import Warehouse
+from starwright.session import keep_state_on_disk
 
 PAYMENT_COLUMNS = ("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
 
@@ -42,12 +43,7 @@ def start_daily_totals(
     stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the totals stream; ``checkpoint`` keeps its progress and state across restarts."""
-    spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+    keep_state_on_disk(stream.sparkSession)
     writer = (
         daily_totals(stream)
         .writeStream.outputMode("complete")
