@@ -214,5 +214,5 @@ def _in_slice(
 
 def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without those that hold a benchmark item; all columns and other rows stay."""
-    leaked = find_items(docs, items, id_col=id_col, **options).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(id_col).eqNullSafe(F.col("_leaked")), "left_anti")
+    leaked = find_items(docs, items, id_col=id_col, **options).select(F.col(id_col).alias("id")).distinct()
+    return docs.alias("doc").join(leaked.alias("leaked"), F.col(f"doc.`{id_col}`").eqNullSafe(F.col("leaked.id")), "left_anti")

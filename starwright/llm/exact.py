@@ -52,11 +52,11 @@ def without_copies(
     rows = docs.select(
         F.unhex(F.md5(text)).alias("_hash"),
         text.alias("_text"),
-        F.struct(*[F.col(f"`{c}`") for c in others], F.col(text_col).isNull().alias("_no_text")).alias("_row"),
+        F.struct(F.struct(*[F.col(f"`{c}`") for c in others]).alias("of"), F.col(text_col).isNull().alias("no_text")).alias("_row"),
     )
     # ids that are null come last, whichever end is kept
-    rank = F.struct(F.col(f"_row.`{id_col}`").isNull() if keep == "smallest" else F.col(f"_row.`{id_col}`").isNotNull(),
-                    F.col(f"_row.`{id_col}`"))
+    rank = F.struct(F.col(f"_row.of.`{id_col}`").isNull() if keep == "smallest" else F.col(f"_row.of.`{id_col}`").isNotNull(),
+                    F.col(f"_row.of.`{id_col}`"))
     kept = rows.groupBy("_hash", "_text").agg(chosen("_row", rank).alias("_row"))
-    back = {text_col: F.when(~F.col("_row._no_text"), F.col("_text"))}
-    return kept.select(*[back.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    back = {text_col: F.when(~F.col("_row.no_text"), F.col("_text"))}
+    return kept.select(*[back.get(c, F.col(f"_row.of.`{c}`")).alias(c) for c in docs.columns])

@@ -3,7 +3,10 @@
 Each source gets a target number of words.  All its documents expect
 ``target / source words`` copies.  The expected copies are summed in a fixed
 order within the source, one offset is added, and a document is taken once for
-each whole number that the running sum crosses at it.
+each whole number that the running sum crosses at it.  Any offset serves a
+large source.  In a small one, a single long document can decide the total, so
+each source tries some offsets, each with some orders, and uses what comes
+nearest to its target.
 
 The running sum needs each document's rank in its source.  A source can hold
 a third of all documents, so no task sorts a whole source: documents fall into
@@ -15,12 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+OFFSETS = 8
+STEPS = (1, 3, 7, 11, 13, 17, 19, 23)  # an order takes every first, third, ... document in turn, around the source
 
 
 def source_targets(
@@ -82,9 +87,21 @@ def mixed_copies(
     words may be taken like any other and adds nothing.  Rows that repeat an id
     are sampled one by one, each in its own place.  Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    return _sampled(_sizes(docs, id_col, text_col, source_col), weights, most, share, offset, spread).select(
+        F.col("_id").alias(id_col), "size", "source_size", "target", "copies"
+    )
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), size.alias("_size"))
+    return docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), size.alias("_size"))
+
+
+def _sampled(
+    rows: DataFrame, weights: Sequence[float], most: int, share: float, offset: float, spread: int
+) -> DataFrame:
+    """``_id, _source, size, source_size, target, copies`` for rows of ``_id, _source, _size``."""
+    checkpoint_root(rows.sparkSession)
     rows = rows.select(
         "*",
         F.floor(F.log2(F.col("_size") + 1)).cast("int").alias("_class"),
@@ -94,10 +111,14 @@ def mixed_copies(
     stratum = ["_source", "_class", "_part"]
     counts = rows.groupBy(*stratum).agg(F.count(F.lit(1)).alias("_n"), F.sum("_size").alias("_words"))
     earlier = Window.partitionBy("_source").orderBy("_class", "_part")
-    before = counts.select(*stratum, (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    before = counts.select(
+        *stratum,
+        (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("_source")).alias("_docs"),
+    )
     targets = source_targets(counts.groupBy("_source").agg(F.sum("_words").alias("source_size")), weights, most, share)
     plan = before.alias("b").join(targets.alias("t"), F.col("b._source").eqNullSafe(F.col("t._source"))).select(
-        *[F.col(f"b.{c}").alias(f"_s{c}") for c in stratum], "_before", "source_size", "_target", "_copies"
+        *[F.col(f"b.{c}").alias(f"_s{c}") for c in stratum], "_before", "_docs", "source_size", "_target", "_copies"
     )
     # sizes rise in one stratum and fall in the next, so neighbours in the running sum are alike
     upward = F.when(F.col("_part") % 2 == 0, F.col("_size")).otherwise(-F.col("_size"))
@@ -106,22 +127,56 @@ def mixed_copies(
     same = F.col("_source").eqNullSafe(F.col("_s_source"))
     for c in ("_class", "_part"):
         same = same & (F.col(c) == F.col(f"_s{c}"))
-    start = F.lit(round(offset * 65536) % 65536 / 65536)  # few binary digits: the sums below stay exact for whole copies
-    rank = F.col("_before") + F.col("_place")
-    crossed = F.floor(start + rank * F.col("_copies")) - F.floor(start + (rank - 1) * F.col("_copies"))
-    return ranked.join(plan, same).select(
-        F.col("_id").alias(id_col),
+    placed = ranked.join(plan, same).select(
+        "_id", "_source", "_size", "_docs", "source_size", "_target", "_copies", (F.col("_before") + F.col("_place") - 1).alias("_rank")
+    ).checkpoint()
+
+    def crossed(step: Column, start: Column) -> Column:
+        """Whole numbers that the running sum crosses at a document."""
+        # steps are prime, so they visit each document once unless they divide the number of documents
+        rank = F.when(F.col("_docs") % step == 0, F.col("_rank")).otherwise(F.col("_rank") * step % F.col("_docs"))
+        return F.least(F.floor(start + (rank + 1) * F.col("_copies")) - F.floor(start + rank * F.col("_copies")), F.lit(most)).cast("long")
+
+    # few binary digits: the sums stay exact for whole copies
+    starts = [round((offset + k / OFFSETS) * 65536) % 65536 / 65536 for k in range(OFFSETS)]
+    tries = [(F.lit(step), F.lit(start)) for step in STEPS for start in starts]
+    totals = placed.groupBy("_source").agg(
+        F.first("_target").alias("_target"), *[F.sum(F.col("_size") * crossed(*t)).alias(f"_{k}") for k, t in enumerate(tries)]
+    )
+    # of equally good tries, the first
+    results = [
+        F.struct(F.abs(F.col(f"_{k}") - F.col("_target")), F.lit(k), step.alias("step"), start.alias("start"))
+        for k, (step, start) in enumerate(tries)
+    ]
+    chosen = totals.select(F.col("_source").alias("_of"), F.least(*results).alias("_best"))
+    return placed.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).select(
+        "_id",
+        "_source",
         F.col("_size").alias("size"),
         "source_size",
         F.col("_target").alias("target"),
-        F.least(crossed, F.lit(most)).cast("long").alias("copies"),
+        crossed(F.col("_best.step"), F.col("_best.start")).alias("copies"),
     )
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with each row as often as ``mixed_copies`` takes its id (ids must be unique)."""
-    taken = mixed_copies(docs, id_col=id_col, **options).where("copies > 0")
-    taken = taken.select(F.col(id_col).alias("_taken"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return docs.join(taken.select("_taken"), F.col(id_col).eqNullSafe(F.col("_taken"))).select(
-        *[docs[f"`{c}`"] for c in docs.columns]
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[float] = (5, 2, 1),
+    most: int = 3,
+    share: float = 1.0,
+    offset: float = 0.37,
+    spread: int = 32,
+) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it (see ``mixed_copies``); all columns stay.
+
+    Rows of a source that repeat an id are taken or left together.
+    """
+    sizes = _sizes(docs, id_col, text_col, source_col).groupBy("_id", "_source").agg(F.sum("_size").alias("_size"))
+    taken = _sampled(sizes, weights, most, share, offset, spread).where("copies > 0").select(
+        F.col("_id").alias("id"), F.col("_source").alias("source"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     )
+    same = F.col(f"doc.`{id_col}`").eqNullSafe(F.col("taken.id")) & F.col(f"doc.`{source_col}`").eqNullSafe(F.col("taken.source"))
+    return docs.alias("doc").join(taken.alias("taken"), same).select("doc.*")

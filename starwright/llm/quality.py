@@ -166,13 +166,14 @@ def quality_scores(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id
 
 
 def good_documents(docs: DataFrame, model: AttentionModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``least`` or more, unchanged."""
+    """The rows of ``docs`` whose text scores ``least`` or more, unchanged; rows that repeat are judged alike."""
+    place = docs.columns.index(text_col)
+    numbered = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])  # any name may stand in ``docs``
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index(text_col)
             for lo, hi in slices(batch[place]):
                 part = batch.slice(lo, hi - lo)
                 yield part.filter(pa.array(model.scores(*passages(part[place])) >= least))
 
-    return docs.mapInArrow(chosen, docs.schema)
+    return numbered.mapInArrow(chosen, numbered.schema).toDF(*docs.columns)

@@ -327,5 +327,5 @@ def similar_groups(
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document, that of the smallest id, for each group of similar ones; all columns stay."""
     groups = similar_groups(docs, id_col=id_col, **options)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    return docs.alias("doc").join(dropped.alias("dropped"), F.col(f"doc.`{id_col}`") == F.col("dropped.id"), "left_anti")
