@@ -826,3 +826,8 @@ def distinct_customers_any_period(spark: SparkSession, source_dir: str) -> DataF
 def addresses_written_two_ways(spark: SparkSession, source_dir: str) -> DataFrame:
     """Address texts that were probably entered twice in different spellings."""
     return audits.addresses_written_two_ways(_staged(spark, source_dir, "address"))
+
+
+def peak_discs_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most discs of each film ever out at one time, against the discs owned then."""
+    return reports.peak_discs_out(_staged(spark, source_dir, "rental"), dim_inventory_history(spark, source_dir))

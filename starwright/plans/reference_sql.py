@@ -928,3 +928,21 @@ FROM dim{k} n LEFT JOIN dim{k - 1} o ON n.inventory_pk = o.inventory_pk
 WHERE o.inventory_pk IS NULL OR o.is_active AND NOT n.is_active"""
     for k, ts in enumerate(LOADS, start=1)
 )
+
+# The peak falls on the start of a rental, so every start counts the rentals that hold it.
+PEAK_DISCS_OUT_SQL = f"""
+WITH i AS ({DIM_INVENTORY_HISTORY_SQL}),
+r AS (SELECT *, lead(rental_date) OVER (PARTITION BY inventory_id ORDER BY rental_date, rental_id) AS next FROM ({VALID_RENTAL})),
+o AS (SELECT rental_id, inventory_id, rental_date AS s,
+             CASE WHEN return_date IS NULL OR next < return_date THEN next ELSE return_date END AS e FROM r),
+f AS (SELECT DISTINCT o.rental_id, i.film_id, o.s, coalesce(o.e, {HIGH}) AS e FROM o JOIN i ON o.inventory_id = i.inventory_id
+       AND i.effective_date_from <= o.s AND o.s < i.effective_date_to WHERE o.e IS NULL OR o.e > o.s),
+c AS (SELECT a.film_id, a.s, count(*) AS n FROM (SELECT DISTINCT film_id, s FROM f) a
+      JOIN f b ON a.film_id = b.film_id AND b.s <= a.s AND a.s < b.e GROUP BY ALL),
+p AS (SELECT film_id, n AS peak_out, s AS peak_from FROM c
+      QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY n DESC, s) = 1)
+SELECT film_id, peak_out, peak_from,
+       (SELECT count(DISTINCT inventory_id) FROM i WHERE i.film_id = p.film_id
+         AND i.effective_date_from <= p.peak_from AND p.peak_from < i.effective_date_to) AS discs_owned
+FROM p
+"""

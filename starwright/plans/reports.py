@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.common import month_of_date_key, ntz, yyyymm
+from starwright.operators.facts import version_lists, versions_at
 from starwright.operators.overlap import shared_members
 from starwright.operators.ranking import rank_desc_within
 
@@ -402,3 +403,58 @@ def revenue_at_every_level(
         .agg(F.sum("row.amount").cast(MONEY).alias("revenue"), F.sum("row.payments").alias("payments"))
         .select("group.*", "revenue", "payments")
     )
+
+
+def _ends(rental: DataFrame) -> DataFrame:
+    """Rentals with their ``end``: the return, or the disc's next rental if that comes first; NULL if neither is known.
+
+    The next rental is looked up within the disc's month and else among the
+    first rentals of its months, so a disc with very many rentals is spread
+    over tasks.
+    """
+    rows = rental.select("rental_id", "inventory_id", "rental_date", "return_date", yyyymm("rental_date").alias("month"))
+    in_month = Window.partitionBy("inventory_id", "month").orderBy("rental_date", "rental_id")
+    months = rows.groupBy("inventory_id", "month").agg(F.min("rental_date").alias("first"))
+    later = months.select(
+        "inventory_id", "month", F.lead("first").over(Window.partitionBy("inventory_id").orderBy("month")).alias("later")
+    )
+    found = rows.withColumn("next", F.lead("rental_date").over(in_month)).join(later, ["inventory_id", "month"])
+    # least() ignores NULLs
+    return found.withColumn("end", F.least("return_date", F.coalesce("next", "later"))).drop("month", "next", "later")
+
+
+def peak_discs_out(rental: DataFrame, dim_inventory: DataFrame) -> DataFrame:
+    """Per film, the most discs out at one time, since when, and the discs owned then.
+
+    A rental counts for each film that its disc held when it began, from its
+    date until just before its end (see ``_ends``).  Starts and ends are summed
+    per film and moment; running sums within a film's month continue from the
+    totals of its earlier months, so a popular film is spread over tasks.
+    """
+    held = version_lists(dim_inventory, "inventory_id", "film_id", "versions")
+    out = _ends(rental).where("end is null or end > rental_date").join(held, "inventory_id")
+    out = out.select("rental_date", "end", F.explode(F.array_distinct(versions_at("versions", "rental_date"))).alias("film_id"))
+    step = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).cast("bigint").alias("discs"))
+    steps = out.select("film_id", F.explode(F.array(step("rental_date", 1), step("end", -1))).alias("step")).select("film_id", "step.*")
+    moments = steps.where("at is not null").groupBy("film_id", "at", yyyymm("at").alias("month")).agg(F.sum("discs").alias("discs"))
+
+    earlier_months = Window.partitionBy("film_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.groupBy("film_id", "month").agg(F.sum("discs").alias("discs")).select(
+        "film_id", "month", F.coalesce(F.sum("discs").over(earlier_months), F.lit(0)).alias("before")
+    )
+    so_far = F.sum("discs").over(Window.partitionBy("film_id", "month").orderBy("at"))
+    counted = moments.withColumn("so_far", so_far).join(before, ["film_id", "month"])
+    # the highest count, and of its moments the first
+    best = F.min(F.struct((-(F.col("before") + F.col("so_far"))).alias("out"), "at"))
+    peaks = counted.groupBy("film_id").agg(best.alias("peak")).select(
+        "film_id", (-F.col("peak.out")).alias("peak_out"), F.col("peak.at").alias("peak_from")
+    )
+    owned = (
+        dim_inventory.join(peaks, "film_id")
+        .where("effective_date_from <= peak_from and peak_from < effective_date_to")
+        .groupBy("film_id")
+        .agg(F.count_distinct("inventory_id").alias("discs_owned"))
+    )
+    return peaks.where("peak_out > 0").join(owned, "film_id", "left").select(
+        "film_id", "peak_out", "peak_from", F.coalesce("discs_owned", F.lit(0)).alias("discs_owned")
+    )

@@ -80,6 +80,7 @@ CASES = {
     "dim_inventory_resync": (jobs.dim_inventory_resync, sql.DIM_INVENTORY_RESYNC_SQL),
     "dimension_change_feed": (jobs.dimension_change_feed, sql.DIMENSION_CHANGE_FEED_SQL),
     "facts_refresh_after_changes": (jobs.facts_refresh_after_changes, sql.FACTS_REFRESH_AFTER_CHANGES_SQL),
+    "peak_discs_out": (jobs.peak_discs_out, sql.PEAK_DISCS_OUT_SQL),
     "load_run_summary": (jobs.load_run_summary, sql.LOAD_RUN_SUMMARY_SQL),
     "revenue_at_every_level": (jobs.revenue_at_every_level, sql.REVENUE_AT_EVERY_LEVEL_SQL),
     "addresses_written_two_ways": (jobs.addresses_written_two_ways, sql.ADDRESSES_WRITTEN_TWO_WAYS_SQL),
