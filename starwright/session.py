@@ -47,10 +47,18 @@ def configure(spark: SparkSession, input_bytes: int, total_cores: int | None = N
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
-    """Let streams keep large state in RocksDB, unless the session names another store."""
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(provider, None) is None:
-        spark.conf.set(provider, ROCKSDB)
+    """Let streams keep large state in RocksDB, unless the session sets it otherwise.
+
+    A stream has a store for each shuffle partition, four for a join; they take
+    disk space as they need it instead of some 20 MB each in advance.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
