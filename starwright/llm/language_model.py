@@ -1,24 +1,27 @@
-"""Word bigram model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram model with interpolated modified Kneser-Ney smoothing.
 
-Counting is one Spark job.  Tasks count the pairs of neighbouring words of
-their texts and send them, in blocks, to the hash range that owns each pair.
-There the sums are final: the range writes its pairs as one sorted array of
-hashes and passes on what smoothing needs to know about each word.  A second
-exchange, by word, adds that up and writes sorted arrays of words.
+Counting is one Spark job.  Tasks count the runs of ``order`` neighbouring
+words of their texts and send them, in blocks, to the hash range that owns each
+run.  There the sums are final: the range writes its runs as one sorted array
+of hashes and passes on what smoothing needs to know about the runs that are one
+word shorter.  One exchange for each length, down to single words, adds that up
+and writes sorted arrays in the same way.
 
 The arrays lie in the shared checkpoint folder.  Scoring tasks map them into
 memory, so the operating system loads only what lookups touch and shares it
-between the workers of a machine.  Nothing of the model but its file names and
-a few totals passes through the driver.
+between the workers of a machine.  A worker keeps its maps for its later tasks.
+Nothing of the model but its file names and a few totals passes through the
+driver.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,61 +33,78 @@ from pyspark.sql import functions as F
 from starwright.llm.words import U64, bucket_count, bucket_edges, mixed, packed, slices, unpacked, words_of
 from starwright.session import checkpoint_root
 
-# Words and pairs are known by the upper 48 bits of a hash; the rest of an entry is free for a count.
+# Words and runs of words are known by the upper 48 bits of a hash; the rest of an entry is free for a count.
 LOW = U64(0xFFFF)
 END, BEGIN = U64(1 << 16), U64(2 << 16)
+EXACT = 1 << 15
 PENDING = 4_000_000  # tokens that a task counts before it sends a block
 
 
 class Model(NamedTuple):
     """Where the arrays are, and the totals that smoothing needs."""
 
-    pairs: list[tuple[str, int]]  # file and number of entries of each hash range, in order
-    words: list[tuple[str, int]]
+    files: list[list[tuple[str, int]]]  # for runs of 1, 2, ... words: file and number of entries of each hash range
+    discounts: list[tuple[float, ...]]  # for runs of 1, 2, ... words: what runs counted once, twice, more often give up
     tokens: int
     vocabulary: int
-    distinct_pairs: int
-    pair_discounts: tuple[float, ...]  # for pairs seen once, twice, more often
-    word_discounts: tuple[float, ...]  # for words with one, two, more different predecessors
+    preceded: int  # sum over all words of their different predecessors
     unseen: float  # probability mass left for any word
-    texts: int
 
 
 def _code(counts: np.ndarray) -> np.ndarray:
-    """Counts from 0 on in 16 bits: exact up to some hundreds, then within 0.04 %."""
-    return np.where(counts > 0, 1 + np.rint(1024 * np.log2(np.maximum(counts, 1))), 0).astype(np.uint16)
+    """Counts from 0 on in 16 bits: exact below 32,768, then within 0.06 %."""
+    large = EXACT + np.rint(680 * (np.log2(np.maximum(counts, EXACT)) - 15))
+    return np.where(counts < EXACT, counts, large).astype(np.uint16)
 
 
 def _count(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, np.rint(np.exp2((codes.astype(float) - 1) / 1024)), 0)
+    codes = codes.astype(float)
+    return np.where(codes < EXACT, codes, np.rint(np.exp2((codes - EXACT) / 680 + 15)))
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order and the sums of their values."""
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes."""
+    keys = grams[:, 0]
+    for k in range(1, grams.shape[1]):
+        keys = mixed(keys * U64(0x9E3779B97F4A7C15) + grams[:, k])
+    return keys
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where each distinct key begins in it."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], *[np.add.reduceat(v[order], first) if len(first) else v for v in values]
+    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token (words, then one end per text), what precedes it, and where each text begins."""
+def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token (words, then one end per text) behind the ``order`` - 1 before it, and where each text begins."""
     w = words_of(texts, lower=True)
     tokens = np.full(len(w.hashes) + len(texts), END)
     tokens[np.arange(len(w.hashes)) + w.text_of_word] = w.hashes & ~LOW
     first = w.first[:-1] + np.arange(len(texts))
-    before = np.roll(tokens, 1)
-    before[first] = BEGIN
-    return tokens, before, first
+    place = np.arange(len(tokens)) - np.repeat(first, np.diff(np.append(first, len(tokens))))
+    grams = np.full((len(tokens), order), BEGIN)
+    for k in range(order):
+        inside = place >= k
+        grams[inside, order - 1 - k] = np.roll(tokens, k)[inside]
+    return grams, first
+
 
+def _fields(length: int, order: int) -> list[type]:
+    """What a file holds of each run: its hash and count; as a context, its total and how many words follow once,
+    twice, more often; of single words first how often they were seen."""
+    return [U64, *[np.int64] * (length == 1), *[np.int64, *[np.uint16] * 3] * (length < order)]
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mixed(before * U64(0x9E3779B97F4A7C15) + tokens)
+
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address; Hadoop's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def _save(folder: str, arrays: list[np.ndarray]) -> str:
     """Write arrays one after the other to a new file; a repeated task writes another one."""
-    store, path = fs.FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}")
+    store, path = _store(f"{folder}/{uuid.uuid4().hex}")
     store.create_dir(os.path.dirname(path))
     with store.open_output_stream(path) as out:
         for a in arrays:
@@ -94,7 +114,7 @@ def _save(folder: str, arrays: list[np.ndarray]) -> str:
 
 def _mapped(uri: str) -> np.ndarray:
     """The bytes of a file, mapped into memory; a file of a remote store is first copied to this machine."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = _store(uri)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.empty(0, np.uint8)
     with tempfile.TemporaryFile() as copy:  # its space is freed when the worker lets go of the map
@@ -112,166 +132,159 @@ def _discounts(n: np.ndarray) -> tuple[float, ...]:
     return tuple(float(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.05), k + 1)) for k in range(3))
 
 
-def fit(docs: DataFrame, text_col: str = "text") -> Model:
+def fit(docs: DataFrame, text_col: str = "text", order: int = 2) -> Model:
     """Count all texts of ``docs`` and write the model's arrays to the checkpoint folder.
 
-    A null text counts as empty: it has an end and nothing else.  Repeated rows count each time.
+    A word is predicted from the ``order`` - 1 (at least one) before it.  A null
+    text counts as empty: it has an end and nothing else.  Repeated rows count
+    each time.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
-    folder = f"{checkpoint_root(spark)}/bigrams-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/ngrams-{uuid.uuid4().hex}"
     if "://" not in folder and not folder.startswith("file:"):
         folder = f"file://{folder}"
     folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
     ranges = bucket_count(spark)
-    word_ranges = max(1, ranges // 8)  # far fewer words than pairs
+    ranges_of = lambda length: ranges if length > 1 else max(1, ranges // 8)  # there are far fewer single words
+
+    def cut(grams: np.ndarray, stats: np.ndarray, keys: np.ndarray) -> pa.Table:
+        """Rows in the order of their keys as one block for each hash range."""
+        edges = bucket_edges(keys, ranges_of(grams.shape[1]))
+        full = np.flatnonzero(np.diff(edges))
+        blobs = lambda f, a: pa.array([f(a[edges[b] : edges[b + 1]]) for b in full], pa.binary())
+        return pa.table({"range": pa.array(full, pa.int32()), "grams": blobs(packed, grams), "stats": blobs(np.ndarray.tobytes, stats)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[tuple[np.ndarray, np.ndarray]] = []
+        pending: list[np.ndarray] = []
 
-        def block() -> pa.RecordBatch:
-            before, tokens = (np.concatenate(x) for x in zip(*pending, strict=True))
+        def block() -> list[pa.RecordBatch]:
+            grams = np.concatenate(pending)
             pending.clear()
-            keys = _pair_keys(before, tokens)
-            order = np.argsort(keys)
-            keys = keys[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            counts = np.diff(np.append(first, len(keys))).astype(np.uint32)
-            before, tokens = before[order][first], tokens[order][first]
-            edges = bucket_edges(keys[first], ranges)
-            full = np.flatnonzero(np.diff(edges))
-            cut = lambda f, a: pa.array([f(a[edges[b] : edges[b + 1]]) for b in full], pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), cut(packed, before), cut(packed, tokens), cut(np.ndarray.tobytes, counts)],
-                ["range", "before", "tokens", "counts"],
-            )
+            keys = _keys(grams)
+            by_key, first = _distinct(keys)
+            times = np.diff(np.append(first, len(keys))).astype(np.uint32)
+            one = by_key[first]
+            return cut(grams[one], times, keys[one]).to_batches()
 
         for batch in batches:
             for lo, hi in slices(batch[0]):
-                tokens, before, _ = _tokens(batch[0].slice(lo, hi - lo))
-                pending.append((before, tokens))
-                if sum(len(x) for _, x in pending) >= PENDING:
-                    yield block()
+                pending.append(_grams(batch[0].slice(lo, hi - lo), order)[0])
+                if sum(map(len, pending)) >= PENDING:
+                    yield from block()
         if pending:
-            yield block()
+            yield from block()
 
     passed = pa.schema(
-        [("range", pa.int32()), ("path", pa.string()), ("size", pa.int64()), ("totals", pa.binary()),
-         ("words", pa.binary()), ("stats", pa.binary())]
+        [("range", pa.int32()), ("grams", pa.binary()), ("stats", pa.binary()),
+         ("path", pa.string()), ("size", pa.int64()), ("totals", pa.binary())]
     )
 
-    def join_pairs(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
-        before, tokens = unpacked(blocks["before"].to_pylist()), unpacked(blocks["tokens"].to_pylist())
-        counts = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint32).astype(np.int64)
-        keys = _pair_keys(before, tokens)
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        counts = np.add.reduceat(counts[order], first)
-        before, tokens = before[order][first], tokens[order][first]
-        path = _save(folder, [(keys[first] & ~LOW) | _code(counts).astype(U64)])
-        one = np.ones(len(first), np.int64)
-        none = np.zeros(len(first), np.int64)
-        # per word: occurrences, different predecessors, different followers seen once, twice, more often
-        seen = [np.where(np.minimum(counts, 3) == k, 1, 0) for k in (1, 2, 3)]
-        words, *stats = _summed(
-            np.concatenate([tokens, before]),
-            *[np.concatenate(x) for x in ((counts, none), (one, none), *((none, s) for s in seen))],
-        )
-        edges = bucket_edges(words, word_ranges)
-        table = np.stack(stats, 1)
-        rows = [
-            {"range": b, "words": packed(words[edges[b] : edges[b + 1]]), "stats": table[edges[b] : edges[b + 1]].tobytes()}
-            for b in np.flatnonzero(np.diff(edges))
-        ]
-        totals = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
-        rows.append({"range": -1 - key[0].as_py(), "path": path, "size": len(first), "totals": totals.tobytes()})
-        return pa.Table.from_pylist(rows, passed)
-
-    def join_words(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
-        if key[0].as_py() < 0:  # the note about a file of pairs
-            return blocks
-        table = np.frombuffer(b"".join(blocks["stats"].to_pylist()), np.int64).reshape(-1, 5)
-        words, seen, preceded, *followed = _summed(unpacked(blocks["words"].to_pylist()), *table.T)
-        path = _save(folder, [words, seen.astype(np.int64), *[_code(x) for x in (preceded, *followed)]])
-        ends = int(seen[words == END].sum())
-        totals = np.array([*np.bincount(np.minimum(preceded, 5), minlength=6)[1:], seen.sum(), (seen > 0).sum(), ends])
-        note = {"range": key[0].as_py(), "path": path, "size": len(words), "totals": totals.astype(np.int64).tobytes()}
-        return pa.Table.from_pylist([note], passed)
-
-    layout = "range int, path string, size long, totals binary, words binary, stats binary"
-    notes = (
-        docs.select(F.col(text_col))
-        .mapInArrow(count, "range int, before binary, tokens binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(join_pairs, layout)
-        .groupBy("range")
-        .applyInArrow(join_words, layout)
-        .select("range", "path", "size", "totals")
-        .collect()  # one short row for each file
-    )
-    pairs = {-1 - r["range"]: r for r in notes if r["range"] < 0}
-    words = {r["range"]: r for r in notes if r["range"] >= 0}
-    total = lambda found, n: sum((np.frombuffer(r["totals"], np.int64) for r in found.values()), np.zeros(n, np.int64))
-    of_pairs, of_words = total(pairs, 5), total(words, 8)
-    discounts = _discounts(of_words)
-    distinct = int(of_pairs.sum())
-    spread = discounts[0] * of_words[0] + discounts[1] * of_words[1] + discounts[2] * of_words[2:5].sum()
-    listed = lambda found, n: [(found[b]["path"], found[b]["size"]) if b in found else ("", 0) for b in range(n)]
-    return Model(
-        listed(pairs, ranges), listed(words, word_ranges), int(of_words[5]), int(of_words[6]), distinct,
-        _discounts(of_pairs), discounts, float(spread / distinct) if distinct else 1.0, int(of_words[7]),
-    )
+    def joined(length: int) -> Callable[[tuple[pa.Scalar], pa.Table], pa.Table]:
+        def join(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
+            owned = key[0].as_py()
+            if owned < 0:  # notes about files of longer runs
+                return blocks
+            grams = unpacked(blocks["grams"].to_pylist()).reshape(-1, length)
+            blob = b"".join(blocks["stats"].to_pylist())
+            # seen, different predecessors; as a context: total, followed by words counted once, twice, more often
+            stats = np.frombuffer(blob, np.uint32).astype(np.int64)[:, None] if length == order else np.frombuffer(blob, np.int64).reshape(-1, 6)
+            keys = _keys(grams)
+            by_key, first = _distinct(keys)
+            stats = np.add.reduceat(stats[by_key], first, axis=0)
+            grams, keys = grams[by_key[first]], keys[by_key[first]]
+            seen, counts = stats[:, 0], stats[:, 0 if length == order else 1]
+            columns = [(keys & ~LOW) | _code(counts).astype(U64), *[seen] * (length == 1)]
+            if length < order:
+                columns += [stats[:, 2], *map(_code, stats[:, 3:].T)]
+            totals = [*np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum(), seen.sum(), (seen > 0).sum()]
+            note = {"range": -1 - (length - 1) * ranges - owned, "path": _save(folder, columns), "size": len(keys)}
+            notes = pa.Table.from_pylist([note | {"totals": np.array(totals, np.int64).tobytes()}], passed)
+            if length == 1:
+                return notes
+            known = counts > 0  # others only begin texts
+            grams, seen, counts = grams[known], seen[known], counts[known]
+            shorter = np.concatenate([grams[:, 1:], grams[:, :-1]])
+            facts = np.zeros((len(shorter), 6), np.int64)
+            facts[: len(grams), 0], facts[: len(grams), 1] = seen, 1
+            facts[len(grams) :, 2] = counts
+            facts[np.arange(len(grams)) + len(grams), 2 + np.minimum(counts, 3)] = 1
+            keys = _keys(shorter)
+            by_key, first = _distinct(keys)
+            one = by_key[first]
+            sums = np.add.reduceat(facts[by_key], first, axis=0) if len(first) else facts
+            return pa.concat_tables([notes, cut(shorter[one], sums, keys[one])], promote_options="default")
+
+        return join
+
+    layout = "range int, grams binary, stats binary, path string, size long, totals binary"
+    found = docs.select(F.col(text_col)).mapInArrow(count, "range int, grams binary, stats binary")
+    for length in range(order, 0, -1):
+        found = found.groupBy("range").applyInArrow(joined(length), layout)
+    files = [[("", 0)] * ranges_of(length) for length in range(1, order + 1)]
+    totals = np.zeros((order, 8), np.int64)
+    for r in found.select("range", "path", "size", "totals").collect():  # one short row for each file
+        level, owned = divmod(-1 - r["range"], ranges)
+        files[level][owned] = (r["path"], r["size"])
+        totals[level] += np.frombuffer(r["totals"], np.int64)
+    discounts = [_discounts(t) for t in totals]
+    once, twice, *more = totals[0, :5]
+    spread = float(np.dot(discounts[0], [once, twice, sum(more)]))
+    preceded, tokens, vocabulary = map(int, totals[0, 5:])
+    return Model(files, discounts, tokens, vocabulary, preceded, spread / preceded if preceded else 1.0)
+
+
+#: Files that this worker has mapped.
+_maps: dict[str, np.ndarray] = {}
 
 
 class _Reader:
-    """Looks words and pairs up in the mapped arrays."""
+    """Looks runs of words up in the mapped arrays."""
 
     def __init__(self, model: Model):
         self.model = model
-        self.maps: dict[str, np.ndarray] = {}
-
-    def _found(self, keys: np.ndarray, files: list[tuple[str, int]], fields: list[type]) -> list[np.ndarray]:
-        """For sorted keys: the fields stored with them, 0 where a key is missing (pairs: the entries themselves)."""
+        for other in _maps.keys() - {path for files in model.files for path, _ in files}:
+            del _maps[other]
+
+    def _found(self, grams: np.ndarray) -> list[np.ndarray]:
+        """For each run: the count and the other fields stored with it, 0 where it is missing."""
+        length, order = grams.shape[1], len(self.model.files)
+        keys, back = np.unique(_keys(grams) & ~LOW, return_inverse=True)
+        fields = _fields(length, order)
         out = [np.zeros(len(keys), f) for f in fields]
+        files = self.model.files[length - 1]
         edges = bucket_edges(keys, len(files))
         for b in np.flatnonzero(np.diff(edges)):
             path, size = files[b]
             if not size:
                 continue
-            if path not in self.maps:
-                self.maps[path] = _mapped(path)
-            raw, wanted = self.maps[path], keys[edges[b] : edges[b + 1]]
+            if path not in _maps:
+                _maps[path] = _mapped(path)
+            raw, wanted = _maps[path], keys[edges[b] : edges[b + 1]]
             stored = raw[: 8 * size].view(U64)
             at = np.minimum(np.searchsorted(stored, wanted), size - 1)
             hit = (stored[at] & ~LOW) == wanted
-            start = 8 * size if len(fields) > 1 else 0
+            start = 0
             for o, f in zip(out, fields, strict=True):
                 width = np.dtype(f).itemsize * size
                 o[edges[b] : edges[b + 1]] = np.where(hit, raw[start : start + width].view(f)[at], 0)
                 start += width
-        return out
-
-    def pair_counts(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        keys, back = np.unique(_pair_keys(before, tokens) & ~LOW, return_inverse=True)
-        (entries,) = self._found(keys, self.model.pairs, [U64])
-        return _count(entries & LOW)[back]
+        return [x[back] for x in (_count(out[0] & LOW), *(_count(o) if o.dtype == np.uint16 else o for o in out[1:]))]
 
-    def log_probabilities(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability, and how often the token was seen."""
+    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of each last word's probability after the others, and how often that word was seen."""
         m = self.model
-        words, back = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        seen, preceded, *followed = self._found(words, m.words, [np.int64, *[np.uint16] * 4])
-        preceded, followed = _count(preceded), [_count(f) for f in followed]
-        less = np.array([0.0, *m.word_discounts])[np.minimum(preceded, 3).astype(int)]
-        alone = (preceded - less) / max(m.distinct_pairs, 1) + m.unseen / (m.vocabulary + 1)
-        times = np.where(words == BEGIN, m.texts, seen)
-        left = sum(d * f for d, f in zip(m.pair_discounts, followed, strict=True)) / np.maximum(times, 1)
-        left = np.where(times > 0, left, 1.0)
-        token, context = back[: len(tokens)], back[len(tokens) :]
-        together = self.pair_counts(before, tokens)
-        less = np.array([0.0, *m.pair_discounts])[np.minimum(together, 3).astype(int)]
-        p = (together - less) / np.maximum(times[context], 1) + left[context] * alone[token]
-        return np.log10(p), seen[token]
+        order = len(m.files)
+        less = lambda counts, length: np.array([0.0, *m.discounts[length - 1]])[np.minimum(counts, 3).astype(int)]
+        counts, seen, *_ = self._found(grams[:, -1:])
+        p = (counts - less(counts, 1)) / max(m.preceded, 1) + m.unseen / (m.vocabulary + 1)
+        for length in range(2, order + 1):
+            total, *followed = self._found(grams[:, order - length : -1])[-4:]
+            left = sum(d * f for d, f in zip(m.discounts[length - 1], followed, strict=True)) / np.maximum(total, 1)
+            counts = self._found(grams[:, order - length :])[0]
+            p = (counts - less(counts, length)) / np.maximum(total, 1) + np.where(total > 0, left, 1.0) * p
+        return np.log10(p), seen
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,10 +300,10 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         reader = _Reader(model)
         for batch in batches:
             for lo, hi in slices(batch[1]):
-                tokens, before, first = _tokens(batch[1].slice(lo, hi - lo))
-                logs, seen = reader.log_probabilities(before, tokens)
+                grams, first = _grams(batch[1].slice(lo, hi - lo), len(model.files))
+                logs, seen = reader.log_probabilities(grams)
                 base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1)))
-                lengths = np.diff(np.append(first, len(tokens)))
+                lengths = np.diff(np.append(first, len(grams)))
                 known = np.add.reduceat((seen > 0).astype(np.int64), first)
                 yield pa.RecordBatch.from_arrays(
                     [batch[0].slice(lo, hi - lo), pa.array(lengths), pa.array(known),

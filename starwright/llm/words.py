@@ -8,6 +8,7 @@ longer), so memory does not follow the size of a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -118,8 +119,13 @@ def runs_hashed(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of ``buckets`` equal ranges of 64-bit keys begins in sorted ``keys``, and the end."""
-    lows = np.array([(b << 64) // buckets for b in range(buckets)], U64)
-    return np.append(np.searchsorted(keys, lows), len(keys))
+    return np.append(np.searchsorted(keys, _lows(buckets)), len(keys))
+
+
+@lru_cache(8)
+def _lows(buckets: int) -> np.ndarray:
+    """The first key of each range, computed once in a worker."""
+    return np.array([(b << 64) // buckets for b in range(buckets)], U64)
 
 
 def bucket_count(spark) -> int:
