@@ -5,6 +5,11 @@ tree over a document's pre-tokens holds the characters and tokens below each
 node.  An edit finds its place by the character sums, cuts and encodes only
 what it touches plus the pre-tokens beside it that may change, and updates the
 sums above.
+
+``count_after_edits`` does this in one pass over all texts.  For texts that are
+edited again and again, ``keep_trees`` stores the trees once; each later call of
+``edit_trees`` reads the parts that hold edited documents, encodes what changed
+and stores the new trees of these documents alone.
 """
 
 from __future__ import annotations
@@ -12,13 +17,17 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.llm.words import slices
+
 #: How the vocabulary's tokenizer cuts texts into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Whether a pre-token ends somewhere can depend on so many characters after its end.
@@ -44,14 +53,14 @@ class PieceCounts(dict):
 class TokenTree:
     """Segment tree over the pre-tokens of one text."""
 
-    def __init__(self, text: str, pieces: list[str], counts: list[int]):
+    def __init__(self, text: str, lengths: list[int], counts: list[int]):
         self.text = text
-        self.leaves = 1 << max(0, len(pieces) - 1).bit_length()
+        self.leaves = 1 << max(0, len(lengths) - 1).bit_length()
         # an edited leaf may hold several pre-tokens, or none
-        self.held: list[list[tuple[int, int]]] = [[(len(p), n)] for p, n in zip(pieces, counts, strict=True)]
-        self.held += [[] for _ in range(self.leaves - len(pieces))]
-        rest = [0] * (self.leaves - len(pieces))
-        self.chars = self._summed([len(p) for p in pieces] + rest)
+        self.held: list[list[tuple[int, int]]] = [[pair] for pair in zip(lengths, counts, strict=True)]
+        self.held += [[] for _ in range(self.leaves - len(lengths))]
+        rest = [0] * (self.leaves - len(lengths))
+        self.chars = self._summed(lengths + rest)
         self.tokens = self._summed(counts + rest)
 
     def _summed(self, level: list[int]) -> list[int]:
@@ -65,6 +74,12 @@ class TokenTree:
     def total(self) -> int:
         return self.tokens[1]
 
+    @property
+    def pieces(self) -> tuple[list[int], list[int]]:
+        """Characters and tokens of each pre-token, from which the tree can be built again."""
+        flat = [pair for leaf in self.held for pair in leaf]
+        return [n for n, _ in flat], [n for _, n in flat]
+
     def _leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, or the last one, and where the leaf begins."""
         node, start = 1, 0
@@ -112,6 +127,19 @@ class TokenTree:
             low, high = low // 2, high // 2
 
 
+def _by_document(edits: DataFrame, id_col: str) -> DataFrame:
+    """``_id`` and ``_edits``, in order, of each edited document."""
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    edit = F.struct(
+        F.col("seq"), zero("start"), zero("length"), F.coalesce("replacement", F.lit("")).alias("replacement")
+    )
+    return edits.groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list(edit)).alias("_edits"))
+
+
+def _piece_counts(vocabulary: str | None) -> PieceCounts:
+    return PieceCounts(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def count_after_edits(
     docs: DataFrame,
     edits: DataFrame,
@@ -131,14 +159,9 @@ def count_after_edits(
     ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR of each worker.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-    edit = F.struct(
-        F.col("seq"), zero("start"), zero("length"), F.coalesce("replacement", F.lit("")).alias("replacement")
-    )
-    by_document = edits.groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list(edit)).alias("_edits"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PieceCounts(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        counts = _piece_counts(vocabulary)
         pattern = regex.compile(PATTERN)
         cut = lambda text, start: pattern.finditer(text, start)
         for batch in batches:
@@ -150,7 +173,7 @@ def count_after_edits(
                 before = after = sum(numbers)
                 encoded = 0
                 if changes.is_valid:
-                    tree = TokenTree(text, pieces, numbers)
+                    tree = TokenTree(text, [len(p) for p in pieces], numbers)
                     for c in changes.as_py():
                         encoded += tree.replace(c["start"], c["length"], c["replacement"], cut, counts)
                     after = tree.total
@@ -161,6 +184,113 @@ def count_after_edits(
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.join(by_document, "_id", "left").mapInArrow(
+    return rows.join(_by_document(edits, id_col), "_id", "left").mapInArrow(
         counted, f"`{id_col}` {kind}, n_tokens long, n_tokens_edited long, n_encoded long"
     )
+
+
+class KeptTrees(NamedTuple):
+    """Where the trees of a corpus are stored; plain values, so it can be kept anywhere."""
+
+    folders: tuple[str, ...]  # all trees, then those changed by each call of edit_trees
+    parts: int
+    id_type: str
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64("_id"), F.lit(self.parts)).cast("int").alias("_part")
+
+    def columns(self) -> str:
+        return f"_id {self.id_type}, _text string, _chars array<int>, _tokens array<int>, _before long, _after long, _encoded long"
+
+    def read(self, spark: SparkSession) -> list[DataFrame]:
+        return [spark.read.schema(f"{self.columns()}, _part int").parquet(f) for f in self.folders]
+
+    def write(self, trees: DataFrame) -> None:
+        trees.select("*", self.part()).repartition("_part").write.partitionBy("_part").parquet(self.folders[-1])
+
+
+def _tree_rows(ids: pa.Array, trees: list[tuple[TokenTree, int, int]]) -> pa.RecordBatch:
+    """Trees as their leaves: the sums above are added up again when they are read."""
+    chars, tokens = zip(*(tree.pieces for tree, _, _ in trees), strict=True)
+    small, long = pa.list_(pa.int32()), pa.int64()
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array([t.text for t, _, _ in trees], pa.string()), pa.array(chars, small), pa.array(tokens, small),
+         pa.array([n for _, n, _ in trees], long), pa.array([t.total for t, _, _ in trees], long),
+         pa.array([n for _, _, n in trees], long)],
+        ["_id", "_text", "_chars", "_tokens", "_before", "_after", "_encoded"],
+    )
+
+
+def keep_trees(
+    docs: DataFrame,
+    folder: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    vocabulary: str | None = None,
+    parts: int = 256,
+) -> KeptTrees:
+    """Store the tree of every document in the new ``folder``, divided into ``parts`` by a hash of the id.
+
+    A null text counts as empty.  Rows that share an id each have a tree.  More
+    parts let later edits read less; a part should still hold some megabytes.
+    """
+
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, pattern = _piece_counts(vocabulary), regex.compile(PATTERN)
+        for batch in batches:
+            for lo, hi in slices(batch["_text"]):
+                trees = []
+                for text in batch["_text"].slice(lo, hi - lo).to_pylist():
+                    pieces = pattern.findall(text)
+                    tree = TokenTree(text, [len(p) for p in pieces], [counts[p] for p in pieces])
+                    trees.append((tree, tree.total, len(text)))
+                yield _tree_rows(batch["_id"].slice(lo, hi - lo), trees)
+
+    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    kept = KeptTrees((folder,), parts, rows.schema["_id"].dataType.simpleString())
+    kept.write(rows.mapInArrow(grown, kept.columns()))
+    return kept
+
+
+def edit_trees(
+    kept: KeptTrees, edits: DataFrame, folder: str, id_col: str = "doc_id", vocabulary: str | None = None
+) -> KeptTrees:
+    """Apply ``edits`` to kept trees and store the trees that changed in the new ``folder``.
+
+    Only parts with edited documents are read.  Earlier folders stay as they
+    are, so a run that failed is repeated with another folder.  Edits have the
+    columns and rules of ``count_after_edits``.
+    """
+    changes = _by_document(edits.withColumn(id_col, F.col(id_col).cast(kept.id_type)), id_col).select("*", kept.part())
+    touched = [r[0] for r in changes.select("_part").distinct().collect()]  # at most ``parts`` numbers
+    stored = reduce(
+        DataFrame.unionByName,
+        [t.where(F.col("_part").isin(touched)).withColumn("_age", F.lit(-i)) for i, t in enumerate(kept.read(edits.sparkSession))],
+    )
+    newest = F.min("_age").over(Window.partitionBy("_id"))
+    current = stored.join(changes, ["_part", "_id"]).withColumn("_newest", newest).where("_age = _newest")
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, pattern = _piece_counts(vocabulary), regex.compile(PATTERN)
+        cut = lambda text, start: pattern.finditer(text, start)
+        for batch in batches:
+            for lo, hi in slices(batch["_text"]):
+                trees = []
+                for text, chars, tokens, edits_of_text in zip(*(c.slice(lo, hi - lo).to_pylist() for c in batch.columns[1:]), strict=True):
+                    tree = TokenTree(text, chars, tokens)
+                    before = tree.total
+                    encoded = sum(tree.replace(e["start"], e["length"], e["replacement"], cut, counts) for e in edits_of_text)
+                    trees.append((tree, before, encoded))
+                yield _tree_rows(batch["_id"].slice(lo, hi - lo), trees)
+
+    after = kept._replace(folders=(*kept.folders, folder))
+    after.write(current.select("_id", "_text", "_chars", "_tokens", "_edits").mapInArrow(changed, kept.columns()))
+    return after
+
+
+def last_counts(spark: SparkSession, kept: KeptTrees, id_col: str = "doc_id") -> DataFrame:
+    """The columns of ``count_after_edits`` for the documents of the last call: all, or those just edited."""
+    return kept.read(spark)[-1].select(
+        F.col("_id").alias(id_col), F.col("_before").alias("n_tokens"), F.col("_after").alias("n_tokens_edited"),
+        F.col("_encoded").alias("n_encoded"),
+    )
