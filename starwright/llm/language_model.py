@@ -39,6 +39,8 @@ END, BEGIN = U64(1 << 16), U64(2 << 16)
 EXACT = 1 << 15
 PENDING = 4_000_000  # tokens that a task counts before it sends a block
 
+_maps: dict[str, np.ndarray] = {}  # files that this worker has mapped
+
 
 class Model(NamedTuple):
     """Where the arrays are, and the totals that smoothing needs."""
@@ -124,6 +126,12 @@ def _mapped(uri: str) -> np.ndarray:
         return np.memmap(copy, np.uint8, "r") if copy.tell() else np.empty(0, np.uint8)
 
 
+def _keep_only(paths: set[str]) -> None:
+    """Let go of other files.  (A function of the module, as Spark sends inner functions a copy of ``_maps``.)"""
+    for path in _maps.keys() - paths:
+        del _maps[path]
+
+
 def _discounts(n: np.ndarray) -> tuple[float, ...]:
     """Modified Kneser-Ney discounts from the number of entries counted 1, 2, 3 and 4 times."""
     if (n[:4] <= 0).any():
@@ -154,9 +162,10 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2) -> Model:
         edges = bucket_edges(keys, ranges_of(grams.shape[1]))
         full = np.flatnonzero(np.diff(edges))
         blobs = lambda f, a: pa.array([f(a[edges[b] : edges[b + 1]]) for b in full], pa.binary())
-        return pa.table({"range": pa.array(full, pa.int32()), "grams": blobs(packed, grams), "stats": blobs(np.ndarray.tobytes, stats)})
+        return pa.table({"range": pa.array(full, pa.int32()), "grams": blobs(packed, grams), "stats": blobs(lambda a: a.T.tobytes(), stats)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_only(set())  # an earlier model would take memory from this one
         pending: list[np.ndarray] = []
 
         def block() -> list[pa.RecordBatch]:
@@ -187,17 +196,18 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2) -> Model:
             if owned < 0:  # notes about files of longer runs
                 return blocks
             grams = unpacked(blocks["grams"].to_pylist()).reshape(-1, length)
-            blob = b"".join(blocks["stats"].to_pylist())
             # seen, different predecessors; as a context: total, followed by words counted once, twice, more often
-            stats = np.frombuffer(blob, np.uint32).astype(np.int64)[:, None] if length == order else np.frombuffer(blob, np.int64).reshape(-1, 6)
+            kind, width = (np.uint32, 1) if length == order else (np.int64, 6)
+            stats = [np.frombuffer(b, kind).reshape(width, -1) for b in blocks["stats"].to_pylist()]
+            stats = np.concatenate(stats, axis=1).astype(np.int64, copy=False)
             keys = _keys(grams)
             by_key, first = _distinct(keys)
-            stats = np.add.reduceat(stats[by_key], first, axis=0)
+            stats = [np.add.reduceat(s[by_key], first) for s in stats]
             grams, keys = grams[by_key[first]], keys[by_key[first]]
-            seen, counts = stats[:, 0], stats[:, 0 if length == order else 1]
+            seen, counts = stats[0], stats[0 if length == order else 1]
             columns = [(keys & ~LOW) | _code(counts).astype(U64), *[seen] * (length == 1)]
             if length < order:
-                columns += [stats[:, 2], *map(_code, stats[:, 3:].T)]
+                columns += [stats[2], *map(_code, stats[3:])]
             totals = [*np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum(), seen.sum(), (seen > 0).sum()]
             note = {"range": -1 - (length - 1) * ranges - owned, "path": _save(folder, columns), "size": len(keys)}
             notes = pa.Table.from_pylist([note | {"totals": np.array(totals, np.int64).tobytes()}], passed)
@@ -206,14 +216,12 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2) -> Model:
             known = counts > 0  # others only begin texts
             grams, seen, counts = grams[known], seen[known], counts[known]
             shorter = np.concatenate([grams[:, 1:], grams[:, :-1]])
-            facts = np.zeros((len(shorter), 6), np.int64)
-            facts[: len(grams), 0], facts[: len(grams), 1] = seen, 1
-            facts[len(grams) :, 2] = counts
-            facts[np.arange(len(grams)) + len(grams), 2 + np.minimum(counts, 3)] = 1
             keys = _keys(shorter)
             by_key, first = _distinct(keys)
-            one = by_key[first]
-            sums = np.add.reduceat(facts[by_key], first, axis=0) if len(first) else facts
+            one, none = by_key[first], np.zeros(len(grams), np.int64)
+            facts = [(seen, none), (none + 1, none), (none, counts), *((none, np.minimum(counts, 3) == k) for k in (1, 2, 3))]
+            summed = lambda pair: np.add.reduceat(np.concatenate(pair)[by_key], first) if len(first) else none
+            sums = np.stack([summed(pair) for pair in facts], 1)
             return pa.concat_tables([notes, cut(shorter[one], sums, keys[one])], promote_options="default")
 
         return join
@@ -235,17 +243,12 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2) -> Model:
     return Model(files, discounts, tokens, vocabulary, preceded, spread / preceded if preceded else 1.0)
 
 
-#: Files that this worker has mapped.
-_maps: dict[str, np.ndarray] = {}
-
-
 class _Reader:
     """Looks runs of words up in the mapped arrays."""
 
     def __init__(self, model: Model):
         self.model = model
-        for other in _maps.keys() - {path for files in model.files for path, _ in files}:
-            del _maps[other]
+        _keep_only({path for files in model.files for path, _ in files})
 
     def _found(self, grams: np.ndarray) -> list[np.ndarray]:
         """For each run: the count and the other fields stored with it, 0 where it is missing."""
