@@ -6,6 +6,12 @@ times over, so windows are first led together by *anchors*: of the short runs
 of units in a window, the one with the smallest hash.  Equal windows have equal
 anchors, and neighbouring windows mostly share one.
 
+A passage that very many documents share would lead all of them to the owners
+of its anchors, each with other text around it.  So runs that are frequent in
+the whole corpus are anchors only of windows that hold nothing else.  Windows
+that reach beyond such a passage are led by the text around it, and those
+within it are the same in all documents, so that each task sends them once.
+
 1. Tasks that own a range of hashes tell which anchors occur more than once.
 2. Documents send the stretches around those anchors to the anchors' owners.
    Stretches that one task sees several times are sent once.
@@ -28,6 +34,8 @@ from starwright.session import checkpoint_root
 
 _STEP = 0xD1342543DE82EF95
 _LONGS = pa.list_(pa.int64())
+REPORTED = 8  # a slice of text reports runs that it holds so often
+FREQUENT = 4  # runs reported so often a slice, on average, are frequent
 
 
 class Sequence(NamedTuple):
@@ -45,16 +53,59 @@ class Stretches(NamedTuple):
     stop: np.ndarray
     anchor: np.ndarray
     text: np.ndarray
+    frequent: np.ndarray  # whether the anchor is a frequent run
+
+
+def frequent_grams(rows: DataFrame, units: Callable[[pa.Array], Sequence], most: int) -> np.ndarray:
+    """Sorted hashes of the short runs that are frequent in all of ``rows``.
+
+    A run with ``REPORTED + FREQUENT`` occurrences a slice, on average, is always
+    among them.  ``most`` bytes hold no more runs than bytes, so there are at most
+    ``most / FREQUENT`` of them, however large the corpus.
+    """
+
+    def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch["_text"], most):
+                grams = np.sort(units(batch["_text"].slice(lo, hi - lo)).grams)
+                again = grams[REPORTED - 1 :][grams[REPORTED - 1 :] == grams[: max(0, len(grams) - REPORTED + 1)]]
+                often, times = np.unique(again, return_counts=True)
+                parts = 1 + len(grams) // most  # a text may be longer than a slice
+                yield pa.RecordBatch.from_arrays(
+                    _longs(np.append(often.view(np.int64), 0), np.append(times + REPORTED - 1, parts)), ["grams", "times"]
+                )
+
+    each = rows.mapInArrow(reported, "grams array<long>, times array<long>").select(F.explode(F.arrays_zip("grams", "times")).alias("x"))
+    totals = each.groupBy(F.col("x.grams").alias("gram")).agg(F.sum("x.times").alias("times")).checkpoint()
+    parts = totals.where("gram = 0").first()
+    if parts is None:
+        return np.empty(0, U64)
+    found = totals.where((F.col("times") >= FREQUENT * parts["times"]) & (F.col("gram") != 0)).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy().view(U64))
+
 
+def _among(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which hashes are in the sorted array ``frequent``; most are ruled out by their upper 20 bits."""
+    found = np.zeros(len(grams), bool)
+    if len(frequent):
+        possible = np.zeros(1 << 20, bool)
+        possible[frequent >> U64(44)] = True
+        at = np.flatnonzero(possible[grams >> U64(44)])
+        near = np.minimum(np.searchsorted(frequent, grams[at]), len(frequent) - 1)
+        found[at] = frequent[near] == grams[at]
+    return found
 
-def stretches(s: Sequence, window: int, gram: int) -> Stretches:
-    """All windows of all texts, grouped by the place of their anchor."""
+
+def stretches(s: Sequence, window: int, gram: int, frequent: np.ndarray) -> Stretches:
+    """All windows of all texts, grouped by the place of their anchor: the smallest run, ``frequent`` ones last."""
     width, n = window - gram + 1, len(s.grams)
     if n < width:
-        return Stretches(*[np.empty(0, t) for t in (np.int64, np.int64, U64, np.int64)])
+        return Stretches(*[np.empty(0, t) for t in (np.int64, np.int64, U64, np.int64, bool)])
     # smallest of each `width` neighbours: the lower of a running minimum from the left and one from the right
     keyed = np.full(-(-n // width) * width, 2**64 - 1, U64)
-    keyed[:n] = (s.grams & U64(0xFFFFFFFF00000000)) | np.arange(n, dtype=U64)
+    common = _among(s.grams, frequent)
+    rank = (s.grams >> U64(1)) | (common.astype(U64) << U64(63))
+    keyed[:n] = (rank & U64(0xFFFFFFFF00000000)) | np.arange(n, dtype=U64)
     blocks = keyed.reshape(-1, width)
     left = np.minimum.accumulate(blocks, axis=1).ravel()
     right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -65,14 +116,16 @@ def stretches(s: Sequence, window: int, gram: int) -> Stretches:
     place, text = place[valid], text[valid]
     new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[: len(place)])
     last = np.append(new[1:], len(place))[: len(new)] - 1
-    return Stretches(valid[new], valid[last] + 1, mixed(s.grams[place[new]]), text[new])
+    return Stretches(valid[new], valid[last] + 1, mixed(s.grams[place[new]]), text[new], common[place[new]])
 
 
 def _longs(*columns: np.ndarray) -> list[pa.Array]:
     return [pa.array([np.asarray(c).astype(np.int64, copy=False)], _LONGS) for c in columns]
 
 
-def _anchors_by_document(rows: DataFrame, units: Callable, window: int, gram: int, most: int, ranges: int) -> DataFrame:
+def _anchors_by_document(
+    rows: DataFrame, units: Callable, window: int, gram: int, frequent: np.ndarray, most: int, ranges: int
+) -> DataFrame:
     """``_id`` and the anchors in it that occur more than once anywhere."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +133,7 @@ def _anchors_by_document(rows: DataFrame, units: Callable, window: int, gram: in
         for batch in batches:
             for lo, hi in slices(batch["_text"], most):
                 ids = batch["_id"].slice(lo, hi - lo).to_numpy()
-                s = stretches(units(batch["_text"].slice(lo, hi - lo)), window, gram)
+                s = stretches(units(batch["_text"].slice(lo, hi - lo)), window, gram, frequent)
                 order = np.argsort(s.anchor)
                 anchor, owner = s.anchor[order], ids[s.text[order]]
                 first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
@@ -134,21 +187,23 @@ def repeated_ranges(
     """
     checkpoint_root(rows.sparkSession)
     ranges = bucket_count(rows.sparkSession)
-    anchors = _anchors_by_document(rows, units, window, gram, most, ranges)
+    frequent = frequent_grams(rows, units, most)
+    anchors = _anchors_by_document(rows, units, window, gram, frequent, most, ranges)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["range", "ids", "starts", "ends", "copied", "data"]
+        sent_before: dict[int, tuple[int, int]] = {}  # content and place of stretches with frequent anchors
         for batch in batches:
             for lo, hi in slices(batch["_text"], most):
                 part = batch.slice(lo, hi - lo)
                 s = units(part["_text"])
-                x = stretches(s, window, gram)
+                x = stretches(s, window, gram, frequent)
                 wanted = part["_anchors"]
                 per_text = np.diff(wanted.offsets.to_numpy())
                 key = lambda anchor, text: mixed(anchor + text.astype(U64) * U64(_STEP))
                 asked = key(wanted.flatten().to_numpy().view(U64), np.repeat(np.arange(len(part)), per_text))
                 keep = np.isin(key(x.anchor, x.text), asked)
-                start, stop, anchor, text = (c[keep] for c in x)
+                start, stop, anchor, text, common = (c[keep] for c in x)
                 if not len(start):
                     continue
                 ids, offset = part["_id"].to_numpy()[text], s.first[text]
@@ -160,12 +215,29 @@ def repeated_ranges(
                 times = np.diff(np.append(np.flatnonzero(new), len(order)))
                 copied = np.repeat(times > 1, times)
                 told = order[copied & ~new] if first_stays else order[copied]
+                one, again = order[new], times > 1
+                known, earlier = np.zeros(len(one), bool), []
+                for i in np.flatnonzero(common[one]):
+                    k = one[i]
+                    here, which = (int(ids[k]), int(start[k] - offset[k])), int(content[k])
+                    there = sent_before.setdefault(which, here)
+                    if there is here:
+                        continue
+                    if first_stays and here < there:  # the owner must know of the first one
+                        sent_before[which] = here
+                        continue
+                    known[i] = True
+                    if not first_stays:
+                        earlier.append((*there, there[1] + int(end[k] - start[k])))
+                told = np.append(told, one[known])
                 if len(told):
+                    also = np.array(earlier, np.int64).reshape(-1, 3).T
+                    places = (ids[told], (start - offset)[told], (end - offset)[told])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([-1 - int(content[0] % U64(ranges))], pa.int32()),
-                         *_longs(ids[told], (start - offset)[told], (end - offset)[told], []), pa.nulls(1, pa.binary())], names
+                         *_longs(*map(np.append, places, also), []), pa.nulls(1, pa.binary())], names
                     )
-                one, again = order[new], times > 1
+                one, again = one[~known], again[~known]
                 by_anchor = np.argsort(anchor[one], kind="stable")
                 one, again = one[by_anchor], again[by_anchor]
                 edges = bucket_edges(anchor[one], ranges)
