@@ -40,6 +40,10 @@ def near_texts(texts: DataFrame, text_col: str, edits: int = 2) -> DataFrame:
 
     An edit inserts, deletes or replaces one character.  Repeated texts count
     once and null ones are left out.
+
+    The entries are sorted and merged: there are hundreds for each text, which
+    the size estimate of the table doesn't show, so without the hint they could
+    all be sent to every worker.
     """
     distinct = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     levels = [F.array(F.struct(F.col("text").alias("text"), F.lit(1).alias("from")))]
@@ -49,5 +53,5 @@ def near_texts(texts: DataFrame, text_col: str, edits: int = 2) -> DataFrame:
     entries = distinct.select("text", F.explode(left).alias("entry"))
     first, second = entries.withColumnRenamed("text", "first"), entries.withColumnRenamed("text", "second")
     close = F.abs(F.length("first") - F.length("second")) <= edits
-    found = first.join(second, "entry").where((F.col("first") < F.col("second")) & close).select("first", "second").distinct()
+    found = first.join(second.hint("merge"), "entry").where((F.col("first") < F.col("second")) & close).select("first", "second").distinct()
     return found.withColumn("edits", F.levenshtein("first", "second")).where(F.col("edits") <= edits)

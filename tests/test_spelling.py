@@ -25,3 +25,10 @@ def test_near_texts(spark):
         found = near_texts(spark.createDataFrame(rows, "t string"), "t", most).collect()
         assert {(r["first"], r.second): r.edits for r in found} == want
         assert len(found) == len(want)
+
+
+def test_entries_are_not_broadcast(spark, capsys):
+    texts = spark.createDataFrame([("12 main street",), ("21 main street",)], "t string")
+    near_texts(texts, "t").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [entry" in plan and "Broadcast" not in plan
