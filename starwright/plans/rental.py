@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.calendar import CALENDAR_SCHEMA, calendar_columns
 from starwright.operators.facts import attach_date_key, attach_versions, version_lists, versions_at
-from starwright.operators.keys import assign_keys
+from starwright.operators.keys import in_ranges, number_ranges, sum_groups
 from starwright.operators.scd2 import Scd2Spec
 
 INVENTORY = Scd2Spec(
@@ -166,8 +166,10 @@ def payment_sums(p: DataFrame) -> DataFrame:
 
 
 def _sum_payments(p: DataFrame) -> DataFrame:
-    """Payments with their fact keys, summed and numbered per group."""
-    return assign_keys(payment_sums(p), "payment_pk", PAYMENT_GROUPS).select(
+    """Payments with their fact keys, summed and numbered per group, in one shuffle."""
+    ranged = in_ranges(p.select(*PAYMENT_GROUPS, "amount"), PAYMENT_GROUPS)
+    summed = sum_groups(ranged, PAYMENT_GROUPS, amount=F.sum("amount"))
+    return number_ranges(summed.withColumn("amount", F.col("amount").cast("decimal(7,2)")), "payment_pk").select(
         "payment_pk", "payment_id", "amount", "payment_date_fk", "inventory_fk", "staff_fk"
     )
 
@@ -190,8 +192,23 @@ def rental_sums(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFr
 
 
 def _sum_rentals(r: DataFrame, payment: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Rentals with their fact keys, joined with their payments, summed and numbered per group."""
-    return assign_keys(rental_sums(r, payment, calendar), "rental_pk", RENTAL_GROUPS).select(
+    """Rentals with their fact keys, joined with their payments, summed and numbered per group.
+
+    The same rows as ``rental_sums``, but numbered.  Rentals and payments are dealt
+    together into ranges of rental ids, where each rental finds its payments; so
+    one shuffle serves the join, the sums and the numbering.
+    """
+    r = attach_date_key(r, calendar, "return_date", "return_date_fk", how="left")
+    rentals = r.select(*RENTAL_GROUPS, F.lit(True).alias("_rental"))
+    paid = payment.where(F.col("rental_id").isNotNull()).select(
+        "rental_id", F.lit(1).alias("_payments"), F.col("amount").alias("_paid")
+    )
+    ranged = in_ranges(rentals.unionByName(paid, allowMissingColumns=True), RENTAL_GROUPS, together=["rental_id"])
+    same_rental = Window.partitionBy("rental_id")
+    found = ranged.withColumns({c: F.sum(c).over(same_rental) for c in ("_payments", "_paid")}).where("_rental")
+    summed = sum_groups(found, RENTAL_GROUPS, cnt=F.sum(F.coalesce("_payments", F.lit(1))), amount=F.sum("_paid"))
+    typed = summed.withColumns({"cnt": F.col("cnt").cast("smallint"), "amount": F.col("amount").cast("decimal(7,2)")})
+    return number_ranges(typed, "rental_pk").select(
         "rental_pk", "rental_id", "inventory_fk", "staff_fk", "rental_date_fk",
         "return_date_fk", "cnt", "amount",
     )
@@ -213,8 +230,8 @@ def build_fact_payment(
 
     Rentals are resolved to disc versions first, on the smaller rental
     table, so the payments are shuffled once for the rental join (where a
-    hot key can be split by adaptive execution) and once for the grouping,
-    which combines repeated payment rows map-side.
+    hot key can be split by adaptive execution) and once for the sums and
+    their numbers.
     """
     p = payment.select("payment_id", "rental_id", "staff_id", "amount", "payment_date")
     p = attach_date_key(p, calendar, "payment_date", "payment_date_fk")
