@@ -1,4 +1,4 @@
-from starwright.session import warehouse_conf
+from starwright.session import keep_state_on_disk, warehouse_conf
 
 
 def test_partitions_grow_with_input_and_respect_cores():
@@ -11,3 +11,10 @@ def test_partitions_grow_with_input_and_respect_cores():
     mid = warehouse_conf(1024**4, total_cores=800)  # 1 TiB
     assert int(mid["spark.sql.shuffle.partitions"]) == 4096
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_streams_save_only_changed_state(spark):
+    keep_state_on_disk(spark)
+    rocksdb = "spark.sql.streaming.stateStore.rocksdb"
+    assert spark.conf.get(f"{rocksdb}.changelogCheckpointing.enabled") == "true"
+    assert spark.conf.get(f"{rocksdb}.trackTotalNumberOfRows") == "false"
