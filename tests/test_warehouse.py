@@ -49,3 +49,20 @@ def test_a_fresh_handle_sees_the_committed_state(spark):
     run.commit()
     again = Warehouse(spark, wh.root)
     assert (again.table("a").count(), again.table("b").count()) == (2, 7)
+
+
+def test_runs_of_another_warehouse_are_followed_without_copies(spark):
+    source, wh = _wh(spark), _wh(spark)
+    for ts, rows in (("2024-01-01 00:00:00", 3), ("2024-07-01 00:00:00", 5)):
+        run = source.begin("load", ts)
+        run.write("t", spark.range(rows))
+        run.commit()
+    wh.follow(source, until="2024-01-01 00:00:00")
+    assert wh.table("t").count() == 3
+    own = wh.begin("own")
+    own.write("u", own.read("t").limit(1))
+    own.commit()
+    wh.follow(source)
+    assert (wh.table("t").count(), wh.table("u").count()) == (5, 1)
+    assert wh.table("t").inputFiles() == source.table("t").inputFiles()
+    assert [df.count() for _, df in wh.versions("t")] == [3, 5]
